@@ -255,15 +255,17 @@ SELECT d AS date, users::BIGINT AS users, week_ago::BIGINT AS week_ago,
 
 # ------------------------------------------------------------- approx_daily_users
 
-def approx_daily_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct shop users per day and country, estimated with HyperLogLog++.
-
-    The estimate needs no shuffle of user ids: each task keeps a fixed-size
-    sketch per group and sketches merge, so a very active user or a huge day
-    costs no more than any other. ``rsd`` 0.01 keeps the relative error far
-    inside 5%. Hits are counted exactly (distinct ids).
+def approx_daily_users(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct shop users per day and country, estimated with HLL sketches.
+
+    Each task keeps one fixed-size sketch per group and sketches merge, so
+    user ids are never shuffled and a very active user or a huge day costs no
+    more than any other. Small groups are kept as exact coupon lists inside
+    the sketch; large ones have a relative standard error of about
+    1.04 / sqrt(2^lg_k) (0.8% at 14), far inside 5%. Hits are counted exactly
+    (distinct ids).
     """
     h = Tables(spark, data_dir).web_hits.filter(F.col("host") == codes.SHOP_HOST)
     return h.groupBy(F.to_date("hit_at").alias("hit_date"), "country").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("users"),
         F.countDistinct("id").alias("hits"))
