@@ -34,3 +34,24 @@ def test_day_first_dates(spark):
                                 ("2026-04-03",)], "t string")
     got = [r[0] for r in df.select(parse_day_first("t")).collect()]
     assert got == [dt.date(2026, 4, 3), dt.date(2026, 4, 3), None, None, None, None]
+
+
+def test_timeline_gaps_match_brute_force(spark):
+    import random
+
+    from storeledger.plans.helpdesk import timeline_gaps
+
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for i in range(400):
+        # Made-up event times with clustered bursts, quiet spells and exact ties.
+        hours = rnd.choice([rnd.uniform(0, 2000), rnd.uniform(500, 520), 1000.0])
+        rows.append((i, base + dt.timedelta(hours=hours)))
+    df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    for gap in (0.5, 6, 48):
+        want = {(a[0], b[0]) for a, b in zip(ordered, ordered[1:])
+                if (b[1] - a[1]).total_seconds() / 3600 >= gap}
+        got = {(r["before_id"], r["after_id"]) for r in timeline_gaps(df, "created_at", "id", gap).collect()}
+        assert got == want, gap
