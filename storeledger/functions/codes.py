@@ -78,3 +78,51 @@ OPEN_POST_SALES_STATES = ["02", "03", "05", "06", "07", "08", "09", "10", "11"]
 
 # Default reporting day of the data set's period.
 DEFAULT_DAY = dt.date(2026, 4, 30)
+
+# Customs tariff rules on the upper-cased product text, first hit wins.
+# Each rule: (8-digit code, additional-unit flag, keyword groups); every group
+# must have at least one keyword in the text. Anything else gets the default.
+CUSTOMS_RULES = [
+    ("66011000", 1, [["OMBRELLONE", "OMBRELLO"]]),
+    ("94036010", 0, [["TAVOLO", "MOBILE", "PANCA", "SEDIA", "LIBRERIA", "SCAFFALE"],
+                     ["LEGNO", "ACACIA", "NOCE", "ROVERE", "PINO", "BAMBU", "TEAK"]]),
+    ("94017900", 0, [["LETTINO", "SDRAIO", "SPIAGGINA", "DONDOLO", "BASCULA", "PIEGHEVOLE"]]),
+    ("63062200", 0, [["GAZEBO", "TENDA"]]),
+    ("73211190", 0, [["BARBECUE", "GRIGLIA", "PIASTRA", "FORNO"]]),
+    ("94049090", 0, [["CUSCINO", "MATERASSO"]]),
+    ("44219999", 0, [["FIORIERA", "GRIGLIA", "CANCELLO", "RECINTO", "PANNELLO"], ["LEGNO"]]),
+    ("68029990", 0, [["BASE"], ["KG", "MARMO", "GRANITO", "CEMENTO"]]),
+    ("94037000", 0, [["POLIPROPILENE", "RESINA"]]),
+]
+DEFAULT_CUSTOMS_CODE = "94032080"
+# Names shorter than this are completed with the product description.
+SHORT_NAME_CHARS = 15
+
+# Generic e-waste categories on the lower-cased name, first hit wins.
+# Each rule: (category, size condition, keywords); size condition True means
+# the longest side must exceed LARGE_SIDE_M, False that it must not, None any.
+WEEE_RULES = [
+    (1, None, ["climatizzatore", "condizionatore", "pompa di calore", "deumidificatore", "clima", "fancoil"]),
+    (2, True, ["lampada", "lampadario", "applique", "plafoniera", "faretto", "illuminazione", "lanterna"]),
+    (3, True, ["stufa", "radiatore", "caldaia", "forno", "lavatrice", "asciugatrice", "lavastoviglie",
+               "frigorifero", "congelatore", "cucina"]),
+    (4, False, ["asciugacapelli", "rasoio", "epilatore", "tagliacapelli", "piastra", "spazzolino",
+                "massaggiatore", "manicure", "pedicure"]),
+    (5, False, ["frullatore", "friggitrice", "mixer", "tostapane", "bollitore", "macchina caffè",
+                "ferro da stiro", "aspirapolvere", "centrifuga", "microonde", "sandwich", "waffle", "griglia",
+                "frusta", "stufetta"]),
+    (6, None, ["lithium", "li-ion", "li-po", "power bank", "batteria portatile", "accumulatore"]),
+]
+LARGE_SIDE_M = 0.5
+
+# Names of the generic e-waste categories used on declarations.
+WEEE_CATEGORY_NAMES = {
+    1: "Air-conditioners, heat pumps, dehumidifiers",
+    2: "Large lighting equipment > 50 cm",
+    3: "Electric stoves, heating and other large equipment > 50 cm",
+    4: "Body-care appliances < 50 cm",
+    5: "Small household appliances < 50 cm",
+    6: "Portable lithium accumulators",
+}
+# Order states excluded from e-waste sales.
+WEEE_EXCLUDED_ORDER_STATES = ["09"]

@@ -55,3 +55,14 @@ def test_timeline_gaps_match_brute_force(spark):
                 if (b[1] - a[1]).total_seconds() / 3600 >= gap}
         got = {(r["before_id"], r["after_id"]) for r in timeline_gaps(df, "created_at", "id", gap).collect()}
         assert got == want, gap
+
+
+def test_customs_rules_first_hit_wins(spark):
+    from storeledger.plans.compliance import customs_rule, customs_text
+
+    rows = [("Base ombrellone 25 kg", None), ("Tavolo in legno di acacia", None), ("Base marmo", "<p>Quadrata</p>"),
+            ("Sedia", "<p>Struttura in <br />teak</p>"), ("Vaso", None), ("Fioriera in legno grande", None)]
+    df = spark.createDataFrame(rows, "name string, description_html string")
+    got = [(r[0], r[1]) for r in df.select(customs_rule(customs_text()).alias("r")).select("r.code", "r.unit").collect()]
+    assert got == [("66011000", 1), ("94036010", 0), ("68029990", 0), ("94036010", 0), ("94032080", 0),
+                   ("44219999", 0)]
