@@ -10,18 +10,25 @@ import pkgutil
 import pytest
 
 import storeledger.plans as plans
+import storeledger.streaming as streaming
 from tests.oracle import compare, duck
 
 
 def _cases():
     out = []
-    for info in pkgutil.iter_modules(plans.__path__):
-        mod = importlib.import_module(f"storeledger.plans.{info.name}")
-        for attr in sorted(dir(mod)):
-            if attr.endswith("_SQL") and not attr.startswith("_"):
-                name = attr[:-4].lower()
-                if callable(getattr(mod, name, None)):
-                    out.append(pytest.param(mod, name, getattr(mod, attr), id=f"{info.name}.{name}"))
+    for pkg in (plans, streaming):
+        for info in pkgutil.iter_modules(pkg.__path__):
+            out.extend(_module_cases(importlib.import_module(f"{pkg.__name__}.{info.name}"), info.name))
+    return out
+
+
+def _module_cases(mod, short):
+    out = []
+    for attr in sorted(dir(mod)):
+        if attr.endswith("_SQL") and not attr.startswith("_"):
+            name = attr[:-4].lower()
+            if callable(getattr(mod, name, None)):
+                out.append(pytest.param(mod, name, getattr(mod, attr), id=f"{short}.{name}"))
     return out
 
 
