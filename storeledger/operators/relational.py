@@ -86,3 +86,14 @@ def pareto_flag(df: DataFrame, group: list[str], value: str, tiebreak: list[Colu
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum(value).over(Window.partitionBy(*group))
     return df.withColumn(out, running.cast("double") <= F.lit(share) * total.cast("double"))
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Put the columns of a one-row aggregate beside every row of ``df``.
+
+    ``one_row`` must be a global aggregate (exactly one row), so broadcasting
+    it has a fixed size bound whatever the data volume.
+    """
+    key = "_scalar_key"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key))

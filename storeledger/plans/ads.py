@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import codes
 from ..functions import expressions as E
 from ..functions import sql as S
-from ..operators.relational import latest_per_key, top_k, top_n_per_group
+from ..operators.relational import latest_per_key, top_k, top_n_per_group, with_scalars
 from ..sources.tables import Tables
 from .revenue import distinct_ad_rows
 
@@ -415,8 +415,9 @@ def country_ad_incidence(spark: SparkSession, data_dir: str, as_of: dt.date = DA
         F.sum("total").alias("site_gross"))
     per_market = markets.join(cost, "market", "left").join(by_country, "country", "left").select(
         "market", "micros", "site_gross")
-    total = per_market.agg(F.sum("micros").alias("micros")).crossJoin(
-        site.agg(F.sum("total").alias("site_gross"))).select(F.lit("TOTAL").alias("market"), "micros", "site_gross")
+    total = with_scalars(per_market.agg(F.sum("micros").alias("micros")),
+                         site.agg(F.sum("total").alias("site_gross"))).select(
+        F.lit("TOTAL").alias("market"), "micros", "site_gross")
     out = per_market.unionByName(total)
     gross = F.coalesce("site_gross", F.lit(0))
     return out.select("market", cost_units("micros").alias("cost"), E.money(gross).alias("site_gross"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import expressions as E
 from ..functions import sql as S
+from ..operators.relational import with_scalars
 from ..sources.statements import typed_statements
 from ..sources.tables import Tables
 
@@ -331,13 +332,13 @@ def match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of payments, documents, candidate and kept pairs for both wallet strategies."""
     t = Tables(spark, data_dir)
     ledger, st = _ledger(t), _statements(t)
-    base = _wallet_lines(st).agg(F.count(F.lit(1)).alias("payments")).crossJoin(
-        _wallet_docs(ledger).agg(F.count(F.lit(1)).alias("documents")))
+    base = with_scalars(_wallet_lines(st).agg(F.count(F.lit(1)).alias("payments")),
+                        _wallet_docs(ledger).agg(F.count(F.lit(1)).alias("documents")))
 
     def row(name, raw, kept):
-        counts = raw.agg(F.count(F.lit(1)).alias("raw_pairs")).crossJoin(
+        counts = with_scalars(raw.agg(F.count(F.lit(1)).alias("raw_pairs")),
             kept.agg(F.count(F.lit(1)).alias("kept_pairs")))
-        return base.crossJoin(counts).select(F.lit(name).alias("strategy"), "payments", "documents",
+        return with_scalars(base, counts).select(F.lit(name).alias("strategy"), "payments", "documents",
                                              "raw_pairs", "kept_pairs")
 
     return (row("identity", identity_pairs(ledger, st), wallet_identity_matches(ledger, st))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import codes
 from ..functions import expressions as E
 from ..functions import sql as S
-from ..operators.relational import top_k
+from ..operators.relational import top_k, with_scalars
 from ..sources.tables import Tables
 
 DAY = codes.DEFAULT_DAY
@@ -242,13 +242,13 @@ def dropship_share_of(orders, lines, products, as_of: dt.date = DAY, k: int = 3)
                .groupBy("vat_factor").agg(F.sum("total").alias("gross_exact"))
                .agg(F.sum(_net()).alias("day_net")))
     drop_net = per_supplier.agg(F.sum("net").alias("drop_net"))
-    totals = drop_net.crossJoin(day_net)
+    totals = with_scalars(drop_net, day_net)
     total_row = totals.filter(F.col("drop_net").isNotNull()).select(
         F.lit("total").alias("level"), F.lit(0).alias("rank"),
         F.lit(None).cast("bigint").alias("supplier_id"), F.lit(None).cast("string").alias("supplier_name"),
         F.col("drop_net").alias("net"), _share("drop_net", F.col("day_net")).alias("share_pct"))
     top = top_k(per_supplier, [F.col("net").desc(), F.col("supplier_id").asc()], k)
-    supplier_rows = top.crossJoin(drop_net).select(
+    supplier_rows = with_scalars(top, drop_net).select(
         F.lit("supplier").alias("level"), "rank", "supplier_id", "supplier_name", "net",
         _share("net", F.col("drop_net")).alias("share_pct"))
     return total_row.unionByName(supplier_rows)
@@ -342,7 +342,7 @@ def marketing_ratio_of(orders, ad_items, as_of: dt.date = DAY) -> DataFrame:
     nets = per.agg(
         F.coalesce(F.sum(F.col("site_exact").cast("double") / F.col("vat_factor")), F.lit(0.0)).alias("site_net"),
         F.coalesce(F.sum(_net()), F.lit(0.0)).alias("total_net"))
-    both = cost.crossJoin(nets)
+    both = with_scalars(cost, nets)
     return both.select(
         "ad_cost", "site_net", "total_net",
         F.when(F.col("site_net") > 0, 100.0 * F.col("ad_cost") / F.col("site_net")).otherwise(0.0).alias("pct_of_site"),

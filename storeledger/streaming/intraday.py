@@ -122,10 +122,9 @@ def _incidence_parts(orders: DataFrame, ads: DataFrame) -> DataFrame:
 
 
 def _incidence_report(spark: SparkSession, parts: DataFrame) -> DataFrame:
-    markets = spark.createDataFrame([(m,) for m in codes.MARKETS + ["TOTAL"]], "market string")
     days = parts.select("day").distinct()
     # Every day with cost or revenue gets all six market rows: a fixed fan-out of six.
-    grid = days.crossJoin(markets)
+    grid = days.select("day", F.explode(F.array(*[F.lit(m) for m in codes.MARKETS + ["TOTAL"]])).alias("market"))
     r = grid.join(parts, ["day", "market"], "left")
     cost = (F.coalesce(F.col("micros"), F.lit(0)).cast("decimal(24,0)") / F.lit(1000000)).cast("decimal(18,6)")
     gross = E.money(F.coalesce(F.col("gross"), F.lit(0)))
