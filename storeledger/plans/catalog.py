@@ -478,3 +478,91 @@ a AS (SELECT p.id, p.sku, p.is_composite, CASE WHEN p.is_composite THEN c.q ELSE
       FROM products p LEFT JOIN s ON s.product_id = p.id LEFT JOIN c ON c.id = p.id)
 SELECT id, sku, is_composite, stock::BIGINT AS stock FROM a WHERE stock IS NULL OR stock <= 0
 """
+
+
+# -------------------------------------------------------- supplier invoice check
+
+INVOICE_LINE_COLUMNS = ("supplier_id", "invoice_number", "invoice_date", "sku", "qty", "invoice_price")
+
+
+def supplier_price_list(purchase_lines: DataFrame) -> DataFrame:
+    """Each supplier's current price list: per product, the price on its latest live purchase-order line.
+
+    One max_by aggregate per (supplier, product): a partial aggregate per map
+    task, then one shuffle on the pair key, so a product bought very often
+    costs no more than one that is bought once.
+    """
+    live = purchase_lines.filter(~F.col("is_deleted") & ~F.col("po_is_deleted") & (F.col("po_state") != "00"))
+    return latest_per_key(live, ["supplier_id", "product_id"], ["po_date", "po_id", "id"],
+                          ["price_fob", "currency", "po_number", "po_date"]).select(
+        "supplier_id", "product_id", F.col("price_fob").alias("list_price"),
+        F.col("currency").alias("list_currency"), F.col("po_number").alias("list_po"),
+        F.col("po_date").alias("list_date"))
+
+
+def _sold_in_period(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+    orders = _live(t.sales_orders).filter(F.col("order_date").between(F.lit(start), F.lit(end))) \
+        .select(F.col("id").alias("order_id"))
+    return (_live(t.order_lines).filter(F.col("product_id").isNotNull()).join(orders, "order_id")
+            .groupBy("product_id").agg(F.sum("qty").alias("sold_qty")))
+
+
+def _sold_before_each_date(t: Tables, keys: DataFrame, period_days: int) -> DataFrame:
+    """Units sold per (product, invoice date) over the ``period_days`` days up to that date.
+
+    Sales are first summed per product and day (one row per pair whatever the
+    volume), and each distinct (product, date) key is spread over the days of
+    its own window: a fixed ``period_days + 1`` rows per key, joined on equal
+    (product, day) with no range condition.
+    """
+    bounds = keys.agg(F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return keys.withColumn("sold_qty", F.lit(None).cast("bigint")).limit(0)
+    lo, hi = bounds["lo"] - dt.timedelta(days=period_days), bounds["hi"]
+    orders = _live(t.sales_orders).filter(F.col("order_date").between(F.lit(lo), F.lit(hi))) \
+        .select(F.col("id").alias("order_id"), F.col("order_date").alias("day"))
+    daily = (_live(t.order_lines).filter(F.col("product_id").isNotNull()).join(orders, "order_id")
+             .groupBy("product_id", "day").agg(F.sum("qty").alias("units")))
+    spread = keys.withColumn("day", F.explode(F.sequence(
+        F.date_sub("invoice_date", period_days), F.col("invoice_date"))))
+    return (spread.join(daily, ["product_id", "day"], "left")
+            .groupBy("product_id", "invoice_date").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("sold_qty")))
+
+
+def check_supplier_invoices(spark: SparkSession, data_dir: str, invoice_lines: DataFrame,
+                            period_days: int = 7, start: dt.date | None = None,
+                            end: dt.date | None = None) -> DataFrame:
+    """Check supplier invoice lines against the price list and against what was sold.
+
+    ``invoice_lines`` has one row per invoiced line: supplier_id,
+    invoice_number, invoice_date, sku, qty and invoice_price. Each line gets
+    the price of its SKU on the supplier's current list (null when the
+    supplier never listed it) and the difference, and the units of the
+    product sold on live orders in the check period: ``start`` to ``end``
+    when given, else the ``period_days`` days up to the invoice date. A SKU
+    unknown to the catalog has no product and sells nothing. Every invoice
+    line is kept, repeated lines included.
+    """
+    t = Tables(spark, data_dir)
+    lines = invoice_lines.select(*INVOICE_LINE_COLUMNS).withColumn("sku_key", E.normalize_sku("sku"))
+    catalog = t.products.select(F.col("sku").alias("sku_key"), F.col("id").alias("product_id"))
+    lines = lines.join(catalog, "sku_key", "left")
+    lines = lines.join(supplier_price_list(t.purchase_lines), ["supplier_id", "product_id"], "left")
+    if start is not None or end is not None:
+        if start is None or end is None:
+            raise ValueError("give both start and end, or neither")
+        lines = (lines.join(_sold_in_period(t, start, end), "product_id", "left")
+                 .withColumn("period_start", F.lit(start)).withColumn("period_end", F.lit(end)))
+    else:
+        keys = lines.filter(F.col("product_id").isNotNull()).select("product_id", "invoice_date").distinct()
+        lines = (lines.join(_sold_before_each_date(t, keys, period_days), ["product_id", "invoice_date"], "left")
+                 .withColumn("period_start", F.date_sub("invoice_date", period_days))
+                 .withColumn("period_end", F.col("invoice_date")))
+    sold = F.when(F.col("product_id").isNull(), F.lit(0)).otherwise(F.coalesce("sold_qty", F.lit(0)))
+    return lines.select(
+        "supplier_id", "invoice_number", "invoice_date", "sku", "product_id",
+        F.col("invoice_price").cast("decimal(18,4)").alias("invoice_price"), "list_price", "list_currency",
+        (F.col("invoice_price").cast("decimal(18,4)") - F.col("list_price")).alias("price_diff"),
+        F.col("qty").cast("bigint").alias("invoice_qty"), sold.cast("bigint").alias("sold_qty"),
+        (F.col("qty").cast("bigint") - sold.cast("bigint")).alias("qty_over_sold"),
+        "period_start", "period_end")
