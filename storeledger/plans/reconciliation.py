@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import expressions as E
 from ..functions import sql as S
 from ..operators.relational import with_scalars
+from ..session import materialize
 from ..sources.statements import typed_statements
 from ..sources.tables import Tables
 
@@ -293,17 +294,21 @@ def reconcile(ledger: DataFrame, st: DataFrame) -> DataFrame:
     Payments already used by the identity match are not offered again to the
     nearest-date match.
     """
+    # The ledger and the typed statements feed every matcher; write each once.
+    ledger, st = materialize(ledger), materialize(st)
+    identity = wallet_identity_matches(ledger, st)
     adding = (card_matches(ledger, st)
               .unionByName(pay_later_matches(ledger, st))
-              .unionByName(wallet_identity_matches(ledger, st).drop("txn_code")))
+              .unionByName(identity.drop("txn_code")))
     added = adding.groupBy("doc_id").agg(
         F.sum("collected").alias("collected"), F.sum("fee").alias("fee"),
         F.max_by("gateway", F.when(F.col("gateway") == "card", 1)
                  .when(F.col("gateway") == "paylater", 2).otherwise(3)).alias("gateway"))
-    stage1 = ledger.join(added, "doc_id", "left")
+    # The first stage feeds both the open documents and the final result.
+    stage1 = materialize(ledger.join(added, "doc_id", "left"))
     open_docs = stage1.filter(F.col("gateway").isNull()).drop("collected", "fee", "gateway")
     bank = bank_matches(open_docs, st)
-    used = wallet_identity_matches(ledger, st).select("txn_code")
+    used = identity.select("txn_code")
     st_left = st.join(used, "txn_code", "left_anti")
     still_open = open_docs.join(bank.select("doc_id"), "doc_id", "left_anti")
     nearest = wallet_nearest_matches(still_open, st_left).drop("txn_code", "day_gap")
@@ -331,7 +336,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of payments, documents, candidate and kept pairs for both wallet strategies."""
     t = Tables(spark, data_dir)
-    ledger, st = _ledger(t), _statements(t)
+    ledger, st = materialize(_ledger(t)), materialize(_statements(t))
     base = with_scalars(_wallet_lines(st).agg(F.count(F.lit(1)).alias("payments")),
                         _wallet_docs(ledger).agg(F.count(F.lit(1)).alias("documents")))
 

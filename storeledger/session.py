@@ -67,3 +67,17 @@ def _count():
 
 
 _counter = _count()
+
+
+def materialize(df):
+    """Write ``df`` once under the checkpoint folder and return a frame that reads it back.
+
+    Used where one intermediate result feeds many branches of a plan: each
+    branch then scans the written copy instead of recomputing it, and the
+    lineage is cut, so a lost executor re-reads files instead of replaying
+    the whole plan. The folder is the cluster's spark.checkpoint.dir.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_dir(df.sparkSession, "checkpoints"))
+    return df.checkpoint(eager=True)
