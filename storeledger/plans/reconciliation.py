@@ -139,15 +139,15 @@ _ALLOC_SQL = """
 SELECT l.doc_id, '{gw}' AS gateway,
   CASE WHEN l.doc_id = f.first_doc THEN c.collected ELSE 0 END::DECIMAL(18,2) AS collected,
   CASE WHEN l.doc_id = f.first_doc THEN c.fee ELSE 0 END::DECIMAL(18,2) AS fee
-FROM ledger l JOIN c ON l.{key} = c.k
+FROM {docs} l JOIN {per} c ON l.{key} = c.k
 JOIN (SELECT {key} AS k, arg_min(doc_id, (type_id NOT IN (1, 3), doc_date, doc_id)) AS first_doc
-      FROM ledger WHERE {key} IS NOT NULL GROUP BY {key}) f ON l.{key} = f.k
+      FROM {docs} WHERE {key} IS NOT NULL GROUP BY {key}) f ON l.{key} = f.k
 """
 
 MATCH_CARD_GATEWAY_SQL = f"""WITH {_LEDGER_CTE}, {_STATEMENT_CTE},
 c AS (SELECT order_id AS k, sum(amount) AS collected, coalesce(sum(fee), 0) AS fee FROM typed
       WHERE source = 'card' AND row_type IN ('Pagamento', 'Rimborso') AND order_id IS NOT NULL GROUP BY order_id)
-{_ALLOC_SQL.format(gw='card', key='source_id')}"""
+{_ALLOC_SQL.format(gw='card', key='source_id', per='c', docs='ledger')}"""
 
 
 # ------------------------------------------------------------- match_pay_later
@@ -171,7 +171,7 @@ MATCH_PAY_LATER_SQL = f"""WITH {_LEDGER_CTE}, {_STATEMENT_CTE},
 c AS (SELECT order_number AS k, coalesce(sum(amount) FILTER (WHERE row_type IN ('SALE', 'RETURN')), 0) AS collected,
         coalesce(sum(amount) FILTER (WHERE row_type = 'FEE'), 0) AS fee
       FROM typed WHERE source = 'paylater' AND order_number IS NOT NULL AND order_number <> '' GROUP BY order_number)
-{_ALLOC_SQL.format(gw='paylater', key='order_number')}"""
+{_ALLOC_SQL.format(gw='paylater', key='order_number', per='c', docs='ledger')}"""
 
 
 # ------------------------------------------------------------ wallet matching
@@ -282,7 +282,7 @@ def match_bank_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 MATCH_BANK_TRANSFERS_SQL = f"""WITH {_LEDGER_CTE}, {_STATEMENT_CTE},
 c AS (SELECT order_number AS k, sum(amount) AS collected, 0 AS fee FROM typed
       WHERE source = 'bank' AND amount > 0 AND order_number IS NOT NULL GROUP BY order_number)
-{_ALLOC_SQL.format(gw='bank', key='order_number')}"""
+{_ALLOC_SQL.format(gw='bank', key='order_number', per='c', docs='ledger')}"""
 
 
 # -------------------------------------------------------- payment_reconciliation
@@ -331,6 +331,44 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(_ledger(t), _statements(t))
 
 
+PAYMENT_RECONCILIATION_SQL = f"""WITH {_LEDGER_CTE}, {_STATEMENT_CTE}, {_WALLET_CTE}, {_IDENTITY_PAIRS},
+cc AS (SELECT order_id AS k, sum(amount) AS collected, coalesce(sum(fee), 0) AS fee FROM typed
+       WHERE source = 'card' AND row_type IN ('Pagamento', 'Rimborso') AND order_id IS NOT NULL GROUP BY order_id),
+card AS ({_ALLOC_SQL.format(gw='card', key='source_id', per='cc', docs='ledger')}),
+pc AS (SELECT order_number AS k, coalesce(sum(amount) FILTER (WHERE row_type IN ('SALE', 'RETURN')), 0) AS collected,
+         coalesce(sum(amount) FILTER (WHERE row_type = 'FEE'), 0) AS fee
+       FROM typed WHERE source = 'paylater' AND order_number IS NOT NULL AND order_number <> '' GROUP BY order_number),
+pay AS ({_ALLOC_SQL.format(gw='paylater', key='order_number', per='pc', docs='ledger')}),
+i1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, row_no ORDER BY doc_id DESC) AS r FROM ip) WHERE r = 1),
+i2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY txn_code, file_name, row_no) AS r2 FROM i1) WHERE r2 = 1),
+ident AS (SELECT doc_id, txn_code, 'wallet' AS gateway, abs(amount)::DECIMAL(18,2) AS collected, abs(fee)::DECIMAL(18,2) AS fee FROM i2),
+adding AS (SELECT doc_id, gateway, collected, fee FROM card UNION ALL SELECT doc_id, gateway, collected, fee FROM pay
+           UNION ALL SELECT doc_id, gateway, collected, fee FROM ident),
+added AS (SELECT doc_id, sum(collected) AS collected, sum(fee) AS fee,
+            arg_max(gateway, CASE gateway WHEN 'card' THEN 1 WHEN 'paylater' THEN 2 ELSE 3 END) AS gateway
+          FROM adding GROUP BY doc_id),
+stage1 AS (SELECT l.*, a.collected, a.fee, a.gateway FROM ledger l LEFT JOIN added a ON a.doc_id = l.doc_id),
+od AS (SELECT * EXCLUDE (collected, fee, gateway) FROM stage1 WHERE gateway IS NULL),
+bc AS (SELECT order_number AS k, sum(amount) AS collected, 0 AS fee FROM typed
+       WHERE source = 'bank' AND amount > 0 AND order_number IS NOT NULL GROUP BY order_number),
+bank AS ({_ALLOC_SQL.format(gw='bank', key='order_number', per='bc', docs='od')}),
+wl2 AS (SELECT * FROM wl WHERE NOT EXISTS (SELECT 1 FROM ident i WHERE i.txn_code = wl.txn_code)),
+wd2 AS (SELECT * FROM od WHERE family = 'wallet' AND doc_id NOT IN (SELECT doc_id FROM bank)),
+np2 AS (SELECT wl2.file_name, wl2.row_no, wl2.txn_code, wl2.amount, wl2.fee, wd2.doc_id,
+          abs(wl2.booked_date - wd2.doc_date)::INT AS day_gap
+        FROM wl2 JOIN wd2 ON abs(wl2.amount) = abs(wd2.gross) AND abs(wl2.booked_date - wd2.doc_date) <= 3),
+n1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, row_no ORDER BY day_gap, doc_id) AS r FROM np2) WHERE r = 1),
+n2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY txn_code, file_name, row_no) AS r2 FROM n1) WHERE r2 = 1),
+filled AS (SELECT doc_id, gateway, collected, fee FROM bank
+           UNION ALL SELECT doc_id, 'wallet', abs(amount)::DECIMAL(18,2), abs(fee)::DECIMAL(18,2) FROM n2),
+fin AS (SELECT s.doc_id, s.full_number, s.doc_date, s.type_id, s.order_number, s.family, s.gross,
+          coalesce(s.gateway, f.gateway) AS gateway, coalesce(s.collected, f.collected, 0)::DECIMAL(18,2) AS collected,
+          coalesce(s.fee, f.fee, 0)::DECIMAL(18,2) AS fee
+        FROM stage1 s LEFT JOIN filled f ON f.doc_id = s.doc_id)
+SELECT *, (collected - fee)::DECIMAL(18,2) AS net, (gross - collected)::DECIMAL(18,2) AS outstanding FROM fin
+"""
+
+
 # ------------------------------------------------------------- match_diagnostics
 
 def match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
