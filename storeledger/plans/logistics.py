@@ -170,10 +170,12 @@ def unsynced_orders(spark: SparkSession, data_dir: str, as_of: dt.date = DAY) ->
     """Purchase hits of the last month whose order number never reached the ERP."""
     t = Tables(spark, data_dir)
     start = F.add_months(F.lit(as_of), -1)
-    hits = (t.web_hits.dropDuplicates(["id"])
+    # Copies of a hit are equal in every column: filter first, then drop the copies.
+    hits = (t.web_hits
             .filter((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull()
                     & (F.trim("transaction_id") != "")
                     & F.to_date("hit_at").between(start, F.lit(as_of)))
+            .dropDuplicates(["id"])
             .withColumn("transaction_id", F.trim("transaction_id")))
     known = t.sales_orders.filter(F.col("order_date").between(start, F.lit(as_of))).select(
         F.col("number").alias("transaction_id"))

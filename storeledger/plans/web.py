@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import codes
@@ -30,20 +30,25 @@ def _live(df: DataFrame) -> DataFrame:
 
 
 def distinct_hits(web_hits: DataFrame) -> DataFrame:
-    """Double-sent hits (same id) counted once."""
+    """Double-sent hits (same id) counted once.
+
+    The copies of a hit are equal in every column, so any row filter keeps
+    all copies or none: callers filter first and dedupe after, which lets the
+    filters reach the Parquet scan and shuffles only the rows that are kept.
+    """
     return web_hits.dropDuplicates(["id"])
 
 
 def segment_hits(web_hits: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Shop hits of the five main markets, help site and customer-care pages left out."""
-    h = distinct_hits(web_hits).withColumn("hit_date", F.to_date("hit_at"))
+    h = web_hits.withColumn("hit_date", F.to_date("hit_at"))
     if start is not None:
         h = h.filter(F.col("hit_date") >= F.lit(start))
     if end is not None:
         h = h.filter(F.col("hit_date") <= F.lit(end))
     care = F.coalesce(F.lower("page_title").contains(codes.CUSTOMER_CARE_TITLE), F.lit(False))
-    return h.filter(F.col("country").isin(codes.MAIN_COUNTRIES) & ~F.col("host").contains(codes.SUPPORT_HOST_MARKER)
-                    & ~care)
+    return distinct_hits(h.filter(F.col("country").isin(codes.MAIN_COUNTRIES)
+                                  & ~F.col("host").contains(codes.SUPPORT_HOST_MARKER) & ~care))
 
 
 def _segment_sql(where: str) -> str:
@@ -132,8 +137,8 @@ def cart_abandonment(spark: SparkSession, data_dir: str, as_of: dt.date = DAY) -
     """Share of yesterday's carts that never became an order, per country and overall."""
     t = Tables(spark, data_dir)
     day = as_of - dt.timedelta(days=1)
-    adds = distinct_hits(t.web_hits).filter((F.col("event_name") == "add_to_cart") & F.col("cart_id").isNotNull()
-                                            & (F.to_date("hit_at") == F.lit(day)))
+    adds = distinct_hits(t.web_hits.filter((F.col("event_name") == "add_to_cart") & F.col("cart_id").isNotNull()
+                                           & (F.to_date("hit_at") == F.lit(day))))
     carts = adds.groupBy("cart_id").agg(F.min_by("country", F.struct("hit_at", "id")).alias("country"))
     ordered = t.sales_orders.filter(F.col("cart_id").isNotNull()).select("cart_id").distinct()
     carts = carts.join(ordered.withColumn("ordered", F.lit(True)), "cart_id", "left")
@@ -169,23 +174,31 @@ def daily_funnel(spark: SparkSession, data_dir: str, as_of: dt.date = DAY, days:
     per = users.join(tx, ["hit_date", "country"], "left").select(
         "hit_date", "country", "users", F.coalesce("orders", F.lit(0)).alias("orders"),
         F.coalesce("revenue", F.lit(0)).alias("revenue"))
-    total = per.groupBy("hit_date").agg(F.sum("users").alias("users"), F.sum("orders").alias("orders"),
-                                        F.sum("revenue").alias("revenue")).withColumn("country", F.lit("TOTAL"))
-    per = per.unionByName(total)
+    # Each country row also counts towards its day's TOTAL row: one aggregate, ``per`` read once.
+    per = (per.withColumn("country", F.explode(F.array("country", F.lit("TOTAL"))))
+           .groupBy("hit_date", "country").agg(F.sum("users").alias("users"), F.sum("orders").alias("orders"),
+                                               F.sum("revenue").alias("revenue")))
     return _with_baselines(per.withColumnRenamed("hit_date", "date"), ["country"], first, as_of - dt.timedelta(days=1))
 
 
 def _with_baselines(per: DataFrame, keys: list[str], first: dt.date, last: dt.date) -> DataFrame:
-    target = per.filter(F.col("date").between(F.lit(first), F.lit(last)))
-    lags = (target.select("date", *keys, F.explode(F.array(*[F.lit(k) for k in BASE_WEEKS])).alias("lag"))
-            .withColumn("past", F.date_sub("date", F.col("lag"))))
-    past = per.select(F.col("date").alias("past"), *keys, F.col("users").alias("p_users"),
-                      F.col("orders").alias("p_orders"))
-    joined = lags.join(past, ["past", *keys]).groupBy("date", *keys).agg(
-        F.max(F.when(F.col("lag") == 7, F.col("p_users"))).alias("week_users"),
-        F.avg("p_users").alias("users_base"),
-        F.sum("p_orders").alias("b_orders"), F.sum("p_users").alias("b_users"))
-    out = target.join(joined, ["date", *keys], "left")
+    """Attach last week's users and the same-weekday baseline to each day from ``first`` to ``last``.
+
+    The baseline days of a date are the same weekday 7 to 28 days back, so a
+    window over (keys, weekday) ordered by day number with a range of -28 to
+    -7 holds exactly them: ``per`` is computed once and read in one pass,
+    with no self-join. Missing days are simply absent from the range.
+    """
+    if BASE_WEEKS != list(range(7, max(BASE_WEEKS) + 1, 7)):
+        raise ValueError("baseline lags must be consecutive whole weeks")
+    day_no = F.datediff(F.col("date"), F.lit(dt.date(1970, 1, 1)))
+    w = Window.partitionBy(*keys, F.dayofweek("date")).orderBy(day_no)
+    base = w.rangeBetween(-max(BASE_WEEKS), -min(BASE_WEEKS))
+    week = w.rangeBetween(-7, -7)
+    out = per.select(
+        "*", F.max("users").over(week).alias("week_users"), F.avg("users").over(base).alias("users_base"),
+        F.sum("orders").over(base).alias("b_orders"), F.sum("users").over(base).alias("b_users"),
+    ).filter(F.col("date").between(F.lit(first), F.lit(last)))
     return out.select(
         "date", *keys, F.col("users").cast("bigint"), F.col("orders").cast("bigint"), E.money("revenue").alias("revenue"),
         F.when(F.col("users") != 0, F.col("orders").cast("double") / F.col("users").cast("double")).alias("conv"),
