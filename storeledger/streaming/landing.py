@@ -38,7 +38,11 @@ def land_web_hits(spark: SparkSession, data_dir: str, table: str, checkpoint: st
     hits = read_stream(spark, data_dir, "web_hits", WEB_HIT_SCHEMA)
     unique = (hits.withColumn("arrived", F.col("received_at").cast("timestamp"))
               .withWatermark("arrived", LATENESS).dropDuplicatesWithinWatermark(["id"]))
-    rows = unique.withColumn("hit_date", F.to_date("hit_at")).select(*WEB_HIT_COLUMNS)
+    # Range-partition on (hit_date, id): each task writes a run of whole days, so a backlog of many
+    # days lands as about one file per day and task instead of one per day in every task, while a
+    # very large day is still split over several tasks by id.
+    rows = (unique.withColumn("hit_date", F.to_date("hit_at")).select(*WEB_HIT_COLUMNS)
+            .repartitionByRange("hit_date", "id"))
     run_until_caught_up(rows, checkpoint, output_mode="append", sink_path=table, partition_by=["hit_date"])
 
 
