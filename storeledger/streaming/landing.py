@@ -84,7 +84,9 @@ def prepare_ad_export(export: DataFrame) -> DataFrame:
 
 def land_ad_export(export: DataFrame, table: str) -> None:
     """Write the export's days into ``table``; days already landed are replaced, other days kept."""
-    (prepare_ad_export(export).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range-partitioned by (day, key) so each task writes a run of whole days: about one file per day.
+    (prepare_ad_export(export).repartitionByRange("report_date", "market", "campaign_id", "item_key")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date").parquet(table))
 
 
@@ -165,7 +167,8 @@ class OrderTable:
         if old_paths:
             merged = self.spark.read.schema(ORDER_SCHEMA).parquet(*old_paths).select(*ORDER_COLUMNS).unionByName(merged)
         latest = (merged.groupBy("id").agg(F.max_by(F.struct(*ORDER_COLUMNS), F.col("imported_at")).alias("r"))
-                  .select("r.*").withColumn("bucket", F.floor(F.col("id") / self.ids_per_bucket)))
+                  .select("r.*").withColumn("bucket", F.floor(F.col("id") / self.ids_per_bucket))
+                  .repartitionByRange("bucket", "id"))
         attempt = f"batch-{batch_no}-{uuid.uuid4().hex[:8]}"
         latest.write.partitionBy("bucket").parquet(f"{self.root}/data/{attempt}")
         self._commit(batch_no, upto, attempt, touched)
