@@ -127,15 +127,19 @@ class OrderTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.ids_per_bucket = ids_per_bucket
+        self._known: list[dict] | None = None
 
     def commits(self) -> list[dict]:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).json(
-                f"{self.root}/_commits")
-        except AnalysisException:
-            return []
-        # One small record per committed batch.
-        return sorted((r.asDict() for r in log.collect()), key=lambda c: c["batch"])
+        """The commit log, read once per table object and then kept up to date by its own commits."""
+        if self._known is None:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).json(
+                    f"{self.root}/_commits")
+                # One small record per committed batch.
+                self._known = sorted((r.asDict() for r in log.collect()), key=lambda c: c["batch"])
+            except AnalysisException:
+                self._known = []
+        return list(self._known)
 
     def last_batch(self) -> int | None:
         c = self.commits()
@@ -177,6 +181,9 @@ class OrderTable:
         record = [(batch_no, upto.isoformat(), attempt or "", buckets)]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{batch_no:012d}"))
+        if self._known is not None:
+            self._known.append({"batch": batch_no, "upto": upto.isoformat(), "attempt": attempt or "",
+                                "buckets": buckets})
 
 
 def import_batches(orders: DataFrame, span: dt.timedelta, epoch: dt.datetime = BATCH_EPOCH) -> DataFrame:
@@ -200,8 +207,12 @@ def upsert_imports(spark: SparkSession, orders: DataFrame, table: OrderTable, sp
     for n in range(int(start), int(bounds[1]) + 1):
         if max_batches is not None and done >= max_batches:
             break
-        upto = epoch + span * (n + 1)
-        table.apply(n, upto, tagged.filter(F.col("batch") == n))
+        since, upto = epoch + span * n, epoch + span * (n + 1)
+        # The batch as an import-time range, so the filter reaches the scan (row-group statistics).
+        kind = orders.schema["imported_at"].dataType.simpleString()
+        rows = orders.filter((F.col("imported_at") >= F.lit(since).cast(kind))
+                             & (F.col("imported_at") < F.lit(upto).cast(kind)))
+        table.apply(n, upto, rows)
         done += 1
     return done
 
