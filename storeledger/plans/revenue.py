@@ -431,12 +431,15 @@ def digest_sections(t: Tables, as_of_ts: dt.datetime = DAY_TS) -> dict[str, Data
     # kept for all sections (recomputed from its lineage if an executor is lost).
     orders = (t.sales_orders.filter(F.col("order_date").between(F.lit(as_of - dt.timedelta(days=7)), F.lit(as_of)))
               .persist())
+    # The day's order lines, read once for the two line-based sections.
+    day_ids = live(orders).filter(F.col("order_date") == F.lit(as_of)).select(F.col("id").alias("order_id"))
+    lines = live(t.order_lines).join(day_ids, "order_id").persist()
     return {
         "daily_revenue": daily_revenue_of(orders, as_of),
         "revenue_by_country": revenue_by_country_of(orders, as_of),
         "silent_marketplaces": silent_marketplaces_of(orders, as_of),
-        "dropship_share": dropship_share_of(orders, t.order_lines, t.products, as_of, 3),
-        "top_products_day": top_products_day_of(orders, t.order_lines, as_of, 10),
+        "dropship_share": dropship_share_of(orders, lines, t.products, as_of, 3),
+        "top_products_day": top_products_day_of(orders, lines, as_of, 10),
         "marketing_ratio": marketing_ratio_of(orders, t.ad_items, as_of),
         "revenue_projection": revenue_projection_of(orders, as_of_ts),
     }
