@@ -424,8 +424,12 @@ DIGEST_KEYS = {
 }
 
 
-def digest_sections(t: Tables, as_of_ts: dt.datetime = DAY_TS) -> dict[str, DataFrame]:
-    """Every section of the intraday digest over one read of the week's orders."""
+def digest_sections(t: Tables, as_of_ts: dt.datetime = DAY_TS, cached: list | None = None) -> dict[str, DataFrame]:
+    """Every section of the intraday digest over one read of the week's orders.
+
+    The frames kept in memory for all sections are added to ``cached`` when
+    given, so a caller that has finished with the sections can release them.
+    """
     as_of = as_of_ts.date()
     # One scan of the orders table, pruned to the dates any section needs and
     # kept for all sections (recomputed from its lineage if an executor is lost).
@@ -434,6 +438,8 @@ def digest_sections(t: Tables, as_of_ts: dt.datetime = DAY_TS) -> dict[str, Data
     # The day's order lines, read once for the two line-based sections.
     day_ids = live(orders).filter(F.col("order_date") == F.lit(as_of)).select(F.col("id").alias("order_id"))
     lines = live(t.order_lines).join(day_ids, "order_id").persist()
+    if cached is not None:
+        cached.extend([orders, lines])
     return {
         "daily_revenue": daily_revenue_of(orders, as_of),
         "revenue_by_country": revenue_by_country_of(orders, as_of),
@@ -468,9 +474,13 @@ def revenue_digest(spark: SparkSession, data_dir: str, as_of_ts: dt.datetime = D
 def write_revenue_digest(spark: SparkSession, data_dir: str, out_dir: str,
                          as_of_ts: dt.datetime = DAY_TS) -> list[str]:
     """Write each section of the day as its own Parquet dataset under out_dir/<section>/day=<date>."""
-    written = []
-    for name, df in digest_sections(Tables(spark, data_dir), as_of_ts).items():
-        path = f"{out_dir.rstrip('/')}/{name}/day={as_of_ts.date().isoformat()}"
-        df.write.mode("overwrite").parquet(path)
-        written.append(path)
+    written, cached = [], []
+    try:
+        for name, df in digest_sections(Tables(spark, data_dir), as_of_ts, cached).items():
+            path = f"{out_dir.rstrip('/')}/{name}/day={as_of_ts.date().isoformat()}"
+            df.write.mode("overwrite").parquet(path)
+            written.append(path)
+    finally:
+        for df in cached:
+            df.unpersist()
     return written

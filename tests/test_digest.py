@@ -20,3 +20,14 @@ def test_digest_sections_match_standalone_reports(spark, request, which):
         alone = revenue.long_form(name, getattr(revenue, name)(spark, folder), keys)
         got = digest.filter(digest.section == name)
         assert _rows(got) == _rows(alone), name
+
+
+def test_written_digest_reads_back_as_the_reports(spark, sf_small, tmp_path):
+    out = str(tmp_path / "digest")
+    written = revenue.write_revenue_digest(spark, sf_small, out)
+    assert len(written) == len(revenue.DIGEST_KEYS)
+    for path in written:
+        name = path[len(out) + 1:].split("/")[0]
+        back = spark.read.parquet(path)
+        alone = getattr(revenue, name)(spark, sf_small)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, alone.collect())), name
