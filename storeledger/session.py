@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep plans adaptive at any scale: AQE re-plans joins and
 # coalesces or splits shuffle partitions at run time, and skew-join handling
@@ -55,18 +56,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A folder name unique to this run, for outputs that must not mix runs."""
-    return work_dir(spark, f"{name}/run-{os.getpid()}-{next(_counter)}")
+    """A folder name unique to this run, also among drivers that share the checkpoint folder."""
+    return work_dir(spark, f"{name}/run-{uuid.uuid4().hex}")
 
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new run folder and return a frame that reads it.
 
-
-_counter = _count()
+    Like :func:`materialize`, but later steps read only the columns and rows they need.
+    """
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def materialize(df):
