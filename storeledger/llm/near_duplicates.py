@@ -7,8 +7,9 @@ everything that links can reach, and its smallest doc_id stays. The steps:
    each class goes on, so thousands of exact copies cost no more than one.
 2. Signatures are cut into bands. Sets that agree on a band meet in a bucket, where each is paired with one leader only.
 3. Pairs are confirmed on the full sets; union-find joins the links to components.
-4. Buckets that still hold several components may hide links between members that are not leaders. Signatures of such members
-   are compared in tiles of bounded size, and pairs that may reach the threshold are confirmed as in step 3.
+4. Buckets that still hold several components may hide links between members that are not leaders. Each member then stands for
+   itself by what sets it apart from its leader, found in step 3; from those differences the exact overlap of any two members
+   follows, and tiles of bounded size compare the members of different components without writing out their pairs.
 
 With 40 bands of 6 slots, a pair of similarity 0.8 shares a bucket with probability 1 - 5e-6.
 
@@ -33,8 +34,6 @@ from storeledger.session import written
 SLOTS, BANDS = 241, 40
 #: Members of a bucket that are compared at once.
 TILE = 2048
-#: How far a signature's estimate may fall short of the threshold: four standard deviations.
-SLACK = 0.08
 
 
 def _set_ids(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -49,12 +48,10 @@ def _sketch(size: int):
             elements, first = shingle_sets(find_words(piece.column("text"), SPACED_LOWER), size)
             signature = signatures(elements, first, SLOTS)
             bands = band_hashes(signature, BANDS).view(np.int64)
-            low = (signature & np.uint64(255)).astype(np.uint8)
             yield pa.record_batch([
                 piece.column("doc_id"), pa.array(np.diff(first)), pa.array(_set_ids(elements, first)),
                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(bands) * BANDS + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel())),
-                pa.array([row.tobytes() for row in low], pa.binary()),
-            ], ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
+            ], ["doc_id", "n_shingles", "set_id", "bands"])
 
     return sketch
 
@@ -80,67 +77,90 @@ def _sets(size: int):
     return sets
 
 
-def _confirm(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_COMPARED = "leader long, set_id long, linked boolean, size long, leader_size long, lost long, apart binary"
+
+
+def _compare(percent: int):
+    """Whether a set is linked with its leader, how many of the leader's elements it lacks, and all elements that only one of them has."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist()):
-                one, other = _unpack(one), _unpack(other)
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            rows = []
+            for packed, lead in zip(batch.column("elements").to_pylist(), batch.column("lead").to_pylist()):
+                own, lead = _unpack(packed), _unpack(lead)
+                apart = np.setxor1d(own, lead, assume_unique=True)
+                shared = (len(own) + len(lead) - len(apart)) // 2
+                packed = _pack(apart << np.uint64(24))
+                rows.append((100 * shared >= percent * (shared + len(apart)), len(own), len(lead), len(lead) - shared, packed))
+            kinds = (pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)]
+            yield pa.record_batch([batch.column("leader"), batch.column("set_id"), *columns], ["leader", "set_id", "linked", "size", "leader_size", "lost", "apart"])
 
-    return confirm
+    return compare
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose full sets reach the similarity."""
-    one = sets.select(F.col("set_id").alias("a"), F.col("elements").alias("one"))
-    other = sets.select(F.col("set_id").alias("b"), F.col("elements").alias("other"))
-    return written(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_confirm(percent), "a long, b long"), "links")
+def _compared(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every bucket member compared with its leader on the full sets, once for each leader it has."""
+    pairs = shared.where("set_id > leader").select("leader", "set_id").distinct()
+    lead = sets.select(F.col("set_id").alias("leader"), F.col("elements").alias("lead"))
+    both = pairs.join(lead, "leader").join(sets, "set_id").select("leader", "set_id", "lead", "elements")
+    return written(both.mapInArrow(_compare(percent), _COMPARED), "compared")
 
 
 def _across(percent: int):
-    """Pairs of a tile that belong to different components and may reach the similarity by size and signature."""
-    least = percent / 100 - SLACK
+    """Links between members of a tile that belong to different components.
+
+    With a leader L, members A and B that lack a and b of its elements share |L| - a - b elements and those in which both differ from L.
+    """
 
     def across(table: pa.Table) -> pa.Table:
-        ids, roots, sizes, side = (table[c].to_numpy() for c in ("set_id", "root", "n_shingles", "side"))
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+        ids, roots, sizes, lost, side = (table[c].to_numpy() for c in ("set_id", "root", "size", "lost", "side"))
+        leader_size = int(table["leader_size"][0].as_py())
+        apart = [_unpack(x) for x in table["apart"].to_pylist()]
+        first = np.concatenate([[0], np.cumsum([len(x) for x in apart])])
+        known, codes = np.unique(np.concatenate(apart), return_inverse=True)
+        marked = np.zeros(len(known), np.int64)
         own = bool((side == 2).all())
-        left = np.flatnonzero(side != 1)
-        right = left if own else np.flatnonzero(side == 1)
-        found = []
-        for i in left:
-            fits = right[(roots[right] != roots[i]) & (100 * np.minimum(sizes[right], sizes[i]) >= percent * np.maximum(sizes[right], sizes[i]))]
-            fits = fits[ids[fits] > ids[i]] if own else fits
-            agree = (sketches[fits] == sketches[i]).mean(axis=1)
-            found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in fits[agree >= least]]
-        return pa.table({"a": pa.array([int(a) for a, _ in found], pa.int64()), "b": pa.array([int(b) for _, b in found], pa.int64())})
+        # Members of the tile's largest component need no turn of their own: all others are compared with them.
+        names, counts = np.unique(roots, return_counts=True)
+        turns = np.flatnonzero(roots != names[counts.argmax()]) if own else np.flatnonzero(side == 0)
+        found: list[tuple[int, int]] = []
+        for i in turns:
+            marked[codes[first[i] : first[i + 1]]] = 1
+            sums = np.concatenate([[0], np.cumsum(marked[codes])])
+            shared = leader_size - lost - lost[i] + sums[first[1:]] - sums[first[:-1]]
+            marked[codes[first[i] : first[i + 1]]] = 0
+            linked = (roots != roots[i]) & (100 * shared >= percent * (sizes + sizes[i] - shared))
+            found += [(int(ids[i]), int(ids[j])) for j in np.flatnonzero(linked if own else linked & (side == 1))]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return across
 
 
-def _hidden_pairs(shared: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of bucket members that no link has joined yet."""
+def _hidden_links(shared: DataFrame, roots: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Links between bucket members that the leaders' links have not joined."""
     root = F.coalesce("root", "set_id").alias("root")
-    members = written(shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("bucket", "set_id", root), "members")
+    members = written(shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("bucket", "leader", "set_id", root), "members")
     mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high")
     tiles = F.ceil(F.col("n") / TILE).cast("int")
-    placed = (members.join(mixed.select("bucket", tiles.alias("tiles")), "bucket")
-              .join(classes.select("set_id", "n_shingles", "sketch"), "set_id")
+    # A leader differs from itself in nothing; its size stands with any of its members.
+    leads = compared.groupBy("leader").agg(F.max("leader_size").alias("size")).select(
+        "leader", F.col("leader").alias("set_id"), "size", F.col("size").alias("leader_size"), F.lit(0).cast("long").alias("lost"), F.lit(b"").alias("apart"))
+    known = compared.select(leads.columns).unionAll(leads)
+    placed = (members.join(mixed.select("bucket", tiles.alias("tiles")), "bucket").join(known, ["leader", "set_id"])
               .withColumn("tile", F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int")))
     # A tile meets itself and every other tile of its bucket once; side 2 marks a tile that meets itself.
     meetings = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "bucket", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"),
-        F.when(F.col("tile") == F.col("with"), 2).when(F.col("tile") < F.col("with"), 0).otherwise(1).alias("side"), "set_id", "root", "n_shingles", "sketch")
+        F.when(F.col("tile") == F.col("with"), 2).when(F.col("tile") < F.col("with"), 0).otherwise(1).alias("side"),
+        "set_id", "root", "size", "leader_size", "lost", "apart")
     return meetings.groupBy("bucket", "low", "high").applyInArrow(_across(percent), "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept, true for the document that stays of each component."""
     texts = docs.select("doc_id", "text")
-    sketched = written(texts.mapInArrow(_sketch(shingle), "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary"), "sketches")
+    sketched = written(texts.mapInArrow(_sketch(shingle), "doc_id long, n_shingles long, set_id long, bands array<long>"), "sketches")
     classes = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     classes = sketched.join(classes, [sketched.set_id == classes.set_id, sketched.doc_id.eqNullSafe(classes.doc_id)], "left_semi").dropDuplicates(["set_id"])
     classes = written(classes, "classes")
@@ -152,10 +172,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     sets = texts.join(nodes, texts.doc_id.eqNullSafe(nodes.node_id), "left_semi").mapInArrow(_sets(shingle), "set_id long, elements binary")
     sets = written(sets, "sets")
 
-    links = _links(shared.where("set_id > leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct(), sets, percent)
-    roots = components(links)
-    hidden = _links(_hidden_pairs(shared.select("bucket", "set_id"), roots, classes, percent), sets, percent)
-    roots = components(hidden.unionAll(roots.toDF("a", "b")))
+    compared = _compared(shared, sets, percent)
+    roots = components(compared.where("linked").select("leader", "set_id"))
+    roots = components(_hidden_links(shared, roots, compared, percent).unionAll(roots.toDF("a", "b")))
 
     grouped = sketched.select("doc_id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
