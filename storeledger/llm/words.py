@@ -101,6 +101,10 @@ class Words:
     def hashes(self) -> np.ndarray:
         return _span_hashes(_byte_values()[self.data], self.starts, self.ends, _STEP)
 
+    def stems(self, size: int) -> np.ndarray:
+        """Hashes of the first size bytes of each word."""
+        return _span_hashes(_byte_values()[self.data], self.starts, np.minimum(self.ends, self.starts + size), _STEP)
+
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i] : self.ends[i]].tobytes()
 
