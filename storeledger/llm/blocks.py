@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from storeledger.llm.words import Alphabet, Words, find_words, pieces
+
 QUESTIONS = "bucket long, block long, part long, keys binary, more binary"
 ANSWERS = "block long, part long, answer binary"
 #: The part under which a block sends a note to itself.
@@ -24,8 +26,8 @@ _ARROW_ANSWERS = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("answe
 
 
 def with_blocks(docs: DataFrame, ids_bits: int = 8) -> DataFrame:
-    """doc_id, text and the block of 2^ids_bits neighbouring ids that each row belongs to; rows without an id share the lowest block."""
-    return docs.select("doc_id", "text", F.shiftright(F.coalesce("doc_id", F.lit(-(1 << 63))), ids_bits).alias("block"))
+    """The rows with the block of 2^ids_bits neighbouring ids that each belongs to; rows without an id share the lowest block."""
+    return docs.select("*", F.shiftright(F.coalesce("doc_id", F.lit(-(1 << 63))), ids_bits).alias("block"))
 
 
 def bucket_count(docs: DataFrame) -> int:
@@ -37,10 +39,18 @@ def in_order(table: pa.Table) -> pa.RecordBatch | None:
     """The rows of a block by doc_id, then text, the same in every step; none for a block without rows."""
     if not table.num_rows:
         return None
-    table = table.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     return table.to_batches()[0]
 
 
+def block_words(table: pa.Table, alphabet: Alphabet) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """The texts of a block, piece by piece: rows, words and the words' hashes."""
+    batch = in_order(table)
+    for piece in pieces(iter([batch] if batch is not None else [])):
+        words = find_words(piece.column("text"), alphabet)
+        yield piece, words, words.hashes()
+
+
 def _parts(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
     width = np.uint64((1 << 64) // buckets + 1)
     cuts = np.searchsorted(keys, np.arange(1, buckets, dtype=np.uint64) * width)

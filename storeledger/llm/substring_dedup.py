@@ -19,21 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storeledger.llm import blocks
-from storeledger.llm.words import SPACED, Words, find_words, pieces, window_hashes
+from storeledger.llm.words import SPACED, Words, window_hashes
 
 PERIOD, COVER = 13, (0, 1, 3, 9)
 
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
 
 
-def _texts(table: pa.Table):
-    """The words of a block's texts, piece by piece, with their hashes."""
-    batch = blocks.in_order(table)
-    for piece in pieces(iter([batch] if batch is not None else [])):
-        words = find_words(piece.column("text"), SPACED)
-        yield piece, words, words.hashes()
-
-
 def _anchors(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where anchors start in texts that have a window, and their hashes."""
     length = window - PERIOD + 1
@@ -120,16 +112,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, buckets: int | N
     if window <= PERIOD:
         raise ValueError(f"a window needs more than {PERIOD} words")
     buckets = buckets or blocks.bucket_count(docs)
-    texts = blocks.with_blocks(docs)
+    texts = blocks.with_blocks(docs.select("doc_id", "text"))
 
     def ask_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        found = [_anchors(words, hashes, window)[1] for _, words, hashes in _texts(table)]
+        found = [_anchors(words, hashes, window)[1] for _, words, hashes in blocks.block_words(table, SPACED)]
         keys, counts = np.unique(np.concatenate(found), return_counts=True)
         return blocks.ask(key[0].as_py(), keys, (counts > 1).astype(np.uint8), buckets)
 
     def ask_windows(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         recurring, _ = blocks.read_answers(answers, "u1")
-        parts = list(_texts(table))
+        parts = list(blocks.block_words(table, SPACED))
         if not recurring.any():
             return blocks.ask(key[0].as_py(), np.zeros(0, np.uint64), np.zeros(0, np.uint32), buckets)
         starts = _suspects(parts, recurring, window)
@@ -139,7 +131,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, buckets: int | N
 
     def remove(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         earlier, note = blocks.read_answers(answers, "u1")
-        parts = list(_texts(table))
+        parts = list(blocks.block_words(table, SPACED))
         removed = [np.zeros(len(words.starts), bool) for _, words, _ in parts]
         if note:
             cuts = np.cumsum([len(words.starts) for _, words, _ in parts])
