@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from storeledger.llm.pattern_search import compile_patterns, search
 from storeledger.llm.words import PLAIN_LOWER, find_words, pieces
@@ -42,7 +43,7 @@ def _compile(items: list[tuple[str | None, str]], window: int) -> list:
     return out
 
 
-def _search(shared, keep_text: bool):
+def _search(shared, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, tables = shared.value
         for piece in pieces(batches):
@@ -63,32 +64,32 @@ def _search(shared, keep_text: bool):
             rows = np.arange(piece.num_rows + 1)
             hits = pa.ListArray.from_arrays(np.searchsorted(owners[hit], rows).astype(np.int32), pa.array(places[hit]))
             items = pa.ListArray.from_arrays(np.searchsorted(pairs[0], rows).astype(np.int32), pa.array([names[i] for i in pairs[1]], pa.string()))
-            text = [piece.column("text")] if keep_text else []
-            yield pa.record_batch([piece.column("doc_id"), *text, pa.array(words.counts), hits, items, piece.column("before"), piece.column("items_before")],
-                                  ["doc_id", *["text"] * keep_text, "n_words", "hits", "items", "before", "items_before"])
+            found = [pa.array(words.counts), hits, items]
+            yield pa.record_batch([*piece.select(keep).columns, *found], [*keep, "n_words", "hits", "items"])
 
     return run
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_chars: int = PART_CHARS) -> DataFrame:
-    """One row per document: doc_id, n_words, hits (the places of its hit words) and items (the ids of items found in it, as text)."""
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_chars: int = PART_CHARS, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per document: the columns to keep, n_words, hits (the places of its hit words) and items (the ids of items found in it, as text)."""
     spark = docs.sparkSession
     questions = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item"), "text")
     total = questions.agg(F.sum(F.char_length("text"))).first()[0] or 0
     parts = -(-total // part_chars) or 1
-    none = F.array().cast("array<long>").alias("before"), F.array().cast("array<string>").alias("items_before")
-    found = docs.select("doc_id", "text", *none)
+    taken = [c for c in keep if c not in ("n_words", "hits", "items")]
+    none = F.array().cast("array<long>").alias("hits_before"), F.array().cast("array<string>").alias("items_before")
+    found = docs.select(*dict.fromkeys(["text", *taken]), *none)
     for part in range(parts):
         rows = questions.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         shared = spark.sparkContext.broadcast(([r.item for r in rows], _compile([(r.item, r.text) for r in rows], window)))
-        last = part == parts - 1
-        schema = f"doc_id long, {'' if last else 'text string, '}n_words long, hits array<long>, items array<string>, before array<long>, items_before array<string>"
-        found = found.mapInArrow(_search(shared, not last), schema)
-        both = F.array_sort(F.array_union("before", "hits")), F.array_sort(F.array_union("items_before", "items"))
-        if last:
-            return found.select("doc_id", "n_words", both[0].alias("hits"), both[1].alias("items"))
-        found = written(found.select("doc_id", "text", both[0].alias("before"), both[1].alias("items_before")), "decontamination")
-    return found
+        more = part < parts - 1
+        carried = [c for c in found.columns if more or c in taken or c.endswith("_before")]
+        schema = StructType([*(found.schema[c] for c in carried), *StructType.fromDDL("n_words long, hits array<long>, items array<string>")])
+        found = found.mapInArrow(_search(shared, carried), schema)
+        hits, items = (F.array_sort(F.array_union(f"{c}_before", c)) for c in ("hits", "items"))
+        if more:
+            found = written(found.select(*dict.fromkeys(["text", *taken]), hits.alias("hits_before"), items.alias("items_before")), "decontamination")
+    return found.select(*taken, "n_words", hits.alias("hits"), items.alias("items"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,14 +17,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storeledger.llm import blocks
 from storeledger.llm.words import SPACED, Words, window_hashes
 
 PERIOD, COVER = 13, (0, 1, 3, 9)
 
-_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
-
 
 def _anchors(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where anchors start in texts that have a window, and their hashes."""
@@ -107,12 +107,15 @@ def _cut(words: Words, removed: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data[stays])).cast(pa.string())
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, buckets: int | None = None) -> DataFrame:
-    """One row per document: doc_id, n_words, n_removed and kept_text, the remaining words joined by single spaces."""
+def remove_repeated_passages(docs: DataFrame, window: int = 20, buckets: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, other columns to keep, n_words, n_removed and kept_text, the remaining words joined by single spaces."""
     if window <= PERIOD:
         raise ValueError(f"a window needs more than {PERIOD} words")
     buckets = buckets or blocks.bucket_count(docs)
-    texts = blocks.with_blocks(docs.select("doc_id", "text"))
+    texts = blocks.with_blocks(docs.select("doc_id", "text", *(c for c in keep if c not in ("doc_id", "text"))))
+    names = ["doc_id", *(c for c in keep if c != "doc_id")]
+    counted = "n_words long, n_removed long, kept_text string"
+    schema = StructType([*(docs.schema[c] for c in names), *StructType.fromDDL(counted)])
 
     def ask_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         found = [_anchors(words, hashes, window)[1] for _, words, hashes in blocks.block_words(table, SPACED)]
@@ -144,13 +147,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, buckets: int | N
                 change[at[out]] += 1
                 np.add.at(change, at[out] + window, -1)
                 removed[i] = np.cumsum(change)[:-1] > 0
-        rows = [pa.table([piece.column("doc_id"), words.counts, np.bincount(words.owners()[out], minlength=piece.num_rows), _cut(words, out)], schema=_SCHEMA)
+        rows = [pa.table([*piece.select(names).columns, words.counts, np.bincount(words.owners()[out], minlength=piece.num_rows), _cut(words, out)], names=schema.names)
                 for (piece, words, _), out in zip(parts, removed)]
-        return pa.concat_tables(rows) if rows else _SCHEMA.empty_table()
+        return pa.concat_tables(rows) if rows else to_arrow_schema(schema).empty_table()
 
     anchors = blocks.answered(texts.groupBy("block").applyInArrow(ask_anchors, blocks.QUESTIONS), _recurs, "u1")
     windows = blocks.answered(texts.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(ask_windows, blocks.QUESTIONS), _stands_earlier, "u4")
-    return texts.groupBy("block").cogroup(windows.groupBy("block")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")
+    return texts.groupBy("block").cogroup(windows.groupBy("block")).applyInArrow(remove, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
