@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding with the vocabulary of a given model file.
 
-A text is cut into marked words: runs of spaces, written as marks, with the characters that follow. Each distinct marked
-word of a batch is encoded once. Sorted, the words form a trie that is walked depth first: the forward pass over a word starts from the
+A text is cut into marked words: each starts with its spaces (the vocabulary's marks) or where two characters meet that stand side by side in
+no piece of the vocabulary, so that no piece can reach across. Each distinct marked word is encoded once. Sorted, the words form a trie that is walked depth first: the forward pass over a word starts from the
 scores at the prefix it shares with the word before. At each place the pass keeps the best-scoring path whose pieces may stand side by
 side. In a unigram model any may; in a byte-pair model only those that merging would leave side by side, which admits
-exactly the pieces that the SentencePiece library returns. Characters outside the vocabulary become byte pieces.
+exactly the pieces that the SentencePiece library returns. Characters outside the vocabulary become byte pieces. So does the mark
+character itself where a text holds it (the library takes it for a space), so that every text can be restored.
 
 Defined results: a null text has null ids; an empty text has no ids; decoding returns the text that was encoded, and null for null;
 other columns stay. The model must keep white space as it is and have all byte pieces.
@@ -26,9 +27,9 @@ from storeledger.llm.words import Words, text_buffers
 
 MARK = "▁"
 #: Text that is encoded together; its distinct words are held at once.
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 22
 #: Pairs of pieces and encoded words that a task remembers; beyond that it starts afresh.
-_KEPT_PAIRS, _KEPT_WORDS = 2_000_000, 3_000_000
+_KEPT_PAIRS, _KEPT_WORDS = 500_000, 1_500_000
 
 
 class Vocabulary:
@@ -43,20 +44,25 @@ class Vocabulary:
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces")
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.pieces = {model.id_to_piece(i): i for i in plain}
+        self.pieces = {model.id_to_piece(i).replace(MARK, " "): i for i in plain}
         self.scores = {text: model.get_score(i) for text, i in self.pieces.items()}
-        if any(MARK in text.lstrip(MARK) for text in self.pieces):
-            raise ValueError("pieces reach from one word into the next")
+        # Which bytes stand side by side in some piece; inside a character all do.
+        self.joined = np.zeros((256, 256), bool)
+        self.joined[:, 0x80:0xC0] = True
+        for text in self.pieces:
+            data = np.frombuffer(text.encode(), np.uint8)
+            self.joined[data[:-1], data[1:]] = True
         self.longest = max(map(len, self.pieces))
         # Byte-pair models score pieces by rank: whole numbers from zero down.
         self.merges = all(score == int(score) for score in self.scores.values())
         self.spelling = [b""] * size
         for text, i in self.pieces.items():
-            self.spelling[i] = text.replace(MARK, " ").encode()
+            self.spelling[i] = text.encode()
         for value, i in self.bytes.items():
             self.spelling[i] = bytes([value])
         # Pieces that merging would take apart or never build cannot stand in an encoding.
         self.standing = {text: i for text, i in self.pieces.items() if not self.merges or self.merged(text) == [text]}
+        self.score_of = [model.get_score(i) for i in range(size)]
         self.together: dict[int, bool] = {}
         self.forget()
 
@@ -73,13 +79,16 @@ class Vocabulary:
 
     def merged(self, text: str) -> list[str]:
         """Join the neighbours whose union scores best, again and again; short texts only."""
-        parts = list(text)
+        parts, scores = list(text), self.scores
         while True:
-            best = max(((self.scores[both], -i) for i in range(len(parts) - 1) if (both := parts[i] + parts[i + 1]) in self.scores), default=None)
+            best, at = None, 0
+            for i in range(len(parts) - 1):
+                score = scores.get(parts[i] + parts[i + 1])
+                if score is not None and (best is None or score > best):
+                    best, at = score, i
             if best is None:
                 return parts
-            i = -best[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def may_follow(self, before: str, piece: str) -> bool:
         """Whether merging leaves the two pieces side by side."""
@@ -87,7 +96,7 @@ class Vocabulary:
 
     def encode_sorted(self, words: list[str]) -> list[list[int]]:
         """The ids of each word, for words in sorted order."""
-        out, previous, standing, scores, together, longest = [], "", self.standing, self.scores, self.together, self.longest
+        out, previous, standing, scores, together, longest = [], "", self.standing, self.score_of, self.together, self.longest
         # For each prefix of the word: the id of the last piece on its best path (-1: a character outside the vocabulary), where that
         # piece starts, and the path's score.
         last, begins, totals = [-1], [0], [0.0]
@@ -109,7 +118,7 @@ class Vocabulary:
                             fits = together[pair] = self.may_follow(word[begins[start] : start], word[start:end])
                         if not fits:
                             continue
-                    score = totals[start] + scores[word[start:end]]
+                    score = totals[start] + scores[number]
                     if found == -2 or score > total:
                         found, place, total = number, start, score
                     if self.merges:  # no other path can be admitted
@@ -133,19 +142,19 @@ def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary(SparkFiles.get(name))
 
 
-def _marked_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+def _marked_words(data: np.ndarray, bounds: np.ndarray, joined: np.ndarray) -> Words:
     """Each text's marked words; a text starts with a space that belongs to its first word but not to the data."""
-    space = data == 32
-    starts = np.flatnonzero(space[1:] & ~space[:-1]) + 1 if len(data) else np.zeros(0, np.int64)
-    opening = bounds[:-1][np.diff(bounds) > 0]
-    starts = np.unique(np.concatenate([starts, opening]))
+    cut = np.ones(len(data), bool)
+    cut[1:] = ~joined[data[:-1], data[1:]]
+    cut[bounds[bounds < len(data)]] = True
+    starts = np.flatnonzero(cut)
     return Words(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, bounds))
 
 
 def _encode_batch(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     data, bounds = text_buffers(column)
     data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
-    words = _marked_words(data, bounds)
+    words = _marked_words(data, bounds, vocabulary.joined)
     opens = np.isin(words.starts, bounds)
     names = words.hashes() ^ np.where(opens, np.uint64(1), np.uint64(0))
     distinct, where, number = np.unique(names, return_index=True, return_inverse=True)
@@ -153,7 +162,7 @@ def _encode_batch(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         vocabulary.forget()
     new = np.flatnonzero(~np.isin(distinct, vocabulary.names, assume_unique=True))
     if len(new):
-        texts = sorted(((" " * bool(opens[where[i]]) + words.word(where[i]).decode()).replace(" ", MARK), i) for i in new.tolist())
+        texts = sorted((" " * bool(opens[where[i]]) + words.word(where[i]).decode(), i) for i in new.tolist())
         vocabulary.remember(distinct[[i for _, i in texts]], vocabulary.encode_sorted([text for text, _ in texts]))
     found = np.searchsorted(vocabulary.names, distinct)[number]
     begin, size = vocabulary.begins[found], vocabulary.ends[found] - vocabulary.begins[found]
