@@ -37,22 +37,24 @@ class VersionedTable:
         v = self.versions()
         return self.spark.read.parquet(f"{self.root}/{v[-1][1]}") if v else None
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and commit it; returns the version number."""
+    def changes(self) -> DataFrame | None:
+        """The logged changes of all committed versions."""
+        folders = [f"{self.root}/changes/{folder}" for _, folder in self.versions()]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def commit(self, df: DataFrame, changes: DataFrame | None = None) -> int:
+        """Write ``df`` as the next version, with the log rows of its changes, and commit both at once; returns the version number."""
         v = self.versions()
         version = v[-1][0] + 1 if v else 1
         folder = f"data/{version:09d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(f"{self.root}/{folder}")
+        if changes is not None:
+            changes.write.parquet(f"{self.root}/changes/{folder}")
         (self.spark.createDataFrame([(version, folder)], COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_versions/{version:09d}"))
         return version
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a log table (a no-op write when there is nothing to add)."""
-    df.write.mode("append").parquet(path)
-
-
 def changed(new, old) -> F.Column:
     """Null-safe 'differs' between two columns."""
     return ~F.col(new).eqNullSafe(F.col(old)) if isinstance(new, str) else ~new.eqNullSafe(old)

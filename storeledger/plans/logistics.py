@@ -205,7 +205,7 @@ def blocked_orders(spark: SparkSession, data_dir: str, as_of: dt.date = DAY) ->
     o = t.sales_orders.filter(
         F.col("order_date").between(F.lit(as_of - dt.timedelta(days=15)), F.lit(as_of - dt.timedelta(days=2)))
         & (F.col("state") < "99") & (F.col("state") != "00") & (F.col("shipping_state") < "25")
-        & ~(E.is_bank_transfer("payment_method") & F.col("payment_state").isin("00", "1")))
+        & ~F.coalesce(E.is_bank_transfer("payment_method") & F.col("payment_state").isin("00", "1"), F.lit(False)))
     ids = o.select(F.col("id").alias("order_id"))
     wh = (t.shipments.join(ids, "order_id").groupBy("order_id")
           .agg(F.array_join(F.array_sort(F.collect_set("warehouse_id")).cast("array<string>"), ", ")
@@ -225,7 +225,7 @@ def blocked_orders(spark: SparkSession, data_dir: str, as_of: dt.date = DAY) ->
 BLOCKED_ORDERS_SQL = f"""
 WITH o AS (SELECT * FROM sales_orders WHERE order_date BETWEEN DATE '2026-04-15' AND DATE '2026-04-28'
              AND state < '99' AND state <> '00' AND shipping_state < '25'
-             AND NOT ({S.bank('payment_method')} AND payment_state IN ('00', '1'))),
+             AND NOT coalesce({S.bank('payment_method')} AND payment_state IN ('00', '1'), false)),
 w2 AS (SELECT order_id, string_agg(warehouse_id::VARCHAR, ', ' ORDER BY warehouse_id) AS wh
        FROM (SELECT DISTINCT order_id, warehouse_id FROM shipments) GROUP BY order_id),
 g AS (SELECT l.order_id, string_agg(DISTINCT trim(l.sku), ', ' ORDER BY trim(l.sku)) AS skus,

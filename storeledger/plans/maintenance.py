@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.versioned import VersionedTable, append_rows, changed
+from ..operators.versioned import VersionedTable, changed
 from ..session import new_run_dir
 from ..sources.tables import Tables
 
@@ -57,10 +57,12 @@ def delivery_times_from(products: DataFrame) -> DataFrame:
 
 def apply_delivery_days(spark: SparkSession, table: VersionedTable, products: DataFrame, manufacturer_id: int,
                         days: int) -> DataFrame:
-    """Commit the next delivery-time version; the first version starts from the products' prep days."""
-    current = table.current()
-    if current is None:
-        current = delivery_times_from(products)
+    """Commit the next delivery-time version; products that the table lacks enter it with their prep days."""
+    current, listed = table.current(), delivery_times_from(products)
+    if current is not None:
+        new = listed.join(current, ["shop_product_id", "shop_variant_id"], "left_anti")
+        listed = current.select(new.columns).unionByName(new)
+    current = listed
     update = delivery_days_update(current.select("shop_product_id", "shop_variant_id", "days"), products,
                                   manufacturer_id, days)
     table.commit(update.drop("changed"))
@@ -99,13 +101,12 @@ def force_delivered_update(shipments: DataFrame, numbers: DataFrame, at: dt.date
     return snap, history
 
 
-def apply_force_delivered(spark: SparkSession, table: VersionedTable, history_path: str, unknown_path: str,
+def apply_force_delivered(spark: SparkSession, table: VersionedTable, unknown_path: str,
                           shipments: DataFrame, numbers: DataFrame, at: dt.datetime = FORCE_AT) -> DataFrame:
     current = table.current()
     current = shipments if current is None else current
     snap, history = force_delivered_update(current, numbers, at)
-    table.commit(snap.drop("changed"))
-    append_rows(history, history_path)
+    table.commit(snap.drop("changed"), history)
     unknown_numbers(numbers, current).write.mode("overwrite").parquet(unknown_path)
     return snap
 
@@ -115,7 +116,7 @@ def force_delivered(spark: SparkSession, data_dir: str, numbers=None, at: dt.dat
     shipments = Tables(spark, data_dir).shipments
     requested = default_force_numbers(shipments) if numbers is None else _numbers_frame(spark, numbers)
     run = new_run_dir(spark, "force_delivered")
-    snap = apply_force_delivered(spark, VersionedTable(spark, f"{run}/shipments"), f"{run}/history",
+    snap = apply_force_delivered(spark, VersionedTable(spark, f"{run}/shipments"),
                                  f"{run}/unknown_numbers", shipments, requested, at)
     return snap.select("id", "number", "state", "changed")
 

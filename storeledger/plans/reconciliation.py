@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ..functions import expressions as E
 from ..functions import sql as S
 from ..operators.relational import with_scalars
-from ..session import materialize
-from ..sources.statements import typed_statements
+from ..session import materialize, new_run_dir
+from ..sources.statements import read_statements, read_typed_statements, typed_statements, write_statements
 from ..sources.tables import Tables
 
 START = dt.date(2026, 3, 1)
@@ -85,7 +85,9 @@ st AS (
 
 def statement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable statement line once, typed; unreadable lines go to the quarantine."""
-    return typed_statements(Tables(spark, data_dir).payment_statements)
+    run = new_run_dir(spark, "statement_ingest")
+    write_statements(read_statements(spark, f"{data_dir}/payment_statements.parquet"), f"{run}/typed", f"{run}/quarantine")
+    return read_typed_statements(spark, f"{run}/typed")
 
 
 STATEMENT_INGEST_SQL = f"WITH {_STATEMENT_CTE} SELECT * FROM typed"

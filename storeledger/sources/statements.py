@@ -92,12 +92,16 @@ def quarantined_statements(lines: DataFrame) -> DataFrame:
 
 
 def write_statements(lines: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Typed rows partitioned by source and booking month; re-running replaces, never adds.
-
-    Dynamic partition overwrite replaces exactly the (source, month) partitions
-    present in this input, so landing the same files twice leaves one copy.
-    """
+    """Typed rows by source, booking month and file, and the quarantine by file; landing a file again replaces its own rows only."""
     typed = typed_statements(lines).withColumn("booked_month", F.date_format("booked_date", "yyyy-MM"))
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source", "booked_month").parquet(typed_path))
-    quarantined_statements(lines).write.mode("overwrite").parquet(quarantine_path)
+    for rows, keys, path in ((typed, ["source", "booked_month", "file_name"], typed_path),
+                             (quarantined_statements(lines), ["file_name"], quarantine_path)):
+        # One file's rows of a month go to one task, so they land as one file.
+        (rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+
+
+def read_typed_statements(spark: SparkSession, typed_path: str) -> DataFrame:
+    kinds = "file_name string, source string, booked_month string"
+    layout = ("row_no long, txn_code string, row_type string, booked_date date, amount decimal(18,2), fee decimal(18,2), "
+              f"order_id long, order_number string, payer_name string, email string, {kinds}")
+    return spark.read.schema(layout).parquet(typed_path).select(*TYPED_COLUMNS)

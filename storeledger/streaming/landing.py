@@ -1,16 +1,17 @@
 """Landing jobs: web hits from a stream, ad exports by day, and the ERP order import upsert.
 
-* Web hits stream in with a declared schema, repeated ids are dropped within
-  a lateness limit and rows land under their own hit date, so a late hit
-  never lands in the day it arrived. The file sink and its checkpoint make a
-  restart resume with no lost or doubled hits.
+* Web hits stream in with a declared schema and land under their own hit
+  date, however late they arrive. Each batch drops ids that its days already
+  hold, and writes files of its own, which a repeated batch replaces, so a
+  restart resumes with no lost or doubled hits.
 * Ad exports land partitioned by report date with dynamic partition
   overwrite: landing a day again replaces exactly that day.
 * Order imports are applied in import-time batches to a keyed table laid out
   in id-range buckets. A batch rewrites only the buckets it touches into a
   new version folder and then records a commit; readers take each bucket's
-  latest committed version. A restart continues after the last commit, and a
-  batch that is run again produces the same rows (latest import wins).
+  latest committed version. A restart continues from the latest import time read so
+  far, so imports that arrive later in the same batch window are not missed,
+  and a batch that is run again produces the same rows (latest import wins).
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from ..sources.streams import AD_ITEM_SCHEMA, ORDER_SCHEMA, WEB_HIT_SCHEMA, read_stream
 from ..sources.tables import Tables
-from .intraday import LATENESS, run_until_caught_up
 
 # ---------------------------------------------------------------- web hits
 
@@ -33,17 +33,31 @@ WEB_HIT_COLUMNS = ["id", "hit_date", "hit_at", "received_at", "user_id", "sessio
                    "page_title", "event_name", "transaction_id", "cart_id", "purchase_revenue"]
 
 
-def land_web_hits(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> None:
-    """Stream hits into ``table`` partitioned by hit_date, each id once."""
-    hits = read_stream(spark, data_dir, "web_hits", WEB_HIT_SCHEMA)
-    unique = (hits.withColumn("arrived", F.col("received_at").cast("timestamp"))
-              .withWatermark("arrived", LATENESS).dropDuplicatesWithinWatermark(["id"]))
+def land_hit_batch(hits: DataFrame, batch_id: int, table: str) -> None:
+    """Write one batch's hits into ``table`` by hit date, without ids that other batches have landed."""
+    spark = hits.sparkSession
+    rows = hits.dropDuplicates(["id"]).withColumn("hit_date", F.to_date("hit_at")).select(*WEB_HIT_COLUMNS)
+    try:
+        landed = spark.read.parquet(table).filter(F.col("batch") != batch_id)
+    except AnalysisException:  # nothing has landed yet
+        landed = None
+    if landed is not None:
+        # Copies of a hit share its date, so only the batch's own days are read.
+        landed = landed.join(rows.select("hit_date").distinct(), "hit_date", "left_semi").select("hit_date", "id")
+        rows = rows.join(landed, ["hit_date", "id"], "left_anti").select(*WEB_HIT_COLUMNS)
     # Range-partition on (hit_date, id): each task writes a run of whole days, so a backlog of many
     # days lands as about one file per day and task instead of one per day in every task, while a
     # very large day is still split over several tasks by id.
-    rows = (unique.withColumn("hit_date", F.to_date("hit_at")).select(*WEB_HIT_COLUMNS)
-            .repartitionByRange("hit_date", "id"))
-    run_until_caught_up(rows, checkpoint, output_mode="append", sink_path=table, partition_by=["hit_date"])
+    (rows.withColumn("batch", F.lit(batch_id).cast("long")).repartitionByRange("hit_date", "id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hit_date", "batch").parquet(table))
+
+
+def land_web_hits(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> None:
+    """Stream hits into ``table`` partitioned by hit_date, each id once."""
+    hits = read_stream(spark, data_dir, "web_hits", WEB_HIT_SCHEMA)
+    (hits.writeStream.foreachBatch(lambda rows, batch_id: land_hit_batch(rows, batch_id, table))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
 def read_web_hits_table(spark: SparkSession, table: str) -> DataFrame:
@@ -119,7 +133,7 @@ class OrderTable:
     Layout under ``root``: ``data/<attempt>/bucket=<k>/`` holds a version of
     bucket k (ids k*ids_per_bucket up to the next bucket) and
     ``_commits/<n>/`` one JSON record per committed batch: the batch
-    number, the import time it covers up to, the attempt folder and the
+    number, the latest import time it read, the attempt folder and the
     buckets it rewrote. Uncommitted attempt folders are never read.
     """
 
@@ -141,9 +155,9 @@ class OrderTable:
                 self._known = []
         return list(self._known)
 
-    def last_batch(self) -> int | None:
-        c = self.commits()
-        return c[-1]["batch"] if c else None
+    def last_import(self) -> dt.datetime | None:
+        """The latest import time that any committed batch has read."""
+        return max((dt.datetime.fromisoformat(c["upto"]) for c in self.commits()), default=None)
 
     def _bucket_paths(self, commits: list[dict]) -> dict[int, str]:
         paths: dict[int, str] = {}
@@ -158,13 +172,14 @@ class OrderTable:
             return self.spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
         return self.spark.read.schema(ORDER_SCHEMA).parquet(*paths.values()).select(*ORDER_COLUMNS)
 
-    def apply(self, batch_no: int, upto: dt.datetime, rows: DataFrame) -> None:
-        """Upsert one import batch: latest imported_at per id wins, then commit."""
+    def apply(self, rows: DataFrame) -> bool:
+        """Upsert one import batch: latest imported_at per id wins, then commit; False if it has no rows."""
         rows = rows.select(*ORDER_COLUMNS).withColumn("bucket", F.floor(F.col("id") / self.ids_per_bucket))
-        touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
-        if not touched:
-            self._commit(batch_no, upto, None, [])
-            return
+        found = rows.groupBy("bucket").agg(F.max("imported_at").alias("upto")).collect()
+        if not found:
+            return False
+        touched, upto = sorted(r["bucket"] for r in found), max(r["upto"] for r in found)
+        batch_no = max((c["batch"] for c in self.commits()), default=0) + 1
         previous = self._bucket_paths(self.commits())
         old_paths = [previous[b] for b in touched if b in previous]
         merged = rows.drop("bucket")
@@ -176,13 +191,14 @@ class OrderTable:
         attempt = f"batch-{batch_no}-{uuid.uuid4().hex[:8]}"
         latest.write.partitionBy("bucket").parquet(f"{self.root}/data/{attempt}")
         self._commit(batch_no, upto, attempt, touched)
+        return True
 
-    def _commit(self, batch_no: int, upto: dt.datetime, attempt: str | None, buckets: list[int]) -> None:
-        record = [(batch_no, upto.isoformat(), attempt or "", buckets)]
+    def _commit(self, batch_no: int, upto: dt.datetime, attempt: str, buckets: list[int]) -> None:
+        record = [(batch_no, upto.isoformat(), attempt, buckets)]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{batch_no:012d}"))
         if self._known is not None:
-            self._known.append({"batch": batch_no, "upto": upto.isoformat(), "attempt": attempt or "",
+            self._known.append({"batch": batch_no, "upto": upto.isoformat(), "attempt": attempt,
                                 "buckets": buckets})
 
 
@@ -196,24 +212,25 @@ def import_batches(orders: DataFrame, span: dt.timedelta, epoch: dt.datetime = B
 
 def upsert_imports(spark: SparkSession, orders: DataFrame, table: OrderTable, span: dt.timedelta = dt.timedelta(days=30),
                    epoch: dt.datetime = BATCH_EPOCH, max_batches: int | None = None) -> int:
-    """Apply import batches after the last committed one, in order; returns how many were applied."""
-    tagged = import_batches(orders, span, epoch)
-    bounds = tagged.agg(F.min("batch"), F.max("batch")).first()
+    """Apply what was imported since the last committed import time, batch by batch; returns how many batches had rows."""
+    last = table.last_import()
+    kind = orders.schema["imported_at"].dataType.simpleString()
+    if last is not None:
+        # Imports of the very last time read may have come in parts: those the table lacks are still due.
+        since = F.lit(last).cast(kind)
+        known = table.read().filter(F.col("imported_at") == since).select("id", "imported_at")
+        orders = orders.filter(F.col("imported_at") >= since).join(known, ["id", "imported_at"], "left_anti")
+    bounds = import_batches(orders, span, epoch).agg(F.min("batch"), F.max("batch")).first()
     if bounds[0] is None:
         return 0
-    last = table.last_batch()
-    start = bounds[0] if last is None else max(bounds[0], last + 1)
     done = 0
-    for n in range(int(start), int(bounds[1]) + 1):
+    for n in range(int(bounds[0]), int(bounds[1]) + 1):
         if max_batches is not None and done >= max_batches:
             break
         since, upto = epoch + span * n, epoch + span * (n + 1)
         # The batch as an import-time range, so the filter reaches the scan (row-group statistics).
-        kind = orders.schema["imported_at"].dataType.simpleString()
-        rows = orders.filter((F.col("imported_at") >= F.lit(since).cast(kind))
-                             & (F.col("imported_at") < F.lit(upto).cast(kind)))
-        table.apply(n, upto, rows)
-        done += 1
+        done += table.apply(orders.filter((F.col("imported_at") >= F.lit(since).cast(kind))
+                                          & (F.col("imported_at") < F.lit(upto).cast(kind))))
     return done
 
 

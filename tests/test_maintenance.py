@@ -21,14 +21,14 @@ def test_force_delivered_second_run_appends_nothing(spark, odd_dir):
     numbers = default_force_numbers(shipments).unionByName(spark.createDataFrame([("NO-SUCH-PARCEL",)], "number string"))
     table = VersionedTable(spark, f"{root}/shipments")
     at = dt.datetime(2026, 4, 30, 12)
-    first = apply_force_delivered(spark, table, f"{root}/history", f"{root}/unknown", shipments, numbers, at)
+    first = apply_force_delivered(spark, table, f"{root}/unknown", shipments, numbers, at)
     changed_first = first.filter("changed").count()
     assert changed_first > 0
-    assert spark.read.parquet(f"{root}/history").count() == changed_first
+    assert table.changes().count() == changed_first
     assert [r[0] for r in spark.read.parquet(f"{root}/unknown").collect()] == ["NO-SUCH-PARCEL"]
-    second = apply_force_delivered(spark, table, f"{root}/history", f"{root}/unknown", shipments, numbers, at)
+    second = apply_force_delivered(spark, table, f"{root}/unknown", shipments, numbers, at)
     assert second.filter("changed").count() == 0
-    assert spark.read.parquet(f"{root}/history").count() == changed_first
+    assert table.changes().count() == changed_first
     assert len(table.versions()) == 2
     listed = table.current().join(numbers, "number")
     assert listed.filter(F.col("state") != "99").count() == 0
@@ -46,3 +46,12 @@ def test_reset_and_delivery_days_are_idempotent(spark, odd_dir):
     times = VersionedTable(spark, f"{root}/times")
     apply_delivery_days(spark, times, products, 7, 10)
     assert apply_delivery_days(spark, times, products, 7, 10).filter("changed").count() == 0
+
+
+def test_new_products_enter_the_delivery_table(spark, odd_dir):
+    products = spark.read.parquet(f"{odd_dir}/products.parquet").dropDuplicates(["shop_product_id", "shop_variant_id"])
+    times = VersionedTable(spark, tempfile.mkdtemp(prefix="times-"))
+    apply_delivery_days(spark, times, products.filter("id % 2 = 0"), 7, 10)
+    apply_delivery_days(spark, times, products, 7, 10)
+    want = {(r["shop_product_id"], r["shop_variant_id"], 10 if r["manufacturer_id"] == 7 else r["prep_days"]) for r in products.collect()}
+    assert {tuple(r) for r in times.current().collect()} == want

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from storeledger.sources.streams import ORDER_SCHEMA
 from storeledger.streaming.intraday import daily_revenue_batch, run_daily_revenue_stream
-from storeledger.streaming.landing import ORDER_COLUMNS, OrderTable, upsert_imports
+from storeledger.sources.streams import WEB_HIT_SCHEMA
+from storeledger.streaming.landing import ORDER_COLUMNS, OrderTable, land_web_hits, read_web_hits_table, upsert_imports
 
 
 def _order(i, imported, state="10", total="100.00", deleted=False, country="Italia", channel=2):
@@ -65,3 +66,25 @@ def test_revenue_stream_restart_does_not_double_count(spark):
     want = sorted(tuple(r) for r in daily_revenue_batch(_orders(spark, first + second)).collect())
     assert [g[:4] for g in got] == [w[:4] for w in want]
     assert all(abs(g[4] - w[4]) < 1e-6 for g, w in zip(got, want))
+
+
+def test_imports_that_split_a_batch_window_are_all_kept(spark):
+    rows = [_order(i, i // 3) for i in range(1, 60)] + [_order(5, 12, state="99")]
+    orders = _orders(spark, rows)
+    whole, parts = (OrderTable(spark, tempfile.mkdtemp(prefix="upsert-"), ids_per_bucket=10) for _ in range(2))
+    upsert_imports(spark, orders, whole)
+    for seen in (rows[:20], rows[:31], rows):
+        upsert_imports(spark, _orders(spark, seen), parts)
+    assert _rows(parts.read()) == _rows(whole.read()) and parts.read().count() == 59
+
+
+def test_hits_that_arrive_a_month_late_land_once(spark, sf_small):
+    hits = spark.read.schema(WEB_HIT_SCHEMA).parquet(f"{sf_small}/web_hits.parquet")
+    root = tempfile.mkdtemp(prefix="hits-")
+    table, checkpoint = f"{root}/table", f"{root}/checkpoint"
+    late = F.col("received_at") < F.lit("2026-03-01").cast("timestamp_ntz")
+    for part in (hits.filter(~late), hits.filter(late), hits.filter(late).limit(50)):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/web_hits.parquet")
+        land_web_hits(spark, root, table, checkpoint)
+    landed = read_web_hits_table(spark, table)
+    assert landed.count() == landed.select("id").distinct().count() == hits.select("id").distinct().count()
