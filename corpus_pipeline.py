@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storeledger.llm.decontamination import benchmark_hits
 from storeledger.llm.near_duplicates import near_duplicate_groups
 from storeledger.llm.substring_dedup import remove_repeated_passages
-from storeledger.llm.subword import decode, encode
+from storeledger.llm.subword import encode
 from storeledger.llm.toxicity import fit_toxicity, score_toxicity
 from storeledger.session import written
 
@@ -43,9 +43,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with the ids of their pieces, and the text as read back from them."""
+    """The documents with the ids of their pieces; storeledger.llm.subword.decode restores the texts."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode(encode(docs, model_file, keep=[c for c in docs.columns if c != "text"]), model_file)
+    return encode(docs, model_file)
 
 
 STAGES = [

@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -26,10 +27,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from storeledger.llm.words import Words, text_buffers
 
 MARK = "▁"
-#: Text that is encoded together; its distinct words are held at once.
-BATCH_BYTES = 1 << 22
+#: Text whose new words are encoded together, and text whose words are found at once.
+BATCH_BYTES, PART_BYTES = 1 << 23, 1 << 20
 #: Pairs of pieces and encoded words that a task remembers; beyond that it starts afresh.
-_KEPT_PAIRS, _KEPT_WORDS = 500_000, 1_500_000
+_KEPT_PAIRS, _KEPT_WORDS = 400_000, 1_000_000
 
 
 class Vocabulary:
@@ -55,11 +56,6 @@ class Vocabulary:
         self.longest = max(map(len, self.pieces))
         # Byte-pair models score pieces by rank: whole numbers from zero down.
         self.merges = all(score == int(score) for score in self.scores.values())
-        self.spelling = [b""] * size
-        for text, i in self.pieces.items():
-            self.spelling[i] = text.encode()
-        for value, i in self.bytes.items():
-            self.spelling[i] = bytes([value])
         # Pieces that merging would take apart or never build cannot stand in an encoding.
         self.standing = {text: i for text, i in self.pieces.items() if not self.merges or self.merged(text) == [text]}
         self.score_of = [model.get_score(i) for i in range(size)]
@@ -142,6 +138,17 @@ def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary(SparkFiles.get(name))
 
 
+@cache
+def _spelling(name: str) -> list[bytes]:
+    """What each id spells; nothing for ids that stand for no text."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=SparkFiles.get(name))
+    silent = (model.is_control, model.is_unknown, model.is_unused)
+    return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else b"" if any(f(i) for f in silent) else model.id_to_piece(i).replace(MARK, " ").encode()
+            for i in range(model.get_piece_size())]
+
+
 def _marked_words(data: np.ndarray, bounds: np.ndarray, joined: np.ndarray) -> Words:
     """Each text's marked words; a text starts with a space that belongs to its first word but not to the data."""
     cut = np.ones(len(data), bool)
@@ -151,35 +158,43 @@ def _marked_words(data: np.ndarray, bounds: np.ndarray, joined: np.ndarray) -> W
     return Words(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, bounds))
 
 
-def _encode_batch(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    data, bounds = text_buffers(column)
-    data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
-    words = _marked_words(data, bounds, vocabulary.joined)
-    opens = np.isin(words.starts, bounds)
-    names = words.hashes() ^ np.where(opens, np.uint64(1), np.uint64(0))
-    distinct, where, number = np.unique(names, return_index=True, return_inverse=True)
-    if len(vocabulary.names) > _KEPT_WORDS:
-        vocabulary.forget()
-    new = np.flatnonzero(~np.isin(distinct, vocabulary.names, assume_unique=True))
-    if len(new):
-        texts = sorted((" " * bool(opens[where[i]]) + words.word(where[i]).decode(), i) for i in new.tolist())
-        vocabulary.remember(distinct[[i for _, i in texts]], vocabulary.encode_sorted([text for text, _ in texts]))
-    found = np.searchsorted(vocabulary.names, distinct)[number]
-    begin, size = vocabulary.begins[found], vocabulary.ends[found] - vocabulary.begins[found]
-    total = np.concatenate([[0], np.cumsum(size)])
-    ids = vocabulary.ids[np.arange(total[-1]) - np.repeat(total[:-1] - begin, size)]
-    lists = pa.ListArray.from_arrays(pa.array(total[words.first].astype(np.int32)), pa.array(ids))
-    return pa.compute.if_else(column.is_valid(), lists, None) if column.null_count else lists
-
-
-def _groups(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
-    bounds, start = np.concatenate([[0], np.cumsum(sizes)]), 0
+def _slices(batch: pa.RecordBatch, text: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of at most so many bytes of text; a longer text is a part of its own."""
+    bounds, start = text_buffers(batch.column(text))[1], 0
     while start < batch.num_rows:
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, "right")) - 1)
         yield batch.slice(start, stop - start)
         start = stop
 
 
+def _encoded(batch: pa.RecordBatch, text: str, vocabulary: Vocabulary) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Parts of the batch with the ids of their texts."""
+    if len(vocabulary.names) > _KEPT_WORDS:
+        vocabulary.forget()
+    parts, new = [], {}
+    for part in _slices(batch, text, PART_BYTES):
+        data, bounds = text_buffers(part.column(text))
+        data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
+        words = _marked_words(data, bounds, vocabulary.joined)
+        opens = np.isin(words.starts, bounds)
+        names = words.hashes() ^ np.where(opens, np.uint64(1), np.uint64(0))
+        distinct, where = np.unique(names, return_index=True)
+        for i in where[~np.isin(distinct, vocabulary.names, assume_unique=True)].tolist():
+            if names[i] not in new:
+                new[names[i]] = " " * bool(opens[i]) + words.word(i).decode()
+        parts.append((part, names, words.first))
+    if new:
+        texts = sorted((word, name) for name, word in new.items())
+        vocabulary.remember(np.array([name for _, name in texts], np.uint64), vocabulary.encode_sorted([word for word, _ in texts]))
+    for part, names, first in parts:
+        found = np.searchsorted(vocabulary.names, names)
+        begin, size = vocabulary.begins[found], vocabulary.ends[found] - vocabulary.begins[found]
+        total = np.concatenate([[0], np.cumsum(size)])
+        ids = vocabulary.ids[np.arange(total[-1]) - np.repeat(total[:-1] - begin, size)]
+        lists = pa.ListArray.from_arrays(pa.array(total[first].astype(np.int32)), pa.array(ids))
+        yield part, pa.compute.if_else(part.column(text).is_valid(), lists, None) if part.column(text).null_count else lists
+
+
 def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
     """The columns to keep (all by default) and the ids of each text. The model file is sent to every executor."""
     docs.sparkSession.sparkContext.addFile(model_file)
@@ -187,9 +202,9 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                for group in _groups(batch, np.diff(text_buffers(batch.column(text))[1]), BATCH_BYTES):
-                    yield pa.record_batch([*group.select(keep).columns, _encode_batch(group.column(text), _vocabulary(name))], [*keep, ids])
+            for group in _slices(batch, text, BATCH_BYTES):
+                for part, found in _encoded(group, text, _vocabulary(name)):
+                    yield pa.record_batch([*part.select(keep).columns, found], [*keep, ids])
 
     return docs.mapInArrow(run, StructType([*[docs.schema[c] for c in keep], StructField(ids, ArrayType(IntegerType()))]))
 
@@ -200,7 +215,7 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids", text: str = "t
     name, keep = os.path.basename(model_file), [c for c in encoded.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = _vocabulary(name).spelling
+        spelling = _spelling(name)
         for batch in batches:
             texts = [None if x is None else b"".join([spelling[i] for i in x.tolist()])[1:].decode() for x in (v.values and v.values.to_numpy() for v in batch.column(ids))]
             yield pa.record_batch([*batch.select(keep).columns, pa.array(texts, pa.string())], [*keep, text])
