@@ -28,9 +28,9 @@ from storeledger.llm.words import Words, text_buffers
 
 MARK = "▁"
 #: Text whose new words are encoded together, and text whose words are found at once.
-BATCH_BYTES, PART_BYTES = 1 << 23, 1 << 20
+BATCH_BYTES, PART_BYTES = 1 << 22, 1 << 19
 #: Pairs of pieces and encoded words that a task remembers; beyond that it starts afresh.
-_KEPT_PAIRS, _KEPT_WORDS = 400_000, 1_000_000
+_KEPT_PAIRS, _KEPT_WORDS = 250_000, 400_000
 
 
 class Vocabulary:
