@@ -195,18 +195,29 @@ def _encoded(batch: pa.RecordBatch, text: str, vocabulary: Vocabulary) -> Iterat
         yield part, pa.compute.if_else(part.column(text).is_valid(), lists, None) if part.column(text).null_count else lists
 
 
-def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
-    """The columns to keep (all by default) and the ids of each text. The model file is sent to every executor."""
+def _restored(ids: pa.Array, spelling: list[bytes]) -> pa.Array:
+    """The texts that lists of ids spell, without the space that opens each encoded text."""
+    values = (None if x is None else x.tolist() for x in (v.values and v.values.to_numpy() for v in ids))
+    return pa.array([None if x is None else b"".join([spelling[i] for i in x])[1:].decode() for x in values], pa.string())
+
+
+def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids", keep: list[str] | None = None, restored: str | None = None) -> DataFrame:
+    """The columns to keep (all by default) and the ids of each text. The model file is sent to every executor.
+
+    restored names one more column for the text that the ids decode to, to check the encoding in the same pass.
+    """
     docs.sparkSession.sparkContext.addFile(model_file)
-    name, keep = os.path.basename(model_file), [c for c in (keep or docs.columns) if c != ids]
+    name, keep = os.path.basename(model_file), [c for c in (keep or docs.columns) if c not in (ids, restored)]
+    more = [restored] if restored else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in _slices(batch, text, BATCH_BYTES):
                 for part, found in _encoded(group, text, _vocabulary(name)):
-                    yield pa.record_batch([*part.select(keep).columns, found], [*keep, ids])
+                    back = [_restored(found, _spelling(name)) for _ in more]
+                    yield pa.record_batch([*part.select(keep).columns, found, *back], [*keep, ids, *more])
 
-    return docs.mapInArrow(run, StructType([*[docs.schema[c] for c in keep], StructField(ids, ArrayType(IntegerType()))]))
+    return docs.mapInArrow(run, StructType([*[docs.schema[c] for c in keep], StructField(ids, ArrayType(IntegerType())), *(StructField(c, StringType()) for c in more)]))
 
 
 def decode(encoded: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -215,10 +226,8 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids", text: str = "t
     name, keep = os.path.basename(model_file), [c for c in encoded.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = _spelling(name)
         for batch in batches:
-            texts = [None if x is None else b"".join([spelling[i] for i in x.tolist()])[1:].decode() for x in (v.values and v.values.to_numpy() for v in batch.column(ids))]
-            yield pa.record_batch([*batch.select(keep).columns, pa.array(texts, pa.string())], [*keep, text])
+            yield pa.record_batch([*batch.select(keep).columns, _restored(batch.column(ids), _spelling(name))], [*keep, text])
 
     return encoded.mapInArrow(run, StructType([*[encoded.schema[c] for c in keep], StructField(text, StringType())]))
 
@@ -229,5 +238,5 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     The model is piece_bpe_32k.model in the folder that the environment variable TOKENIZER_DIR names.
     """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    ids = encode(spark.read.parquet(f"{folder}/documents.parquet"), model_file, keep=["doc_id"])
-    return decode(ids, model_file).select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = encode(spark.read.parquet(f"{folder}/documents.parquet"), model_file, keep=["doc_id"], restored="text")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))

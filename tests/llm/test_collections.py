@@ -189,9 +189,10 @@ def test_pieces_match_the_library_and_restore_texts(spark, docs):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = library.SentencePieceProcessor(model_file=model_file)
     odd = spark.createDataFrame([(1, "a  b   c \n\ty ", "", ""), (2, "漢字🙂<s><0x0A>", "", ""), (3, "▁ mark", "", "")], DOCS)
-    out = subword.encode(docs.unionByName(odd), model_file).collect()
+    out = subword.encode(docs.unionByName(odd), model_file, restored="back").collect()
     for r in out:
         assert r["ids"] == (None if r["text"] is None else model.encode(r["text"])) or r["doc_id"] == 3
+        assert r["back"] == r["text"]
     back = subword.decode(subword.encode(docs.unionByName(odd), model_file).withColumnRenamed("text", "was"), model_file)
     assert back.where(~F.col("text").eqNullSafe(F.col("was"))).count() == 0
 
