@@ -126,3 +126,41 @@ WEEE_CATEGORY_NAMES = {
 }
 # Order states excluded from e-waste sales.
 WEEE_EXCLUDED_ORDER_STATES = ["09"]
+
+# National e-waste schemes, on the lower-cased name. Accessories, and furniture
+# without a powered part, are out of scope.
+WEEE_ACCESSORIES = ["pedana", "parascintille", "portalegna", "supporto", "palo", "staffa", "kit installazione",
+                    "cornice", "sassi", "legnetti", "pentola", "padella", "tegame", "casseruola",
+                    "batteria di pentole", "copri", "copertura", "custodia", "telo", "ricambio", "filtro"]
+WEEE_FURNITURE = ["sedia", "sedie", "sgabello", "sgabelli", "tavolo", "tavoli", "mobile", "credenza", "madia",
+                  "poltrona", "divano", "letto", "materasso", "armadio", "scrivania", "mensola", "coperchio",
+                  "postazione", "comodino"]
+WEEE_POWERED_PARTS = ["ventola", "aspiratore", "led", "elettrica", "massaggi"]
+# Furniture that counts as a device when one of the features follows in its name, or with "led" anywhere.
+WEEE_DEVICE_FURNITURE = ["poltrona", "sedia", "mobile", "postazione", "comodino"]
+WEEE_DEVICE_FEATURES = ["elettrica", "massaggi", "wireless usb", "caricatore wireless"]
+WEEE_LED_CARRIERS = WEEE_DEVICE_FURNITURE + ["valigetta"]
+# Weight above which a product without recorded sides counts as large.
+LARGE_WEIGHT_G = 10000
+
+_GENERIC = {category: words for category, _, words in WEEE_RULES}
+# Product kinds: (any of these words, none of these words).
+WEEE_KINDS = {
+    "cold": (_GENERIC[1], []),
+    "screen": (["televisore", "monitor", "schermo"], ["mobile"]),
+    "lamp": (["lampada", "applique", "plafoniera", "faretto", "illuminazione", "lanterna", "luce", "luci solari"],
+             ["specchio", "mobile", "ombrellone", "valigetta", "trolley", "postazione", "comodino"]),
+    "care": (_GENERIC[4] + ["fornetto", "lampada uv", "aspiratore unghie"], []),
+    "device": ([w for w in _GENERIC[3] + _GENERIC[5] if w not in ("cucina", "frusta")]
+               + ["piano cottura", "cucina a gas", "cucina elettrica", "frusta elettrica", "idromassaggio",
+                  "doccia solare", "lampada", "luce"], []),
+}
+# Portable batteries need a word of each list.
+WEEE_BATTERIES = ["power bank", "batteria portatile", "accumulatore"]
+WEEE_LITHIUM = ["litio", "lithium", "li-ion", "li-po"]
+# Per country, first hit wins: (kind, category when large, category when small); None: no hit at that size.
+WEEE_NATIONAL_SCHEMES = {
+    "DE": [("cold", 1, 1), ("screen", 2, 2), ("lamp", 3, 3), ("lithium", 6, 6), ("care", 4, 5), ("device", 4, 5)],
+    "IT": [("cold", 1, 1), ("lamp", 2, None), ("care", 3, 4), ("lithium", 6, 6), ("device", 3, 5)],
+    "ES": [("cold", 1, 1), ("lamp", 3, None), ("care", 4, 5), ("lithium", 6, 6), ("device", 4, 5)],
+}

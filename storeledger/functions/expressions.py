@@ -150,3 +150,14 @@ def contains_any(c, terms) -> Column:
     """True when the text contains any of the terms (terms as given)."""
     c = col_(c)
     return any_of([c.contains(t) for t in terms])
+
+
+def iso_year_week(day) -> Column:
+    """ISO year * 100 + ISO week of a date: 2025-12-29 lies in 202601."""
+    day = col_(day)
+    return (F.date_part(F.lit("YEAROFWEEK"), day) * 100 + F.weekofyear(day)).cast("int")
+
+
+def euro_text(amount) -> Column:
+    """Amount as Italian reports show it, such as ``1.234,56 €``, whatever the machine's language."""
+    return F.concat(F.translate(F.format_number(col_(amount), 2), ",.", ".,"), F.lit(" €"))

@@ -588,3 +588,43 @@ SELECT campaign_id, market, campaign_name, coalesce(w, 0)::DOUBLE / 1e6 AS week_
   coalesce(status, 'NOT_FOUND') AS status
 FROM g WHERE coalesce(w, 0)::DOUBLE / 1e6 > 0
 """
+
+
+# ------------------------------------------------------------------- feed_health
+
+FEED_STATUSES = ["ELIGIBLE", "ELIGIBLE_LIMITED", "NOT_ELIGIBLE", "DISAPPROVED"]
+BLOCKED_FEED_STATUSES = ["NOT_ELIGIBLE", "DISAPPROVED"]
+
+
+def feed_health(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Merchant-feed items per market and status, with the issues that block most items.
+
+    ``top_issues`` lists up to ``top`` issue descriptions of disapproved or
+    ineligible items with the number of items that have them, most frequent
+    first, ties by description. An item counts once per description.
+    """
+    items = Tables(spark, data_dir).feed_items.dropDuplicates(["id"])
+    counts = items.groupBy("market").agg(
+        F.count(F.lit(1)).alias("items"), *[F.count_if(F.col("status") == s).alias(s.lower()) for s in FEED_STATUSES])
+    described = F.array_distinct(F.transform("issues", lambda i: i["description"]))
+    issues = (items.filter(F.col("status").isin(BLOCKED_FEED_STATUSES))
+              .select("market", F.explode(described).alias("issue")).filter(F.col("issue").isNotNull())
+              .groupBy("market", "issue").agg(F.count(F.lit(1)).alias("blocked")))
+    best = (top_n_per_group(issues, ["market"], [F.col("blocked").desc(), F.col("issue")], top)
+            .groupBy("market").agg(F.array_sort(F.collect_list(F.struct("rank", "issue", F.col("blocked").alias("items")))).alias("top_issues")))
+    return counts.join(best, "market", "left").withColumn(
+        "top_issues", F.transform(F.coalesce("top_issues", F.array()), lambda i: F.struct(i["issue"].alias("issue"), i["items"].alias("items"))))
+
+
+FEED_HEALTH_SQL = """
+WITH f AS (SELECT DISTINCT ON (id) * FROM feed_items),
+c AS (SELECT market, count(*) AS items, count(*) FILTER (status = 'ELIGIBLE') AS eligible,
+        count(*) FILTER (status = 'ELIGIBLE_LIMITED') AS eligible_limited,
+        count(*) FILTER (status = 'NOT_ELIGIBLE') AS not_eligible, count(*) FILTER (status = 'DISAPPROVED') AS disapproved
+      FROM f GROUP BY 1),
+e AS (SELECT id, market, unnest(issues).description AS issue FROM f WHERE status IN ('NOT_ELIGIBLE', 'DISAPPROVED')),
+i AS (SELECT market, issue, count(DISTINCT id) AS items FROM e WHERE issue IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY market ORDER BY count(DISTINCT id) DESC, issue) <= 5),
+t AS (SELECT market, list({'issue': issue, 'items': items} ORDER BY items DESC, issue) AS top_issues FROM i GROUP BY 1)
+SELECT c.*, coalesce(top_issues, []) AS top_issues FROM c LEFT JOIN t USING (market)
+"""

@@ -125,6 +125,39 @@ FROM products WHERE NOT is_deleted
 """
 
 
+# --------------------------------------------------------- catalog_price_lookup
+
+def price_lookup(requests: DataFrame, prices: DataFrame) -> DataFrame:
+    """Answer requested SKUs (column ``sku``) from ``prices`` (id, sku, final_price), cheapest first.
+
+    SKUs are compared trimmed and in upper case; null and blank requests are
+    left out, repeated ones answered once. A SKU without a product is
+    ``unknown_sku``, a product without a price ``no_price``.
+    """
+    key = F.upper(F.trim("sku"))
+    asked = requests.select(key.alias("sku")).filter(F.col("sku") != "").distinct()
+    known = prices.groupBy(key.alias("sku")).agg(F.min_by(F.struct("id", "final_price"), "id").alias("p"))
+    status = (F.when(F.col("p").isNull(), "unknown_sku").when(F.col("p.final_price").isNull(), "no_price")
+              .otherwise("priced"))
+    return asked.join(known, "sku", "left").select(
+        "sku", F.col("p.id").alias("id"), F.col("p.final_price").alias("price"), status.alias("status")
+    ).orderBy(F.col("price").asc_nulls_last(), "sku")
+
+
+def catalog_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop price and status of every SKU that stands on an order line."""
+    return price_lookup(Tables(spark, data_dir).order_lines, storefront_prices(spark, data_dir))
+
+
+CATALOG_PRICE_LOOKUP_SQL = f"""
+WITH r AS (SELECT DISTINCT upper(trim(sku)) AS sku FROM order_lines WHERE trim(sku) <> ''),
+p AS (SELECT * FROM ({STOREFRONT_PRICES_SQL}) QUALIFY row_number() OVER (PARTITION BY upper(trim(sku)) ORDER BY id) = 1)
+SELECT r.sku, p.id, p.final_price AS price,
+  CASE WHEN p.id IS NULL THEN 'unknown_sku' WHEN p.final_price IS NULL THEN 'no_price' ELSE 'priced' END AS status
+FROM r LEFT JOIN p ON upper(trim(p.sku)) = r.sku
+"""
+
+
 # ------------------------------------------------------------ stockout_forecast
 
 def stockout_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = DAY, horizon: int = 14,

@@ -140,6 +140,52 @@ def _weee_sql() -> str:
 WEEE_CLASSIFY_SQL = _weee_sql()
 
 
+# ------------------------------------------------- weee_scope, weee_national_classify
+
+def weee_screened(products: DataFrame) -> DataFrame:
+    """(id, sku, text, in_scope, powered, large) of every product, deleted and inactive ones too."""
+    text, side = F.lower("name"), max_side()
+    bare_furniture = _any(text, codes.WEEE_FURNITURE) & ~_any(text, codes.WEEE_POWERED_PARTS)
+    feature_follows = text.rlike(f"(?s)({'|'.join(codes.WEEE_DEVICE_FURNITURE)}).*({'|'.join(codes.WEEE_DEVICE_FEATURES)})")
+    heavy = F.coalesce(F.col("unit_weight_g") > codes.LARGE_WEIGHT_G, F.lit(False))
+    return products.select(
+        "id", "sku", text.alias("text"),
+        (~_any(text, codes.WEEE_ACCESSORIES) & ~bare_furniture).alias("in_scope"),
+        ((_any(text, codes.WEEE_LED_CARRIERS) & text.contains("led")) | feature_follows).alias("powered"),
+        F.when(side == 0, heavy).otherwise(side > codes.LARGE_SIDE_M).alias("large"))
+
+
+def weee_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product falls under national e-waste duty, has a powered part and is large."""
+    return weee_screened(Tables(spark, data_dir).products).drop("text")
+
+
+def _is_kind(kind: str) -> Column:
+    text = F.col("text")
+    if kind == "lithium":
+        return _any(text, codes.WEEE_BATTERIES) & _any(text, codes.WEEE_LITHIUM)
+    words, without = codes.WEEE_KINDS[kind]
+    hit = _any(text, words) & ~_any(text, without) if without else _any(text, words)
+    return hit | F.col("powered") if kind == "device" else hit
+
+
+def national_category(country: str) -> Column:
+    """Category of a screened product under one country's scheme; null when out of scope or unlisted."""
+    rules = []
+    for kind, large, small in codes.WEEE_NATIONAL_SCHEMES[country]:
+        category = F.when(F.col("large"), F.lit(large)).otherwise(F.lit(small))
+        rules.append(F.when(_is_kind(kind), category))
+    return F.when(F.col("in_scope"), F.coalesce(*rules)).cast("int")
+
+
+def weee_national_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-waste category of every product under the German, Italian and Spanish schemes."""
+    per_country = F.array(*[F.struct(F.lit(c).alias("country"), national_category(c).alias("category"))
+                            for c in codes.WEEE_NATIONAL_SCHEMES])
+    rows = weee_screened(Tables(spark, data_dir).products).select("id", "sku", F.explode(per_country).alias("c"))
+    return rows.select("c.country", "id", "sku", "c.category")
+
+
 # ------------------------------------------------------------------ weee_net_sales
 
 def _sold(t: Tables, start: dt.date, end: dt.date | None, orders_filter: Column | None = None) -> DataFrame:

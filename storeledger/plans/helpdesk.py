@@ -237,3 +237,56 @@ FROM f JOIN order_lines l ON l.order_id = f.order_id WHERE l.line_type = 'V' AND
 UNION ALL
 SELECT request, NULL, NULL, NULL, NULL, NULL, 'unknown order' FROM r WHERE request NOT IN (SELECT request FROM f)
 """
+
+
+# ----------------------------------------------------------------- support_volume
+
+def exact_median(rows: DataFrame, group: list[str], value: str, width: int, name: str) -> DataFrame:
+    """Exact median of a non-negative whole-number column per group, with no group held in one task.
+
+    Rows are counted per distinct value, then per bucket of ``width`` values.
+    Running counts over the buckets show which ones hold the middle rows, and
+    only the distinct values inside those are put in order.
+    """
+    bucket = F.floor(F.col(value) / F.lit(width)).alias("bucket")
+    values = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", bucket)
+    buckets = values.groupBy(*group, "bucket").agg(F.sum("n").alias("in_bucket"))
+    up_to = Window.partitionBy(*group).orderBy("bucket")
+    ranked = buckets.withColumn("upto", F.sum("in_bucket").over(up_to)).withColumn(
+        "total", F.sum("in_bucket").over(Window.partitionBy(*group)))
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    before = F.col("upto") - F.col("in_bucket")
+    middle = ranked.filter((before < high) & (F.col("upto") >= low)).select(
+        *group, "bucket", "total", before.alias("before"))
+    inside = Window.partitionBy(*group, "bucket").orderBy(value)
+    placed = values.join(middle, [*group, "bucket"]).withColumn("last", F.col("before") + F.sum("n").over(inside))
+    holds = [(F.col("last") >= place) & (F.col("last") - F.col("n") < place) for place in (low, high)]
+    return placed.groupBy(*group).agg(
+        ((F.max(F.when(holds[0], F.col(value))) + F.max(F.when(holds[1], F.col(value)))) / 2).alias(name))
+
+
+def support_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per month, department and reported problem, with the median wait for a first answer."""
+    tickets = read_tickets(spark, Tables(spark, data_dir).path("tickets"))
+    answers = F.transform(F.filter("threads", lambda x: x["direction"] == "out"),
+                          lambda x: F.unix_micros(x["created_at"].cast("timestamp")))
+    group = ["month", "department", "problem"]
+    t = tickets.select(
+        F.trunc("created_at", "month").alias("month"), "department", F.lower(F.trim("subject")).alias("problem"), "status",
+        (F.array_min(answers) - F.unix_micros(F.col("created_at").cast("timestamp"))).alias("wait_us"))
+    counts = t.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if(~F.col("status").eqNullSafe("Closed")).alias("open_tickets"),
+        F.count("wait_us").alias("answered"))
+    minute = 60_000_000
+    median = exact_median(t.filter(F.col("wait_us").isNotNull()), group, "wait_us", minute, "median_us")
+    return counts.join(median, group, "left").select(
+        *group, "tickets", "open_tickets", "answered", (F.col("median_us") / F.lit(3_600_000_000.0)).alias("median_wait_h"))
+
+
+SUPPORT_VOLUME_SQL = """
+WITH t AS (SELECT date_trunc('month', created_at)::DATE AS month, department, lower(trim(subject)) AS problem, status,
+             (epoch_us(list_min([x.created_at FOR x IN threads IF x.direction = 'out'])) - epoch_us(created_at)) / 3600000000.0 AS w
+           FROM tickets)
+SELECT month, department, problem, count(*) AS tickets, count(*) FILTER (status IS DISTINCT FROM 'Closed') AS open_tickets,
+  count(w) AS answered, median(w)::DOUBLE AS median_wait_h FROM t GROUP BY 1, 2, 3
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions import expressions as E
+from ..session import written
 
 # Declared layout of a statement extract; every field arrives as text.
 STATEMENT_SCHEMA = StructType([
@@ -39,6 +40,41 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATEMENT_SCHEMA).parquet(path)
 
 
+NULL_TEXT = "NULL"  # how providers and database dumps write a missing value
+BROKEN_LINE = "broken_line"
+
+
+def read_statement_text(spark: SparkSession, path: str, separator: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Statement lines of delimited text files with a header, and the lines that do not fit the layout.
+
+    Columns go by position, so header names may differ (outer spaces, case).
+    Text comes back character by character, also with separators, quotes and
+    line breaks inside quotes; a quote inside quotes is doubled. Empty text
+    stays empty and ``NULL`` becomes null. Lines with too few or too many
+    fields, or an unreadable line number, are in the second frame as they stand.
+    As values may hold line breaks, one file is read by one task.
+    """
+    fields = [StructField(f.name, f.dataType, True) for f in STATEMENT_SCHEMA]
+    rows = (spark.read.schema(StructType([*fields, StructField(BROKEN_LINE, StringType(), True)]))
+            .options(header=True, sep=separator, quote='"', escape='"', multiLine=True, lineSep="\n",
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1,
+                     mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_LINE)
+            .csv(path))
+    rows = written(rows, "statement-text")  # both frames come from one pass over the files
+    # The reader gives null for empty text; only NULL means a missing value here.
+    texts = [F.nullif(F.coalesce(f.name, F.lit("")), F.lit(NULL_TEXT)).alias(f.name)
+             if f.dataType == StringType() else F.col(f.name) for f in STATEMENT_SCHEMA]
+    good = rows.filter(F.col(BROKEN_LINE).isNull()).select(*texts)
+    return good, rows.filter(F.col(BROKEN_LINE).isNotNull()).select("file_name", BROKEN_LINE)
+
+
+def import_statement_text(spark: SparkSession, path: str, broken_path: str, separator: str = ",") -> DataFrame:
+    """Statement lines of text files; lines that do not fit the layout are set aside under ``broken_path``."""
+    good, broken = read_statement_text(spark, path, separator)
+    broken.write.mode("append").parquet(broken_path)
+    return good
+
+
 def _booked_date(source, text) -> F.Column:
     t = F.trim(text)
     expr = None

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "sales_orders", "order_lines", "billing_docs", "billing_lines", "products",
     "stock_daily", "purchase_lines", "shipments", "ad_items", "web_hits",
-    "payment_statements", "tickets",
+    "payment_statements", "tickets", "feed_items", "rate_cards",
 )
 
 
