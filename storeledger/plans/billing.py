@@ -263,7 +263,8 @@ def order_billing_status(spark: SparkSession, data_dir: str, since: dt.date = dt
     """Each recent order's valid invoices and receipts, billed total, billed and paid flags."""
     t = Tables(spark, data_dir)
     orders = t.sales_orders.filter((F.col("order_date") >= F.lit(since)) & ~F.col("state").isin("00", "01"))
-    debit = t.billing_docs.filter(E.is_debit_doc() & E.is_valid_doc())
+    debit = (t.billing_docs.filter(E.is_debit_doc() & E.is_valid_doc())
+             .join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
     numbered = F.col("number").isNotNull()
     per_order = (debit.withColumn("numbered_full", F.when(numbered, F.col("full_number")))
                  .groupBy("order_id").agg(ordered_list("numbered_full", "id", " + ").alias("doc_numbers"),
@@ -299,7 +300,8 @@ def missing_credit_notes(spark: SparkSession, data_dir: str, since: dt.date = dt
         (F.col("order_date") >= F.lit(since))
         & ((F.col("state") == "00") | (F.col("total_refunded") >= 0.01)
            | F.col("billing_state").isin("11", "28", "29")))
-    valid = t.billing_docs.filter(E.is_valid_doc())
+    valid = t.billing_docs.filter(E.is_valid_doc()).join(
+        orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     per_order = valid.groupBy("order_id").agg(
         F.bool_or(E.is_debit_doc() & F.col("number").isNotNull()).alias("has_numbered_debit"),
         F.sum(F.when(E.is_debit_doc(), F.col("total"))).alias("debit_total"),

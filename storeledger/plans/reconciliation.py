@@ -186,11 +186,17 @@ def _wallet_docs(ledger: DataFrame) -> DataFrame:
     return ledger.filter(F.col("family") == "wallet")
 
 
-def identity_pairs(ledger: DataFrame, st: DataFrame) -> DataFrame:
+def identity_candidates(ledger: DataFrame, st: DataFrame) -> DataFrame:
+    """Wallet lines beside the one document they may take among those of equal payer and amount.
+
+    Only the greatest doc_id of a payer and amount can win, so the others
+    never enter the join; ``documents`` says how many there are.
+    """
     lines = _wallet_lines(st).filter(F.col("email").isNotNull()).select(
         "file_name", "row_no", "txn_code", "amount", "fee", "email", F.abs("amount").alias("abs_amount"))
-    docs = _wallet_docs(ledger).filter(F.col("customer_email").isNotNull()).select(
-        "doc_id", F.col("customer_email").alias("email"), F.abs("gross").alias("abs_amount"))
+    docs = (_wallet_docs(ledger).filter(F.col("customer_email").isNotNull())
+            .groupBy(F.col("customer_email").alias("email"), F.abs("gross").alias("abs_amount"))
+            .agg(F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("documents")))
     return lines.join(docs, ["email", "abs_amount"])
 
 
@@ -205,7 +211,7 @@ def _two_pass(pairs: DataFrame, first_order: list, extra: list[str]) -> DataFram
 
 
 def wallet_identity_matches(ledger: DataFrame, st: DataFrame) -> DataFrame:
-    kept = _two_pass(identity_pairs(ledger, st), [(-F.col("doc_id")).alias("neg_doc")], [])
+    kept = _two_pass(identity_candidates(ledger, st), [(-F.col("doc_id")).alias("neg_doc")], [])
     return kept.select("doc_id", "txn_code", F.lit("wallet").alias("gateway"),
                        E.money(F.abs("amount")).alias("collected"), E.money(F.abs("fee")).alias("fee"))
 
@@ -231,19 +237,25 @@ SELECT doc_id, txn_code, 'wallet' AS gateway, abs(amount)::DECIMAL(18,2) AS coll
 """
 
 
-def nearest_pairs(ledger: DataFrame, st: DataFrame, days: int = 3) -> DataFrame:
+def nearest_candidates(ledger: DataFrame, st: DataFrame, days: int = 3) -> DataFrame:
+    """Wallet lines beside one document per date they may take among those of equal amount.
+
+    Of the documents of one amount and date only the smallest doc_id can win;
+    ``documents`` says how many there are.
+    """
     lines = _wallet_lines(st).select(
         "file_name", "row_no", "txn_code", "amount", "fee", "booked_date", F.abs("amount").alias("abs_amount"))
     # Each line is offered on the 2*days+1 document dates it may match: a bounded fan-out.
     lines = lines.withColumn("doc_date", F.explode(F.sequence(
         F.date_sub("booked_date", days), F.date_add("booked_date", days))))
-    docs = _wallet_docs(ledger).select("doc_id", "doc_date", F.abs("gross").alias("abs_amount"))
+    docs = _wallet_docs(ledger).groupBy("doc_date", F.abs("gross").alias("abs_amount")).agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("documents"))
     pairs = lines.join(docs, ["abs_amount", "doc_date"])
     return pairs.withColumn("day_gap", F.abs(F.datediff("booked_date", "doc_date")).cast("int"))
 
 
 def wallet_nearest_matches(ledger: DataFrame, st: DataFrame, days: int = 3) -> DataFrame:
-    kept = _two_pass(nearest_pairs(ledger, st, days), ["day_gap", "doc_id"], ["day_gap"])
+    kept = _two_pass(nearest_candidates(ledger, st, days), ["day_gap", "doc_id"], ["day_gap"])
     return kept.select("doc_id", "txn_code", F.lit("wallet").alias("gateway"),
                        E.money(F.abs("amount")).alias("collected"), E.money(F.abs("fee")).alias("fee"), "day_gap")
 
@@ -380,14 +392,14 @@ def match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     base = with_scalars(_wallet_lines(st).agg(F.count(F.lit(1)).alias("payments")),
                         _wallet_docs(ledger).agg(F.count(F.lit(1)).alias("documents")))
 
-    def row(name, raw, kept):
-        counts = with_scalars(raw.agg(F.count(F.lit(1)).alias("raw_pairs")),
+    def row(name, candidates, kept):
+        counts = with_scalars(candidates.agg(F.coalesce(F.sum("documents"), F.lit(0)).alias("raw_pairs")),
             kept.agg(F.count(F.lit(1)).alias("kept_pairs")))
         return with_scalars(base, counts).select(F.lit(name).alias("strategy"), "payments", "documents",
                                              "raw_pairs", "kept_pairs")
 
-    return (row("identity", identity_pairs(ledger, st), wallet_identity_matches(ledger, st))
-            .unionByName(row("nearest", nearest_pairs(ledger, st), wallet_nearest_matches(ledger, st))))
+    return (row("identity", identity_candidates(ledger, st), wallet_identity_matches(ledger, st))
+            .unionByName(row("nearest", nearest_candidates(ledger, st), wallet_nearest_matches(ledger, st))))
 
 
 MATCH_DIAGNOSTICS_SQL = f"""WITH {_LEDGER_CTE}, {_STATEMENT_CTE}, {_WALLET_CTE}, {_IDENTITY_PAIRS}, {_NEAREST_PAIRS},
@@ -459,9 +471,10 @@ def payment_document_status(spark: SparkSession, data_dir: str) -> DataFrame:
     by_source = (orders.filter(F.col("source_id").isNotNull())
                  .groupBy(F.col("source_id").alias("ref_order_id")).agg(F.min("id").alias("src_order")))
     p = pays.join(by_txn, "txn_code", "left").join(by_source, "ref_order_id", "left")
-    p = p.withColumn("order_id", F.coalesce("txn_order", "src_order"))
+    p = materialize(p.withColumn("order_id", F.coalesce("txn_order", "src_order")))
     numbers = orders.select(F.col("id").alias("order_id"), F.col("number").alias("order_number"))
     docs = (t.billing_docs.filter(E.is_debit_doc() & E.is_valid_doc() & F.col("number").isNotNull())
+            .join(p.select("order_id"), "order_id", "left_semi")
             .groupBy("order_id").agg(F.max("doc_date").alias("last_doc_date"),
                                      _ordered("full_number", "id", ", ").alias("doc_numbers"),
                                      F.sum("total").alias("doc_total")))

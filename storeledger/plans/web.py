@@ -279,6 +279,8 @@ def approx_daily_users(spark: SparkSession, data_dir: str, lg_k: int = 14) -> Da
     (distinct ids).
     """
     h = Tables(spark, data_dir).web_hits.filter(F.col("host") == codes.SHOP_HOST)
-    return h.groupBy(F.to_date("hit_at").alias("hit_date"), "country").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("users"),
-        F.countDistinct("id").alias("hits"))
+    group = [F.to_date("hit_at").alias("hit_date"), F.col("country")]
+    # Distinct ids in the same aggregate would make Spark build and shuffle one sketch per hit.
+    users = h.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("users"))
+    hits = h.groupBy(*group).agg(F.countDistinct("id").alias("hits"))
+    return users.join(hits, ["hit_date", "country"])
