@@ -1,19 +1,17 @@
 """Structured Streaming versions of the intraday reports.
 
 Each job streams the ERP order export (and the ad export) with a declared
-schema, drops repeated records with ``dropDuplicatesWithinWatermark`` (state
-kept only for the lateness limit), and keeps a small running aggregate in
-the state store: one row per day and channel or market, whatever the order
-volume. Each micro-batch rewrites the report table from that aggregate, so
-a day's rows are updated as orders arrive and a restart from the checkpoint
-neither loses nor double counts anything. A duplicate arriving after the
-lateness limit is repaired by re-running the batch version of the report,
-which rewrites the same table.
+schema and lands every record once, under its own month, however late it
+arrives. Each micro-batch adds the sums of its new records: one small row per
+day and channel or market, whatever the order volume. The report is built from
+the sums of all batches and published as a new version, so readers always find a
+whole one. All of a job's state lies in one folder; started again with that
+folder it continues where it stopped and neither loses nor double counts.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,38 +19,45 @@ from pyspark.sql import functions as F
 from ..functions import codes
 from ..functions import expressions as E
 from ..functions import sql as S
+from ..operators.versioned import VersionedTable
 from ..session import new_run_dir
 from ..sources.streams import AD_ITEM_SCHEMA, ORDER_SCHEMA, read_stream
+from .landing import AD_KEY, land_once
 
-LATENESS = "3 days"
+ORDER_COLUMNS = ["id", "order_date", "channel_id", "channel_name", "channel_is_internal", "delivery_country", "total",
+                 "is_deleted"]
 
 
-def run_until_caught_up(stream_df: DataFrame, checkpoint: str, on_batch=None, output_mode: str = "update",
-                        sink_path: str | None = None, partition_by: list[str] | None = None) -> None:
-    """Run a streaming query over all data available now, then stop.
+def keep_daily_sums(stream: DataFrame, day: str, key: list[str], sums: Callable[[DataFrame], DataFrame],
+                    root: str) -> DataFrame:
+    """Take in all rows the stream has now, each key once, and return the sums of every batch so far.
 
-    The same query started again with the same checkpoint continues where it
-    stopped (availableNow processes only what the checkpoint has not seen).
+    ``sums`` must give values that can be added up over batches.
     """
-    writer = stream_df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    if on_batch is not None:
-        writer = writer.foreachBatch(on_batch)
-    else:
-        writer = writer.format("parquet").option("path", sink_path)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-
-
-def unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed orders with a repeated id counted once (within the lateness limit)."""
-    orders = read_stream(spark, data_dir, "sales_orders", ORDER_SCHEMA)
-    # Watermarks need a zoned timestamp; local import times are read in the session time zone.
-    return (orders.withColumn("event_time", F.col("imported_at").cast("timestamp"))
-            .withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["id"]))
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        # By month, not by day: a backlog of many days would land as many small files.
+        land_once(batch.withColumn("month", E.first_of_month(day)), batch_id, f"{root}/rows", "month", key)
+        landed = batch.sparkSession.read.schema(batch.schema).parquet(f"{root}/rows")
+        new = landed.filter(F.col("batch") == batch_id)
+        sums(new).write.mode("overwrite").parquet(f"{root}/sums/batch={batch_id}")
+
+    (stream.writeStream.foreachBatch(take_in).option("checkpointLocation", f"{root}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    spark = stream.sparkSession
+    layout = sums(spark.createDataFrame([], stream.schema)).schema
+    return spark.read.schema(layout).parquet(f"{root}/sums").select(*layout.names)
+
+
+def order_sums(spark: SparkSession, data_dir: str, sums: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+    orders = read_stream(spark, data_dir, "sales_orders", ORDER_SCHEMA).select(*ORDER_COLUMNS)
+    return keep_daily_sums(orders, "order_date", ["id"], sums, f"{root}/orders")
+
+
+def publish(report: DataFrame, root: str) -> DataFrame:
+    """Store the report as the folder's next version and return it as stored."""
+    table = VersionedTable(report.sparkSession, f"{root}/report")
+    table.commit(report)
+    return table.current()
 
 
 # --------------------------------------------------------------- daily revenue
@@ -72,22 +77,17 @@ def _revenue_report(parts: DataFrame) -> DataFrame:
 
 
 def daily_revenue_batch(orders: DataFrame) -> DataFrame:
-    """The same report from a batch read (the repair run): one row per id, then the aggregate."""
+    """The same report from a batch read (to check or rebuild it): one row per id, then the aggregate."""
     return _revenue_report(_revenue_parts(orders.dropDuplicates(["id"])))
 
 
-def run_daily_revenue_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        _revenue_report(batch).write.mode("overwrite").parquet(out)
+def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily gross and net revenue per macro channel, kept current from the order stream.
 
-    run_until_caught_up(_revenue_parts(unique_orders(spark, data_dir)), checkpoint, write, "complete")
-
-
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily gross and net revenue per macro channel, kept current from the order stream."""
-    run = new_run_dir(spark, "stream_daily_revenue")
-    run_daily_revenue_stream(spark, data_dir, f"{run}/report", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/report")
+    ``root`` holds the job's state and report; without it the job starts afresh.
+    """
+    root = root or new_run_dir(spark, "stream_daily_revenue")
+    return publish(_revenue_report(order_sums(spark, data_dir, _revenue_parts, root)), root)
 
 
 STREAM_DAILY_REVENUE_SQL = f"""
@@ -106,22 +106,25 @@ SELECT order_date, macro_channel, count(*)::BIGINT AS orders, sum(total)::DECIMA
 _COUNTRY_MARKET = {country: market for market, country in codes.MARKET_COUNTRIES.items()}
 
 
-def _incidence_parts(orders: DataFrame, ads: DataFrame) -> DataFrame:
-    """One stream of (day, market, micros, gross): each record counts for its market and for TOTAL."""
+def _site_gross(orders: DataFrame) -> DataFrame:
+    """Gross site revenue per day and market: each order counts for its market and for TOTAL."""
     site = orders.filter(~F.col("is_deleted") & (F.col("channel_id") == codes.SITE_CHANNEL_ID))
     country = E.normalize_country("delivery_country")
-    market = None
-    for c, m in _COUNTRY_MARKET.items():
-        market = F.when(country == c, F.lit(m)) if market is None else market.when(country == c, F.lit(m))
-    o = site.select(F.col("order_date").alias("day"),
-                    F.explode(F.array_compact(F.array(market, F.lit("TOTAL")))).alias("market"),
-                    F.lit(0).cast("bigint").alias("micros"), F.col("total").alias("gross"))
-    a = ads.select(F.col("report_date").alias("day"), F.explode(F.array(F.col("market"), F.lit("TOTAL"))).alias("market"),
-                   F.col("cost_micros").alias("micros"), F.lit(None).cast("decimal(18,4)").alias("gross"))
-    return o.unionByName(a).groupBy("day", "market").agg(F.sum("micros").alias("micros"), F.sum("gross").alias("gross"))
-
-
-def _incidence_report(spark: SparkSession, parts: DataFrame) -> DataFrame:
+    market = F.coalesce(*[F.when(country == c, F.lit(m)) for c, m in _COUNTRY_MARKET.items()])
+    return (site.select("order_date", F.explode(F.array_compact(F.array(market, F.lit("TOTAL")))).alias("market"), "total")
+            .groupBy("order_date", "market").agg(F.sum("total").alias("gross")))
+
+
+def _ad_cost(ads: DataFrame) -> DataFrame:
+    """Ad cost per day and market, and for TOTAL."""
+    return (ads.select("report_date", F.explode(F.array("market", F.lit("TOTAL"))).alias("market"), "cost_micros")
+            .groupBy("report_date", "market").agg(F.sum("cost_micros").alias("micros")))
+
+
+def _incidence_report(gross_sums: DataFrame, cost_sums: DataFrame) -> DataFrame:
+    parts = (gross_sums.withColumnRenamed("order_date", "day")
+             .unionByName(cost_sums.withColumnRenamed("report_date", "day"), allowMissingColumns=True)
+             .groupBy("day", "market").agg(F.sum("micros").alias("micros"), F.sum("gross").alias("gross")))
     days = parts.select("day").distinct()
     # Every day with cost or revenue gets all six market rows: a fixed fan-out of six.
     grid = days.select("day", F.explode(F.array(*[F.lit(m) for m in codes.MARKETS + ["TOTAL"]])).alias("market"))
@@ -132,24 +135,15 @@ def _incidence_report(spark: SparkSession, parts: DataFrame) -> DataFrame:
                     F.when(gross > 0, F.lit(100.0) * cost.cast("double") / gross.cast("double")).alias("incidence_pct"))
 
 
-def unique_ad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    ads = read_stream(spark, data_dir, "ad_items", AD_ITEM_SCHEMA)
-    return (ads.withColumn("event_time", F.col("report_date").cast("timestamp"))
-            .withWatermark("event_time", LATENESS)
-            .dropDuplicatesWithinWatermark(["report_date", "market", "campaign_id", "item_key"]))
-
-
-def stream_ad_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ad cost over gross site revenue per ad market and in total, from two streams."""
-    run = new_run_dir(spark, "stream_ad_incidence")
-    out = f"{run}/report"
+def stream_ad_incidence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each day's ad cost over gross site revenue per ad market and in total, from two streams.
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        _incidence_report(spark, batch).write.mode("overwrite").parquet(out)
-
-    parts = _incidence_parts(unique_orders(spark, data_dir), unique_ad_rows(spark, data_dir))
-    run_until_caught_up(parts, f"{run}/checkpoint", write, "complete")
-    return spark.read.parquet(out)
+    ``root`` holds the job's state and report; without it the job starts afresh.
+    """
+    root = root or new_run_dir(spark, "stream_ad_incidence")
+    ads = read_stream(spark, data_dir, "ad_items", AD_ITEM_SCHEMA).select(*AD_KEY, "cost_micros")
+    cost = keep_daily_sums(ads, "report_date", AD_KEY, _ad_cost, f"{root}/ads")
+    return publish(_incidence_report(order_sums(spark, data_dir, _site_gross, root), cost), root)
 
 
 def _stream_ad_incidence_sql() -> str:
@@ -186,12 +180,15 @@ def _channel_days(orders: DataFrame) -> DataFrame:
         F.max("channel_name").alias("channel_name"), F.max("channel_is_internal").alias("internal"))
 
 
-def silent_channels_from(spark: SparkSession, days: DataFrame, lookback: int = 3) -> DataFrame:
+def silent_channels_from(days: DataFrame, lookback: int = 3) -> DataFrame:
     """Silent marketplace days from per-(day, channel) order counts and totals.
 
     Every calendar day from the first order day + lookback to the last is
     checked, so a channel with no order at all on a day is still reported.
     """
+    days = days.groupBy("order_date", "channel_id").agg(
+        F.sum("orders").alias("orders"), F.sum("total").alias("total"),
+        F.max("channel_name").alias("channel_name"), F.max("internal").alias("internal"))
     bounds = days.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence(F.date_add("lo", lookback), F.col("hi"))).alias("day"))
     markets = days.filter(~F.col("internal"))
@@ -207,16 +204,13 @@ def silent_channels_from(spark: SparkSession, days: DataFrame, lookback: int = 3
     return r.select("day", "channel_id", "channel_name", F.col("orders_prev_3_days").cast("bigint"))
 
 
-def stream_silent_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, marketplaces that sold in the previous three days but have no positive revenue."""
-    run = new_run_dir(spark, "stream_silent_channels")
-    out = f"{run}/report"
+def stream_silent_channels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per day, marketplaces that sold in the previous three days but have no positive revenue.
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        silent_channels_from(spark, batch).write.mode("overwrite").parquet(out)
-
-    run_until_caught_up(_channel_days(unique_orders(spark, data_dir)), f"{run}/checkpoint", write, "complete")
-    return spark.read.parquet(out)
+    ``root`` holds the job's state and report; without it the job starts afresh.
+    """
+    root = root or new_run_dir(spark, "stream_silent_channels")
+    return publish(silent_channels_from(order_sums(spark, data_dir, _channel_days, root)), root)
 
 
 STREAM_SILENT_CHANNELS_SQL = """

@@ -33,24 +33,34 @@ WEB_HIT_COLUMNS = ["id", "hit_date", "hit_at", "received_at", "user_id", "sessio
                    "page_title", "event_name", "transaction_id", "cart_id", "purchase_revenue"]
 
 
-def land_hit_batch(hits: DataFrame, batch_id: int, table: str) -> None:
-    """Write one batch's hits into ``table`` by hit date, without ids that other batches have landed."""
-    spark = hits.sparkSession
-    rows = hits.dropDuplicates(["id"]).withColumn("hit_date", F.to_date("hit_at")).select(*WEB_HIT_COLUMNS)
+def land_once(rows: DataFrame, batch_id: int, table: str, day: str, key: list[str]) -> None:
+    """Write one batch's rows into ``table`` by day, without keys that other batches have landed.
+
+    Copies of a row share its day, so only the batch's own days are read, and
+    rows may arrive any time later. A batch that runs again replaces its files.
+    """
+    match = [day, *[k for k in key if k != day]]
+    columns = rows.columns
+    rows = rows.dropDuplicates(match)
     try:
-        landed = spark.read.parquet(table).filter(F.col("batch") != batch_id)
+        landed = rows.sparkSession.read.parquet(table).filter(F.col("batch") != batch_id)
     except AnalysisException:  # nothing has landed yet
         landed = None
     if landed is not None:
-        # Copies of a hit share its date, so only the batch's own days are read.
-        landed = landed.join(rows.select("hit_date").distinct(), "hit_date", "left_semi").select("hit_date", "id")
-        rows = rows.join(landed, ["hit_date", "id"], "left_anti").select(*WEB_HIT_COLUMNS)
-    # Range-partition on (hit_date, id): each task writes a run of whole days, so a backlog of many
+        landed = landed.join(rows.select(day).distinct(), day, "left_semi").select(*match)
+        rows = rows.join(landed, match, "left_anti").select(*columns)
+    # Range-partition on (day, key): each task writes a run of whole days, so a backlog of many
     # days lands as about one file per day and task instead of one per day in every task, while a
-    # very large day is still split over several tasks by id.
-    (rows.withColumn("batch", F.lit(batch_id).cast("long")).repartitionByRange("hit_date", "id")
+    # very large day is still split over several tasks by key.
+    (rows.withColumn("batch", F.lit(batch_id).cast("long")).repartitionByRange(*match)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hit_date", "batch").parquet(table))
+     .partitionBy(day, "batch").parquet(table))
+
+
+def land_hit_batch(hits: DataFrame, batch_id: int, table: str) -> None:
+    """Write one batch's hits into ``table`` by hit date, each id once."""
+    rows = hits.withColumn("hit_date", F.to_date("hit_at")).select(*WEB_HIT_COLUMNS)
+    land_once(rows, batch_id, table, "hit_date", ["id"])
 
 
 def land_web_hits(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> None:

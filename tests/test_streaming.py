@@ -5,11 +5,12 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeledger.sources.streams import ORDER_SCHEMA
-from storeledger.streaming.intraday import daily_revenue_batch, run_daily_revenue_stream
 from storeledger.sources.streams import WEB_HIT_SCHEMA
+from storeledger.streaming.intraday import daily_revenue_batch, stream_ad_incidence, stream_daily_revenue, stream_silent_channels
 from storeledger.streaming.landing import ORDER_COLUMNS, OrderTable, land_web_hits, read_web_hits_table, upsert_imports
 
 
@@ -58,11 +59,9 @@ def test_revenue_stream_restart_does_not_double_count(spark):
     first = [_order(i, i, country=c) for i, c in zip(range(1, 41), ["Italia", "germany ", None, "Spagna"] * 10)]
     second = [_order(i, 50 + i, channel=4, total="9.99") for i in range(41, 61)] + first[:5]
     _orders(spark, first).coalesce(1).write.mode("append").parquet(folder)
-    out, ck = os.path.join(root, "report"), os.path.join(root, "checkpoint")
-    run_daily_revenue_stream(spark, root, out, ck)
+    stream_daily_revenue(spark, root, f"{root}/job")
     _orders(spark, second).coalesce(1).write.mode("append").parquet(folder)
-    run_daily_revenue_stream(spark, root, out, ck)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in stream_daily_revenue(spark, root, f"{root}/job").collect())
     want = sorted(tuple(r) for r in daily_revenue_batch(_orders(spark, first + second)).collect())
     assert [g[:4] for g in got] == [w[:4] for w in want]
     assert all(abs(g[4] - w[4]) < 1e-6 for g, w in zip(got, want))
@@ -88,3 +87,17 @@ def test_hits_that_arrive_a_month_late_land_once(spark, sf_small):
         land_web_hits(spark, root, table, checkpoint)
     landed = read_web_hits_table(spark, table)
     assert landed.count() == landed.select("id").distinct().count() == hits.select("id").distinct().count()
+
+
+@pytest.mark.parametrize("job", [stream_daily_revenue, stream_ad_incidence, stream_silent_channels])
+def test_rows_that_arrive_a_month_late_count_once_after_a_restart(spark, sf_small, job):
+    root = tempfile.mkdtemp(prefix="late-")
+    cut = dt.date(2026, 3, 1)
+    for late in (False, True, True):  # recent days first, then the older ones, twice
+        for table, day in (("sales_orders", "order_date"), ("ad_items", "report_date")):
+            rows = spark.read.parquet(f"{sf_small}/{table}.parquet")
+            rows.filter((F.col(day) < cut) == late).coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+        report = job(spark, root, f"{root}/job")
+    columns = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in report.dtypes]
+    got, want = (sorted(map(str, df.select(*columns).collect())) for df in (report, job(spark, sf_small)))
+    assert got == want
