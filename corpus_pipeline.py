@@ -43,9 +43,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as the ids of their pieces, from which storeledger.llm.subword.decode restores the texts."""
+    """The documents with the ids of their pieces, and the text as read back from them."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode(docs, model_file, keep=[c for c in docs.columns if c != "text"])
+    return encode(docs, model_file, keep=[c for c in docs.columns if c != "text"], restored="text")
 
 
 STAGES = [

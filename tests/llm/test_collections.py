@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storeledger.llm import chat_format, decontamination, fingerprints, host_reputation, language_model, license_scan, near_duplicates, substring_dedup, subword, toxicity
 
 DOCS = "doc_id long, text string, n_words string, score string"
@@ -197,6 +198,12 @@ def test_pieces_match_the_library_and_restore_texts(spark, docs):
     assert back.where(~F.col("text").eqNullSafe(F.col("was"))).count() == 0
 
 
+def test_prepared_documents_hold_the_text_read_back_from_their_ids(spark, docs):
+    pytest.importorskip("sentencepiece")
+    out = corpus_pipeline.to_pieces(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in out) == Counter((r["doc_id"], r["text"]) for r in docs.collect())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert substring_dedup.remove_repeated_passages(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
