@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -35,6 +36,8 @@ GROUP_TERMS = (
     ("disabled", "deaf", "blind", "young"),
 )
 STEMS = (4, 5, 6)
+#: Labelled texts that a fit looks at together.
+PART_ROWS = 1024
 
 
 def _features(words: Words) -> np.ndarray:
@@ -71,7 +74,12 @@ def _known(features: np.ndarray, owners: np.ndarray, table: np.ndarray) -> np.nd
 
 
 def _lists(pairs: np.ndarray, rows: int) -> pa.Array:
-    return pa.ListArray.from_arrays(np.searchsorted(pairs[0], np.arange(rows + 1)).astype(np.int32), pa.array(pairs[1].astype(np.int64)))
+    return pa.ListArray.from_arrays(np.searchsorted(pairs[0], np.arange(rows + 1)).astype(np.int32), pa.array(pairs[1].astype(np.int32)))
+
+
+def _only_first(pairs: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The pairs that are not among the others."""
+    return pairs[:, ~np.isin(pairs[0] << 32 | pairs[1], others[0] << 32 | others[1])]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +99,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _examples(table: np.ndarray, groups: tuple[tuple[str, ...], ...]):
-    """Each labelled text as known features, and the same after its group terms are swapped."""
+    """Each labelled text as known features, with those that it loses and gains when its group terms are swapped."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, _, others = _swaps(groups)
@@ -104,42 +112,70 @@ def _examples(table: np.ndarray, groups: tuple[tuple[str, ...], ...]):
             features[:, at] = others[:, number[at]]
             touched = np.isin(owners, owners[at])
             swapped = _known(features[:, touched], owners[touched], table)
+            lost, gained = _only_first(own[:, np.isin(own[0], owners[at])], swapped), _only_first(swapped, own)
             named = np.isin(np.arange(piece.num_rows), owners[at])
-            yield pa.record_batch([piece.column("toxic"), _lists(own, piece.num_rows), _lists(swapped, piece.num_rows), named], ["toxic", "own", "swapped", "named"])
+            yield pa.record_batch([piece.column("toxic"), *(_lists(x, piece.num_rows) for x in (own, lost, gained)), named], ["toxic", "own", "lost", "gained", "named"])
 
     return run
 
 
-def _fit(rows: list, size: int, fairness: float, decay: float = 1e-5, steps: int = 600) -> np.ndarray:
-    """Weights of a logistic regression, the bias last, by gradient steps with momentum scaled per weight."""
+class _Pairs:
+    """Which features the rows of a part have, kept by row and by feature so that both can be summed over fast."""
+
+    def __init__(self, lists: pa.Array):
+        row = np.repeat(np.arange(len(lists), dtype=np.uint16), lists.value_lengths().to_numpy())
+        column, self.rows = lists.flatten().to_numpy(), len(lists)
+        order = np.argsort(column, kind="stable")
+        self.by_row, self.by_column = self._grouped(row, column), self._grouped(column[order], row[order])
+
+    @staticmethod
+    def _grouped(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
+        return keys[starts], starts, members.astype(np.min_scalar_type(members.max(initial=0)))
 
-    def sparse(lists: list) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.array([i for x in lists for i in x], np.int64)
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each row's features."""
+        out, (keys, starts, members) = np.zeros(self.rows), self.by_row
+        if len(keys):
+            out[keys] = np.add.reduceat(weights[members], starts)
+        return out
+
+    def add(self, slope: np.ndarray, values: np.ndarray) -> None:
+        """Add to each feature the values of the rows that have it."""
+        keys, starts, members = self.by_column
+        if len(keys):
+            slope[keys] += np.add.reduceat(values[members], starts)
+
+
+def _fit(rows: pa.Table, size: int, fairness: float, decay: float = 1e-5, steps: int = 600) -> np.ndarray:
+    """Weights of a logistic regression, the bias last, by gradient steps with momentum scaled per weight."""
 
-    label = np.array([r.toxic for r in rows], float)
+    label = rows["toxic"].to_numpy().astype(float)
     share = (label.sum() + 1) / (len(label) + 2)
     weights = np.zeros(size + 1)
     weights[-1] = np.log(share / (1 - share))
     if not 0 < label.sum() < len(label):
         return weights
-    row, column = sparse([r.own for r in rows])
-    named = [r for r in rows if r.named]
-    own, swapped = sparse([r.own for r in named]), sparse([r.swapped for r in named])
+    named = pa.compute.sum(rows["named"]).as_py()
+    parts = [(part["toxic"].to_numpy(), *(_Pairs(part[x]) for x in ("own", "lost", "gained"))) for part in rows.to_batches(max_chunksize=PART_ROWS)]
+    del rows
     mean, spread = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        score = np.bincount(row, weights[column], len(label)) + weights[-1]
-        error = (1 / (1 + np.exp(-score)) - label) / len(label)
-        slope = np.append(np.bincount(column, error[row], size), error.sum()) + decay * np.append(weights[:-1], 0)
-        if named:
-            change = np.bincount(own[0], weights[own[1]], len(named)) - np.bincount(swapped[0], weights[swapped[1]], len(named))
-            change *= 2 * fairness / len(named)
-            slope[:-1] += np.bincount(own[1], change[own[0]], size) - np.bincount(swapped[1], change[swapped[0]], size)
+        slope = decay * np.append(weights[:-1], 0)
+        for wanted, own, lost, gained in parts:
+            error = (1 / (1 + np.exp(-own.scores(weights) - weights[-1])) - wanted) / len(label)
+            own.add(slope, error)
+            slope[-1] += error.sum()
+            if named:
+                change = (lost.scores(weights) - gained.scores(weights)) * 2 * fairness / named
+                lost.add(slope, change)
+                gained.add(slope, -change)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     return weights
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, features: int = 2000, fairness: float = 1.0,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, fairness: float = 1.0,
                  groups: tuple[tuple[str, ...], ...] = GROUP_TERMS) -> tuple[np.ndarray, np.ndarray]:
     """A sorted table of feature hashes and their weights, the bias last.
 
@@ -155,12 +191,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000,
     seen = F.col("toxic") + F.col("other")
     # By how many standard deviations more toxic texts have the feature than chance lets expect. Wording that is merely rare in
     # toxic texts is left out: no amount of it makes an insult harmless.
+    # All others count: the labelled texts bound their number, and a rare insult must not give way to common words.
     distance = (F.col("toxic") - seen * share) / F.sqrt(seen * max(share * (1 - share), 1e-9))
-    best = counts.where((seen >= 3) & (distance >= 4)).orderBy(distance.desc(), "feature").limit(features).select("feature").collect()
+    best = counts.where((seen >= 3) & (distance >= 4)).select("feature").toArrow()["feature"].to_numpy()
     _, own, others = _swaps(groups)
-    table = np.unique(np.concatenate([np.array([r.feature for r in best], np.int64).view(np.uint64), own[0], others[0]]))
-    rows = labelled.mapInArrow(_examples(table, groups), "toxic long, own array<long>, swapped array<long>, named boolean").collect()
-    return table, _fit(rows, len(table), fairness)
+    table = np.unique(np.concatenate([best.astype(np.int64).view(np.uint64), own[0], others[0]]))
+    examples = labelled.mapInArrow(_examples(table, groups), "toxic long, own array<int>, lost array<int>, gained array<int>, named boolean")
+    return table, _fit(examples.toArrow(), len(table), fairness)
 
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep: list[str] | None = None) -> DataFrame:

@@ -143,6 +143,15 @@ def test_group_terms_do_not_make_a_text_toxic(spark):
     assert scores[5.0][1] < min(0.3, scores[0.0][1]) and scores[5.0][2] > 0.7 and scores[5.0][3] == scores[5.0][4] < 0.5
 
 
+def test_rare_insults_count_beside_many_common_words(spark):
+    common = " ".join(f"{a}{b}{c}" for a in "abcdefghijklmn" for b in "abcdefghijklmn" for c in "abcdefghijklmn")
+    rows = [(i, f"{common} {'scum' if i < 20 else 'moss'}", 1) for i in range(40)] + [(i, "moss on stone", 0) for i in range(40, 80)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(data.drop("toxic"), data.select("doc_id", "toxic"))
+    out = rows_of(toxicity.score_toxicity(spark.createDataFrame([(1, "scum"), (2, "river")], "doc_id long, text string"), model))
+    assert out[1]["score"] > out[2]["score"]
+
+
 def test_license_notices(spark):
     texts = ["MIT License", "Licensed under CC BY-NC 4.0.", "licensed under the GNU General Public License, version 3", "licensed by the apache", None, "apache license " * 3,
              "Licensed under the GNU General license", "gnu general public"]
