@@ -2,7 +2,7 @@
 
 A template is written as plain words with markup: {...} holds words that may be left out, <n> stands for one to n words of any
 kind. Each template becomes an automaton over words, which accepts a stretch of text only if all mandatory words stand there in
-order. Automata start only where a template's first word stands.
+order. Automata start only where a template's first mandatory words stand.
 
 Defined results: words are runs of digits, ASCII letters and non-ASCII characters, A-Z counting as a-z; null and empty texts have no
 words, places or labels and score 0; rows are judged one by one, so repeated ids and other columns play no part.
@@ -22,17 +22,50 @@ from storeledger.llm.words import PLAIN_LOWER, find_words, pieces
 #: Phrases that name a licence, with their labels.
 PHRASES = (
     ("gnu general public license", "gpl"),
+    ("gnu lesser general public license", "lgpl"),
     ("apache license", "apache"),
     ("cc by", "cc-by"),
+    ("creative commons attribution", "cc-by"),
     ("mit license", "mit"),
 )
-#: Wording that grants a licence, with its labels.
+#: How a notice grants a licence that it names.
+GRANTS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
+#: What a notice names after such words.
+NAMED = (
+    ("{the terms of} {the} gnu general public license", "gpl-grant"),
+    ("{the terms of} {the} gnu lesser general public license", "lgpl-grant"),
+    ("{the terms of} {the} apache license {version} 2 0", "apache-grant"),
+    ("{the terms of} {the} {a} {creative commons} cc by {nc} {nd} {sa} <1>", "cc-by-grant"),
+    ("{the terms of} {the} {a} creative commons attribution", "cc-by-grant"),
+    ("{the terms of} {the} mit license", "mit-grant"),
+)
+MIT_TEXT = """
+    permission is hereby granted free of charge to any person obtaining a copy of <8> to deal in the software without restriction including
+    without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit
+    persons to whom the software is furnished to do so subject to the following conditions the above copyright notice and this permission
+    notice {including the next paragraph} shall be included in all copies or substantial portions of the software the software is provided
+    as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a
+    particular purpose and noninfringement in no event shall <8> be liable for any claim damages or other liability whether in an action of
+    contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software"""
+BSD_TEXT = """
+    redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are
+    met {1} redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer {2}
+    redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the
+    documentation and or other materials provided with the distribution {{3} all advertising materials mentioning features or use of this
+    software must display the following acknowledgement this product includes software developed by <12>} {{3} {4} neither the name of <12>
+    nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written
+    permission} this software is provided by <12> as is and any express or implied warranties including but not limited to the implied
+    warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <12> be liable for any direct
+    indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services
+    loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict liability
+    or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such
+    damage"""
+#: Wording that grants a licence, with its labels. A licence text counts only with all its conditions and its disclaimer.
 TEMPLATES = (
-    ("licensed under the gnu {lesser} general public license {version <2> {or {at your option} any later version}}", "gpl-grant"),
-    ("licensed under the apache license version 2 0 {the license} {you may not use this <4> except in compliance with the license}", "apache-grant"),
-    ("licensed under {the} {a} {creative commons} cc by {nc} {nd} {sa} <1> {0} {international} {license}", "cc-by-grant"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of <8> to deal in the software without restriction", "mit-grant"),
-    ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "bsd-grant"),
+    *((f"{grant} {name}", label) for name, label in NAMED for grant in GRANTS),
+    (MIT_TEXT, "mit-grant"),
+    (MIT_TEXT.replace("noninfringement", "non infringement"), "mit-grant"),
+    (BSD_TEXT, "bsd-grant"),
 )
 
 _SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
@@ -62,6 +95,12 @@ class Automaton:
                 self._step(_hash(token))
         if not self.moves[0] or self.skips[0] or self.moves[0][0][0] is None:
             raise ValueError("a template must start with a mandatory word")
+        #: The words that every text of the template begins with.
+        self.opening: list[int] = []
+        for moves, skips in zip(self.moves[:-1], self.skips):
+            if skips or moves[0][0] is None:
+                break
+            self.opening.append(moves[0][0])
 
     def _step(self, word: int | None) -> None:
         self.moves[-1].append((word, len(self.moves)))
@@ -92,6 +131,14 @@ def _hash(word: str) -> int:
     return int(find_words(pa.array([word]), PLAIN_LOWER).hashes()[0])
 
 
+def _standing(phrase: list[int], hashes: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Where the words of the phrase stand in a row within one text."""
+    at = np.flatnonzero((hashes == phrase[0]) & (left >= len(phrase)))
+    for i, word in enumerate(phrase[1:], 1):
+        at = at[hashes[at + i] == word]
+    return at
+
+
 @cache
 def _compiled(phrases: tuple, templates: tuple) -> tuple[list, list]:
     return [([_hash(w) for w in text.split()], label) for text, label in phrases], [(Automaton(text), label) for text, label in templates]
@@ -109,14 +156,12 @@ def scan_licenses(docs: DataFrame, phrases: tuple[tuple[str, str], ...] = PHRASE
             left = words.counts[owners] - places
             found, base, granted = [], [set() for _ in range(piece.num_rows)], [set() for _ in range(piece.num_rows)]
             for phrase, label in known:
-                at = np.flatnonzero((hashes == phrase[0]) & (left >= len(phrase)))
-                for i, word in enumerate(phrase[1:], 1):
-                    at = at[hashes[at + i] == word]
+                at = _standing(phrase, hashes, left)
                 found.append(at)
                 for owner in np.unique(owners[at]).tolist():
                     base[owner].add(label)
             for automaton, label in automata:
-                for at in np.flatnonzero(hashes == automaton.moves[0][0][0]).tolist():
+                for at in _standing(automaton.opening, hashes, left).tolist():
                     owner = owners[at]
                     if label not in granted[owner] and automaton.accepts(hashes[at : at + min(left[at], 4 * len(automaton.moves))]):
                         granted[owner].add(label)

@@ -161,6 +161,41 @@ def test_license_notices(spark):
                      4: (0, None, None, "", "", 0.0), 5: (3, 0, 4, "apache", "apache", 0.5), 6: (0, None, None, "", "", 0.0), 7: (0, None, None, "", "", 0.0)}
 
 
+def test_standard_license_notices(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the
+        "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+        following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+        Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+        CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are
+        met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2.
+        Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its
+        contributors may be used to endorse or promote products derived from this software without specific prior written permission. THIS SOFTWARE IS
+        PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+        WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE
+        LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+        SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+        IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED
+        OF THE POSSIBILITY OF SUCH DAMAGE."""
+    two_clauses = bsd[: bsd.index("3. Neither")] + bsd[bsd.index("THIS SOFTWARE IS") :]
+    wanted = {
+        "Released under the MIT License": "mit,mit-grant",
+        "redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation": "gpl,gpl-grant",
+        "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "lgpl,lgpl-grant",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by,cc-by-grant",
+        "You should have received a copy of the GNU General Public License": "gpl",
+        mit: "mit-grant", bsd: "bsd-grant", two_clauses: "bsd-grant",
+        mit.replace("The above copyright", "No commercial use. The above copyright"): "",
+        bsd.replace("THIS SOFTWARE IS", "4. Ask first. THIS SOFTWARE IS"): "",
+    }
+    out = rows_of(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")))
+    assert [out[i]["labels"] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["HTTP://A.Example.NET/en/x?q#z", "http://example.net/de", "http://bad.com/1", "http://notexample.com/de/", "no url", None, "x://shop.org/fr/a#b", "http://bad.com#x"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)] + [(100 + i, "http://bad.com/p") for i in range(60)] + [(200 + i, "http://good.com/p") for i in range(60)], "page_id long, url string")
