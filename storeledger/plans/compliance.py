@@ -142,14 +142,14 @@ WEEE_CLASSIFY_SQL = _weee_sql()
 
 # ------------------------------------------------- weee_scope, weee_national_classify
 
-def weee_screened(products: DataFrame) -> DataFrame:
-    """(id, sku, text, in_scope, powered, large) of every product, deleted and inactive ones too."""
+def weee_screened(products: DataFrame, *more: str | Column) -> DataFrame:
+    """(id, sku, text, in_scope, powered, large) and more columns of every product, deleted and inactive ones too."""
     text, side = F.lower("name"), max_side()
     bare_furniture = _any(text, codes.WEEE_FURNITURE) & ~_any(text, codes.WEEE_POWERED_PARTS)
     feature_follows = text.rlike(f"(?s)({'|'.join(codes.WEEE_DEVICE_FURNITURE)}).*({'|'.join(codes.WEEE_DEVICE_FEATURES)})")
     heavy = F.coalesce(F.col("unit_weight_g") > codes.LARGE_WEIGHT_G, F.lit(False))
     return products.select(
-        "id", "sku", text.alias("text"),
+        "id", "sku", *more, text.alias("text"),
         (~_any(text, codes.WEEE_ACCESSORIES) & ~bare_furniture).alias("in_scope"),
         ((_any(text, codes.WEEE_LED_CARRIERS) & text.contains("led")) | feature_follows).alias("powered"),
         F.when(side == 0, heavy).otherwise(side > codes.LARGE_SIDE_M).alias("large"))
@@ -253,8 +253,24 @@ FROM p LEFT JOIN s ON s.product_id = p.id LEFT JOIN c ON c.product_id = p.id WHE
 
 # --------------------------------------------------------------- weee_declaration
 
+def declared_products(products: DataFrame, country: str) -> DataFrame:
+    """Products with a category under the country's scheme; for Germany also inactive and deleted ones."""
+    if country not in codes.WEEE_SCHEME_OF:
+        raise ValueError(f"no e-waste scheme for {country}")
+    scheme = codes.WEEE_SCHEME_OF[country]
+    name, brand = F.col("name"), F.col("brand")
+    if scheme == "DE":
+        english = F.create_map(*[F.lit(x) for pair in codes.WEEE_ENGLISH_NAMES.items() for x in pair])
+        name, brand = F.coalesce(english[name], name), F.coalesce(brand, F.lit(codes.WEEE_GERMAN_DEFAULT_BRAND))
+    else:
+        products = _live(products).filter("is_active")
+    p = weee_screened(products, name.alias("name"), brand.alias("brand"), (F.col("unit_weight_g") / F.lit(1000.0)).alias("unit_kg"))
+    return (p.select("id", "sku", "name", "brand", "unit_kg", national_category(scheme).alias("category"))
+            .filter(F.col("category").isNotNull()))
+
+
 def declaration_of(t: Tables, country: str = DECLARATION_COUNTRY, period=DECLARATION_PERIOD) -> DataFrame:
-    """Per classified product: site sales to the country in the period, credited lines, net units and kg.
+    """Per product in the country's scheme: site sales to the country in the period, credited lines, net units and kg.
 
     Sales are the storefront's orders (source_srv 'PS') delivered to the
     country; credits are the credit documents of such orders dated in the
@@ -262,9 +278,9 @@ def declaration_of(t: Tables, country: str = DECLARATION_COUNTRY, period=DECLARA
     nothing to the declaration.
     """
     to_country = (F.col("source_srv") == "PS") & (E.normalize_country("delivery_country") == country)
-    products = classified_products(t.products).filter(F.col("category").isNotNull())
+    products = declared_products(t.products, country)
     net = _net(products, _sold(t, period[0], period[1], to_country), _credited(t, period[0], period[1], to_country))
-    names = F.create_map(*[x for k, v in codes.WEEE_CATEGORY_NAMES.items() for x in (F.lit(k), F.lit(v))])
+    names = F.create_map(*[x for k, v in codes.WEEE_CATEGORY_NAMES[codes.WEEE_SCHEME_OF[country]].items() for x in (F.lit(k), F.lit(v))])
     return (net.filter(F.col("net_qty") > 0)
             .select(F.lit(country).alias("country"), "category", names[F.col("category")].alias("category_name"),
                     "id", "sku", "name", "brand", F.col("_sold_qty").cast("bigint").alias("sold_qty"),
@@ -279,25 +295,54 @@ def weee_declaration(spark: SparkSession, data_dir: str, country: str = DECLARAT
     return declaration_of(Tables(spark, data_dir), country, period)
 
 
-WEEE_DECLARATION_SQL = f"""
-WITH p AS ({WEEE_CLASSIFY_SQL}),
-o AS (SELECT id FROM sales_orders WHERE source_srv = 'PS' AND {S.country('delivery_country')} = 'Italy'),
+def _declared_sql(scheme: str) -> str:
+    def has(words):
+        return "(" + " OR ".join(f"contains(x, '{w}')" for w in words) + ")"
+
+    carriers, features = "|".join(codes.WEEE_DEVICE_FURNITURE), "|".join(codes.WEEE_DEVICE_FEATURES)
+    kinds = {k: has(words) + (f" AND NOT {has(without)}" if without else "") for k, (words, without) in codes.WEEE_KINDS.items()}
+    kinds["lithium"] = f"{has(codes.WEEE_BATTERIES)} AND {has(codes.WEEE_LITHIUM)}"
+    kinds["device"] += (f" OR ({has(codes.WEEE_LED_CARRIERS)} AND contains(x, 'led'))"
+                        f" OR regexp_matches(x, '(?s)({carriers}).*({features})')")
+    rules = ", ".join(f"CASE WHEN {kinds[kind]} THEN CASE WHEN large THEN {large} ELSE {small or 'NULL'} END END"
+                      for kind, large, small in codes.WEEE_NATIONAL_SCHEMES[scheme])
+    name, brand, kept = "name", "brand", "is_active AND NOT is_deleted"
+    if scheme == "DE":
+        english = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in codes.WEEE_ENGLISH_NAMES.items())
+        name, brand, kept = f"CASE name {english} ELSE name END", f"coalesce(brand, '{codes.WEEE_GERMAN_DEFAULT_BRAND}')", "true"
+    return (f"SELECT id, sku, {name} AS name, {brand} AS brand, unit_weight_g / 1000.0 AS unit_kg, "
+            f"(CASE WHEN NOT {has(codes.WEEE_ACCESSORIES)} AND NOT ({has(codes.WEEE_FURNITURE)} AND NOT "
+            f"{has(codes.WEEE_POWERED_PARTS)}) THEN coalesce({rules}) END)::INT AS category "
+            "FROM (SELECT *, CASE WHEN s = 0 THEN coalesce(unit_weight_g > 10000, false) ELSE s > 0.5 END AS large "
+            "FROM (SELECT *, lower(name) AS x, greatest(coalesce(long_side, 0), coalesce(short_side, 0), coalesce(height, 0)) AS s "
+            f"FROM products WHERE {kept}))")
+
+
+def declaration_sql(country: str) -> str:
+    """The declaration of a country for the default period, in SQL."""
+    scheme = codes.WEEE_SCHEME_OF[country]
+    names = " ".join(f"WHEN {k} THEN '{v}'" for k, v in codes.WEEE_CATEGORY_NAMES[scheme].items())
+    return f"""
+WITH p AS ({_declared_sql(scheme)}),
+o AS (SELECT id FROM sales_orders WHERE source_srv = 'PS' AND {S.country('delivery_country')} = '{country}'),
 s AS (SELECT l.product_id, sum(l.qty) AS q FROM order_lines l JOIN sales_orders so ON l.order_id = so.id
       WHERE so.id IN (SELECT id FROM o) AND NOT l.is_deleted AND NOT so.is_deleted
         AND so.order_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31' AND so.state NOT IN ('09') GROUP BY 1),
 c AS (SELECT bl.product_id, sum(bl.qty) AS q FROM billing_lines bl JOIN billing_docs d ON bl.document_id = d.id
       WHERE d.order_id IN (SELECT id FROM o) AND NOT bl.is_deleted AND NOT d.is_deleted AND d.type_id IN (2, 4)
         AND d.doc_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31' GROUP BY 1),
-n AS (SELECT p.*, pr.brand, coalesce(s.q, 0) AS sq, coalesce(c.q, 0) AS cq, coalesce(s.q, 0) - coalesce(c.q, 0) AS nq
-      FROM p JOIN products pr ON pr.id = p.id LEFT JOIN s ON s.product_id = p.id LEFT JOIN c ON c.product_id = p.id
-      WHERE p.category IS NOT NULL)
-SELECT 'Italy' AS country, category, CASE category {' '.join(f"WHEN {k} THEN '{v}'" for k, v in codes.WEEE_CATEGORY_NAMES.items())} END AS category_name,
+n AS (SELECT p.*, coalesce(s.q, 0) AS sq, coalesce(c.q, 0) AS cq, coalesce(s.q, 0) - coalesce(c.q, 0) AS nq
+      FROM p LEFT JOIN s ON s.product_id = p.id LEFT JOIN c ON c.product_id = p.id WHERE p.category IS NOT NULL)
+SELECT '{country}' AS country, category, CASE category {names} END AS category_name,
   id, sku, name, brand, sq::BIGINT AS sold_qty, cq::BIGINT AS credited_qty, nq::BIGINT AS net_qty,
   coalesce(unit_kg, 0.0) AS unit_kg, nq * coalesce(unit_kg, 0.0) AS total_kg
 FROM n WHERE nq > 0
 """
 
 
+WEEE_DECLARATION_SQL = declaration_sql(DECLARATION_COUNTRY)
+
+
 # ---------------------------------------------------------- weee_category_summary
 
 def weee_category_summary(spark: SparkSession, data_dir: str, country: str = DECLARATION_COUNTRY,

@@ -1,8 +1,12 @@
 """National e-waste schemes on small products."""
 
+import datetime as dt
+from types import SimpleNamespace
+
 import pytest
 
-from storeledger.plans.compliance import national_category, weee_screened
+from storeledger.plans.compliance import declaration_of, declaration_sql, national_category, weee_declaration, weee_screened
+from tests.oracle import compare, duck
 
 # name, longest side in metres, weight in grams -> in_scope, powered, large, DE, IT, ES
 PRODUCTS = [
@@ -36,3 +40,27 @@ def screened(spark):
 @pytest.mark.parametrize("i", range(len(PRODUCTS)), ids=lambda i: f"{i}-{PRODUCTS[i][0]}")
 def test_scope_and_categories(screened, i):
     assert screened[i] == PRODUCTS[i][3:]
+
+
+@pytest.mark.parametrize("country", ["Germany", "Italy", "Spain"])
+def test_declaration_matches_sql(spark, sf_mid, country):
+    rows, problems = compare(weee_declaration(spark, sf_mid, country), duck(sf_mid), declaration_sql(country))
+    assert not problems, "\n".join(problems)
+
+
+def test_declarations_follow_their_national_scheme(spark):
+    products = spark.createDataFrame(
+        [(1, "A", "Valigetta trucco con led", None, True, False), (2, "B", "Copertura per stufa", "X", True, False),
+         (3, "C", "Lampada da terra", "X", False, False), (4, "D", "Rasoio", "X", False, True)],
+        "id long, sku string, name string, brand string, is_active boolean, is_deleted boolean").selectExpr(
+        "*", "1.0D long_side", "0.0D short_side", "0.0D height", "2000 unit_weight_g")
+    day = dt.date(2026, 2, 1)
+    orders = spark.createDataFrame([(1, "PS", "Deutschland", day, "05", False), (2, "PS", "Italia", day, "05", False)],
+                                   "id long, source_srv string, delivery_country string, order_date date, state string, is_deleted boolean")
+    lines = spark.createDataFrame([(o, p, 3, 10.0, False) for o in (1, 2) for p in (1, 2, 3, 4)],
+                                  "order_id long, product_id long, qty int, total_price double, is_deleted boolean")
+    docs = spark.createDataFrame([], "id long, order_id long, type_id int, doc_date date, is_deleted boolean")
+    credited = spark.createDataFrame([], "document_id long, product_id long, qty int, gross double, is_deleted boolean")
+    tables = SimpleNamespace(products=products, sales_orders=orders, order_lines=lines, billing_docs=docs, billing_lines=credited)
+    found = {c: sorted((r.id, r.category, r.brand) for r in declaration_of(tables, c).collect()) for c in ("Germany", "Italy")}
+    assert found == {"Germany": [(1, 4, "Produceshop"), (3, 3, "X"), (4, 4, "X")], "Italy": [(1, 3, None)]}
