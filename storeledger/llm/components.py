@@ -48,3 +48,10 @@ def components(links: DataFrame) -> DataFrame:
         unsettled = roots.where("n > 1").select("node").unionAll(trees.join(higher, "root", "left_semi").select("node"))
         if unsettled.isEmpty():
             return trees
+
+
+def smallest_members(roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The smallest value in each linked node's component: node, smallest. roots come from components; nodes has each node with its value, first."""
+    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()).join(nodes, "node")
+    smallest = members.groupBy("root").agg(F.min("first").alias("smallest"))
+    return members.join(smallest, "root").select("node", "smallest")

@@ -19,15 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.llm.words import PLAIN_LOWER, find_words, pieces
 
-#: Phrases that name a licence, with their labels.
+#: Phrases whose places are counted, with their labels.
 PHRASES = (
     ("gnu general public license", "gpl"),
-    ("gnu lesser general public license", "lgpl"),
     ("apache license", "apache"),
     ("cc by", "cc-by"),
-    ("creative commons attribution", "cc-by"),
     ("mit license", "mit"),
 )
+#: More wording that names a licence. It adds to the labels but not to the places.
+MENTIONS = (
+    ("gnu lesser general public license", "lgpl"),
+    ("creative commons attribution", "cc-by"),
+)
 #: How a notice grants a licence that it names.
 GRANTS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
 #: What a notice names after such words.
@@ -140,26 +143,32 @@ def _standing(phrase: list[int], hashes: np.ndarray, left: np.ndarray) -> np.nda
 
 
 @cache
-def _compiled(phrases: tuple, templates: tuple) -> tuple[list, list]:
-    return [([_hash(w) for w in text.split()], label) for text, label in phrases], [(Automaton(text), label) for text, label in templates]
+def _compiled(phrases: tuple, mentions: tuple, templates: tuple) -> tuple[list, list, list]:
+    known, named = ([([_hash(w) for w in text.split()], label) for text, label in some] for some in (phrases, mentions))
+    return known, named, [(Automaton(text), label) for text, label in templates]
 
 
-def scan_licenses(docs: DataFrame, phrases: tuple[tuple[str, str], ...] = PHRASES, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: tuple[tuple[str, str], ...] = PHRASES, templates: tuple[tuple[str, str], ...] = TEMPLATES,
+                  mentions: tuple[tuple[str, str], ...] = MENTIONS) -> DataFrame:
     """One row per document: how many places hold a phrase (n_base), the first and last of them, the labels of the phrases and of everything
     found, and a score: 1 for a granted licence, 0.5 for a mere mention."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, automata = _compiled(phrases, templates)
+        known, named, automata = _compiled(phrases, mentions, templates)
         for piece in pieces(batches):
             words = find_words(piece.column("text"), PLAIN_LOWER)
             hashes, owners, places = words.hashes(), words.owners(), words.places()
             left = words.counts[owners] - places
-            found, base, granted = [], [set() for _ in range(piece.num_rows)], [set() for _ in range(piece.num_rows)]
+            found = []
+            base, mentioned, granted = ([set() for _ in range(piece.num_rows)] for _ in range(3))
             for phrase, label in known:
                 at = _standing(phrase, hashes, left)
                 found.append(at)
                 for owner in np.unique(owners[at]).tolist():
                     base[owner].add(label)
+            for phrase, label in named:
+                for owner in np.unique(owners[_standing(phrase, hashes, left)]).tolist():
+                    mentioned[owner].add(label)
             for automaton, label in automata:
                 for at in _standing(automaton.opening, hashes, left).tolist():
                     owner = owners[at]
@@ -173,8 +182,8 @@ def scan_licenses(docs: DataFrame, phrases: tuple[tuple[str, str], ...] = PHRASE
             first[some], last[some] = places[at[bounds[:-1][some]]], places[at[bounds[1:][some] - 1]]
             yield pa.record_batch([
                 piece.column("doc_id"), pa.array(words.counts), pa.array(number), pa.array(first, mask=~some), pa.array(last, mask=~some),
-                pa.array([",".join(sorted(x)) for x in base]), pa.array([",".join(sorted(x | y)) for x, y in zip(base, granted)]),
-                pa.array([1.0 if y else 0.5 if x else 0.0 for x, y in zip(base, granted)]),
+                pa.array([",".join(sorted(x)) for x in base]), pa.array([",".join(sorted(x | y | z)) for x, y, z in zip(base, mentioned, granted)]),
+                pa.array([1.0 if z else 0.5 if x or y else 0.0 for x, y, z in zip(base, mentioned, granted)]),
             ], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, _SCHEMA)

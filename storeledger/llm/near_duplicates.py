@@ -14,8 +14,8 @@ everything that links can reach, and its smallest doc_id stays. The steps:
 With 40 bands of 6 slots, a pair of similarity 0.8 shares a bucket with probability 1 - 5e-6.
 
 Defined results: A-Z count as a-z; a text with fewer words than a shingle has its whole sequence as its only shingle; a null or
-blank text has an empty set, is linked with nothing and stays; rows that repeat a doc_id are compared like any others; other
-columns are ignored. Sets are told apart by 64-bit hashes, and their elements compared by 40 bits.
+blank text has an empty set, is linked with nothing and stays; rows that repeat a doc_id are compared one by one, and a row without one
+stays only if its whole component has none; other columns are ignored. Sets are told apart by 64-bit hashes, and their elements compared by 40 bits.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from storeledger.llm.components import components
+from storeledger.llm.components import components, smallest_members
 from storeledger.llm.minhash import band_hashes, shingle_sets, signatures
 from storeledger.llm.words import SPACED_LOWER, find_words, mix, pieces
 from storeledger.session import written
@@ -49,9 +49,9 @@ def _sketch(size: int):
             signature = signatures(elements, first, SLOTS)
             bands = band_hashes(signature, BANDS).view(np.int64)
             yield pa.record_batch([
-                piece.column("doc_id"), pa.array(np.diff(first)), pa.array(_set_ids(elements, first)),
+                piece.column("doc_id"), piece.column("text_hash"), pa.array(np.diff(first)), pa.array(_set_ids(elements, first)),
                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(bands) * BANDS + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel())),
-            ], ["doc_id", "n_shingles", "set_id", "bands"])
+            ], ["doc_id", "text_hash", "n_shingles", "set_id", "bands"])
 
     return sketch
 
@@ -157,33 +157,54 @@ def _hidden_links(shared: DataFrame, roots: DataFrame, compared: DataFrame, perc
     return meetings.groupBy("bucket", "low", "high").applyInArrow(_across(percent), "a long, b long").distinct()
 
 
+def _hash(text: Column | str = "text") -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept, true for the document that stays of each component."""
-    texts = docs.select("doc_id", "text")
-    sketched = written(texts.mapInArrow(_sketch(shingle), "doc_id long, n_shingles long, set_id long, bands array<long>"), "sketches")
-    classes = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    classes = sketched.join(classes, [sketched.set_id == classes.set_id, sketched.doc_id.eqNullSafe(classes.doc_id)], "left_semi").dropDuplicates(["set_id"])
+    """One row per document: doc_id, text_hash (of its whole text), n_shingles, component_id and kept, true for the document that stays of each component."""
+    texts = docs.select("doc_id", "text", _hash().alias("text_hash"))
+    sketched = written(texts.mapInArrow(_sketch(shingle), "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"), "sketches")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    classes = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min(row).alias("first"), F.any_value("bands").alias("bands"))
     classes = written(classes, "classes")
 
     banded = classes.select("set_id", F.explode("bands").alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = written(banded.join(leaders, "bucket").select("bucket", "set_id", "leader"), "buckets")
-    nodes = classes.join(shared.select("set_id").distinct(), "set_id", "left_semi").select(F.col("doc_id").alias("node_id"), F.col("set_id").alias("node"))
-    sets = texts.join(nodes, texts.doc_id.eqNullSafe(nodes.node_id), "left_semi").mapInArrow(_sets(shingle), "set_id long, elements binary")
-    sets = written(sets, "sets")
+    nodes = classes.join(shared.select("set_id").distinct(), "set_id", "left_semi").select("first.*")
+    same = texts.doc_id.eqNullSafe(nodes.doc_id) & (texts.text_hash == nodes.text_hash)
+    sets = texts.join(nodes, same, "left_semi").mapInArrow(_sets(shingle), "set_id long, elements binary")
+    # Rows that repeat both id and text would otherwise be compared once for each pair of them.
+    sets = written(sets.dropDuplicates(["set_id"]), "sets")
 
     compared = _compared(shared, sets, percent)
     roots = components(compared.where("linked").select("leader", "set_id"))
     roots = components(_hidden_links(shared, roots, compared, percent).unionAll(roots.toDF("a", "b")))
 
-    grouped = sketched.select("doc_id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
-    smallest = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("smallest")), F.col("doc_id"))
-    return (grouped.join(smallest, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    linked = smallest_members(roots, classes.select(F.col("set_id").alias("node"), "first")).withColumnRenamed("node", "set_id")
+    named = classes.join(linked, "set_id", "left").select("set_id", F.coalesce("smallest", "first").alias("first"))
+    grouped = sketched.select("doc_id", "text_hash", "n_shingles", "set_id").join(named, "set_id", "left")
+    kept = F.col("first").isNull() | row.eqNullSafe(F.col("first"))
+    return grouped.select("doc_id", "text_hash", "n_shingles", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"), kept.alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows that stay: one of each component, and all without words. Rows are told apart by doc_id and text, so a repeated id takes no other text with it."""
+    groups = written(near_duplicate_groups(docs, shingle, percent), "near-duplicates").where("n_shingles > 0")
+
+    def among(keys: DataFrame) -> Column:
+        return docs.doc_id.eqNullSafe(keys.doc_id) & (_hash(docs.text) == keys.text_hash)
+
+    gone = groups.where("not kept").select("doc_id", "text_hash")
+    left = docs.join(gone, among(gone), "left_anti")
+    again = groups.where("kept").groupBy("doc_id", "text_hash").count().where("count > 1")
+    if again.isEmpty():
+        return left
+    return left.join(again, among(again), "left_anti").unionAll(left.join(again, among(again), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every stored document, over pairs of words."""
-    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), shingle=2)
+    groups = near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), shingle=2)
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -27,7 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storeledger.llm.components import components
+from storeledger.llm.components import components, smallest_members
 from storeledger.session import written
 
 #: Members of a bucket that one task compares with each other or with as many others.
@@ -165,11 +165,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 5, distance: int = 4) -> Data
     prints = written(simhash_fingerprints(docs, shingle), "fingerprints")
     classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "classes")
     roots = components(close_fingerprints(classes, distance))
-    # Roots stand for themselves; classes without links are in no component but their own.
-    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    members = members.join(classes.withColumnRenamed("fingerprint", "node"), "node")
-    smallest = members.groupBy("root").agg(F.min("first").alias("smallest"))
-    linked = members.join(smallest, "root").select(F.col("node").alias("fingerprint"), "smallest")
+    linked = smallest_members(roots, classes.withColumnRenamed("fingerprint", "node")).withColumnRenamed("node", "fingerprint")
     named = classes.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 

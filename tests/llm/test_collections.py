@@ -161,6 +161,20 @@ def test_license_notices(spark):
                      4: (0, None, None, "", "", 0.0), 5: (3, 0, 4, "apache", "apache", 0.5), 6: (0, None, None, "", "", 0.0), 7: (0, None, None, "", "", 0.0)}
 
 
+def test_places_of_license_phrases(spark):
+    rng = random.Random(4)
+    known = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    pieces = [*known, "GNU Lesser General Public License", "creative commons attribution", "the", "Apache-License", "cc", "by", "gnu", None]
+    texts = [" ".join(p or "é" for p in rng.choices(pieces, k=rng.randrange(12))) for _ in range(200)]
+    out = rows_of(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        words = plain(text)
+        at = sorted((p, label) for phrase, label in known.items() for p in range(len(words)) if words[p : p + len(phrase.split())] == phrase.split())
+        r = out[i]
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"]) == (len(words), len(at), at[0][0] if at else None, at[-1][0] if at else None)
+        assert r["base_labels"] == ",".join(sorted({label for _, label in at})) and set(filter(None, r["base_labels"].split(","))) <= set(r["labels"].split(","))
+
+
 def test_standard_license_notices(spark):
     mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the
         "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -229,6 +243,16 @@ def test_fingerprints_add_up(spark):
     assert first["same"] and first["rest"] and first["near"] == 1.0 and first["far"] < 0.5 and second["same"]
 
 
+def test_fingerprints_of_texts_with_very_many_lines(spark):
+    many = 100_000
+    texts = spark.createDataFrame([("\n".join(["same"] * many), "same", "\n".join(["same"] * (many - 1))),
+                                   ("\n".join(map(str, range(many))), "7", "\n".join(str(i) for i in reversed(range(many)) if i != 7))], "a string, b string, c string")
+    sums = texts.select(*(fingerprints.paragraph_sums(F.col(x)).alias(x) for x in "abc")).cache()
+    a, b, c = (F.col(x) for x in "abc")
+    for r in sums.select((fingerprints.combined(a, b, -1) == c).alias("less"), (fingerprints.combined(c, b) == a).alias("more"), fingerprints.likeness(a, c).alias("near")).collect():
+        assert r["less"] and r["more"] and r["near"] > 0.99
+
+
 def test_pieces_match_the_library_and_restore_texts(spark, docs):
     library = pytest.importorskip("sentencepiece")
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -248,6 +272,24 @@ def test_prepared_documents_hold_the_text_read_back_from_their_ids(spark, docs):
     assert Counter((r["doc_id"], r["text"]) for r in out) == Counter((r["doc_id"], r["text"]) for r in docs.collect())
 
 
+def test_stages_keep_other_columns_and_rows_that_share_an_id(spark):
+    """Names that the operators use for their own results; the texts are made up."""
+    shared = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, shared), (2, shared + " end"), (2, "A text of its own."), (3, "Twice."), (3, "Twice."), (None, None), (5, "")]
+    names = ["n_words", "score", "hits", "items", "ids", "rest", "n_chars", "text_hash"]
+    docs = spark.createDataFrame([(*r, *(f"{n}-{r[0]}" for n in names)) for r in rows], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    labels, benchmark = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")
+    for table in (docs, docs.where("false")):
+        out = corpus_pipeline.without_toxic(table, labels)
+        out = corpus_pipeline.without_repeated_passages(without_near := near_duplicates.without_near_duplicates(out))
+        out = corpus_pipeline.without_benchmark(out, benchmark)
+        assert out.columns == docs.columns == without_near.columns
+        found = corpus_pipeline.to_pieces(spark, out, "").collect()
+        if table is docs:
+            assert Counter((r["doc_id"], r["text"]) for r in found) == Counter([(1, shared), (2, "A text of its own."), (3, "Twice."), (None, None), (5, "")])
+        assert all(r[n] == f"{n}-{r['doc_id']}" for r in found for n in names if n != "n_chars") and (table is docs or not found)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert substring_dedup.remove_repeated_passages(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
