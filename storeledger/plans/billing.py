@@ -17,6 +17,7 @@ from ..functions import codes
 from ..functions import expressions as E
 from ..functions import sql as S
 from ..operators.relational import ordered_list, top_n_per_group
+from ..session import delivers
 from ..sources.tables import Tables
 
 DAY = codes.DEFAULT_DAY
@@ -38,6 +39,12 @@ def _order_attrs(orders: DataFrame, *cols) -> DataFrame:
 
 # ---------------------------------------------------------------- invoice_lines
 
+def write_invoice_lines(df: DataFrame, path: str) -> None:
+    """One semicolon-separated file set with header."""
+    df.write.mode("overwrite").option("header", True).option("sep", ";").csv(path)
+
+
+@delivers(write_invoice_lines)
 def invoice_lines(spark: SparkSession, data_dir: str, start: dt.date = MONTH_START,
                   end: dt.date = MONTH_END) -> DataFrame:
     """Billed lines of a period with document, channel and country, amounts as stored."""
@@ -54,11 +61,6 @@ def invoice_lines(spark: SparkSession, data_dir: str, start: dt.date = MONTH_STA
         E.money("tax").alias("tax"), E.money("tax_rate").alias("tax_rate"), E.money("gross").alias("gross"))
 
 
-def write_invoice_lines(df: DataFrame, path: str) -> None:
-    """One semicolon-separated file set with header."""
-    df.write.mode("overwrite").option("header", True).option("sep", ";").csv(path)
-
-
 INVOICE_LINES_SQL = f"""
 SELECT bl.id AS line_id, bl.document_id, d.full_number, d.doc_date, d.type_id, o.channel_name,
   {S.country('d.destination_country')} AS country, trim(d.payment_method) AS payment_method, d.customer_name,
@@ -138,6 +140,12 @@ def revenue_ledger_of(docs: DataFrame, orders: DataFrame, start: dt.date, end: d
         E.money(E.signed_amount("total")).alias("gross"))
 
 
+def write_revenue_ledger(df: DataFrame, path: str) -> None:
+    """One semicolon-separated CSV folder per month, with header."""
+    df.write.mode("overwrite").partitionBy("month").option("header", True).option("sep", ";").csv(path)
+
+
+@delivers(write_revenue_ledger)
 def revenue_ledger(spark: SparkSession, data_dir: str, start: dt.date = MONTH_START,
                    end: dt.date = MONTH_END) -> DataFrame:
     """One signed row per live billing document of the period."""
@@ -145,11 +153,6 @@ def revenue_ledger(spark: SparkSession, data_dir: str, start: dt.date = MONTH_ST
     return revenue_ledger_of(t.billing_docs, t.sales_orders, start, end)
 
 
-def write_revenue_ledger(df: DataFrame, path: str) -> None:
-    """One semicolon-separated CSV folder per month, with header."""
-    df.write.mode("overwrite").partitionBy("month").option("header", True).option("sep", ";").csv(path)
-
-
 def _signed_sql(c: str) -> str:
     return f"(CASE WHEN d.type_id IN (2, 4) THEN -abs({c}) ELSE {c} END)::DECIMAL(18,2)"
 
@@ -203,6 +206,12 @@ def _to_invoice(orders: DataFrame, since: dt.date) -> DataFrame:
     return _live(orders).filter((F.col("billing_state") == "10") & (F.col("order_date") >= F.lit(since)))
 
 
+def write_unbilled_orders(df: DataFrame, path: str) -> None:
+    """Cancelled and active orders as separate outputs (status=cancelled, status=active)."""
+    df.write.mode("overwrite").partitionBy("status").parquet(path)
+
+
+@delivers(write_unbilled_orders)
 def unbilled_orders(spark: SparkSession, data_dir: str, since: dt.date = SINCE) -> DataFrame:
     """Orders waiting to be invoiced, split into cancelled and active."""
     o = _to_invoice(Tables(spark, data_dir).sales_orders, since)
@@ -212,11 +221,6 @@ def unbilled_orders(spark: SparkSession, data_dir: str, since: dt.date = SINCE)
                     F.when(F.col("state") == "00", "cancelled").otherwise("active").alias("status"))
 
 
-def write_unbilled_orders(df: DataFrame, path: str) -> None:
-    """Cancelled and active orders as separate outputs (status=cancelled, status=active)."""
-    df.write.mode("overwrite").partitionBy("status").parquet(path)
-
-
 UNBILLED_ORDERS_SQL = f"""
 SELECT id, number, order_date, total::DECIMAL(18,2) AS total, state, payment_state, channel_name,
   trim(payment_method) AS payment_method, customer_name, {S.country('delivery_country')} AS country,
@@ -333,6 +337,11 @@ WHERE o.order_date >= DATE '2026-01-01'
 
 # --------------------------------------------------------------- vat_check_queue
 
+def write_vat_check_queue(df: DataFrame, path: str) -> None:
+    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", ";").csv(path)
+
+
+@delivers(write_vat_check_queue)
 def vat_check_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents held for a VAT-number check, with the tax id to verify."""
     d = _live(Tables(spark, data_dir).billing_docs).filter(F.col("state") == codes.VAT_CHECK_STATE)
@@ -344,10 +353,6 @@ def vat_check_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         E.money("total").alias("total"))
 
 
-def write_vat_check_queue(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", ";").csv(path)
-
-
 VAT_CHECK_QUEUE_SQL = """
 SELECT id, full_number, doc_date, customer_name,
   coalesce(nullif(trim(vat_number), ''), nullif(trim(fiscal_code), '')) AS tax_id,
@@ -360,6 +365,12 @@ FROM billing_docs WHERE NOT is_deleted AND state = '20'
 
 # --------------------------------------------------------- reverse_charge_refunds
 
+def write_reverse_charge_refunds(df: DataFrame, path: str) -> None:
+    """Site and marketplace rows as separate outputs."""
+    df.write.mode("overwrite").partitionBy("segment").parquet(path)
+
+
+@delivers(write_reverse_charge_refunds)
 def reverse_charge_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-rated invoices of orders charged VAT: amount still due back, open or settled."""
     t = Tables(spark, data_dir)
@@ -378,11 +389,6 @@ def reverse_charge_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
         E.money("refunded").alias("refunded"), "due", "status")
 
 
-def write_reverse_charge_refunds(df: DataFrame, path: str) -> None:
-    """Site and marketplace rows as separate outputs."""
-    df.write.mode("overwrite").partitionBy("segment").parquet(path)
-
-
 REVERSE_CHARGE_REFUNDS_SQL = """
 WITH j AS (
   SELECT d.id, d.full_number, d.order_number, o.source_srv, o.total AS ot, d.total AS it, o.total_refunded AS rf,

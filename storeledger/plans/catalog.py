@@ -19,6 +19,7 @@ from ..functions import expressions as E
 from ..functions import sql as S
 from ..operators.relational import latest_per_key, pareto_flag, top_k
 from ..operators.stock import current_stock, current_stock_by_warehouse
+from ..session import delivers
 from ..sources.tables import Tables
 
 DAY = codes.DEFAULT_DAY
@@ -45,6 +46,33 @@ _SHOP_PRICE_SQL = """(CASE WHEN reduction_type = 'amount' THEN shop_base_price +
   ELSE shop_base_price + variant_price_impact END)"""
 
 
+# -------------------------------------------------------------- storefront_stock
+
+def storefront_stock_of(products: DataFrame) -> DataFrame:
+    """Per SKU, total_stock over all its products and on_sale_stock, that of the product that the shop sells under it.
+
+    A base product and its variants may share a SKU. Forecasts need everything in stock; what is on sale is the active variant's
+    stock, else the active base product's.
+    """
+    listed = _live(products).filter(F.col("shop_stock").isNotNull()).withColumn("sku", F.upper("sku")).filter(F.trim("sku") != "")
+    # An active row goes before any other, a variant before a base product, then the latest id.
+    rank = F.struct("is_active", (F.col("shop_variant_id") != 0).alias("variant"), "id")
+    best = listed.groupBy("sku").agg(F.sum("shop_stock").cast("long").alias("total_stock"), F.max_by(F.struct("is_active", "shop_stock"), rank).alias("best"))
+    return best.select("sku", "total_stock", F.when(F.col("best.is_active"), F.col("best.shop_stock")).cast("long").alias("on_sale_stock"))
+
+
+def storefront_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storefront's stock of every SKU."""
+    return storefront_stock_of(Tables(spark, data_dir).products)
+
+
+STOREFRONT_STOCK_SQL = """
+WITH p AS (SELECT upper(sku) AS sku, id, shop_stock, is_active, shop_variant_id <> 0 AS variant
+           FROM products WHERE NOT is_deleted AND shop_stock IS NOT NULL AND trim(sku) <> '')
+SELECT sku, sum(shop_stock)::BIGINT AS total_stock, arg_max(shop_stock, (variant, id)) FILTER (is_active)::BIGINT AS on_sale_stock FROM p GROUP BY sku
+"""
+
+
 # ------------------------------------------------------------------ sku_profile
 
 def sku_profile(spark: SparkSession, data_dir: str, since: dt.date = PROFILE_SINCE) -> DataFrame:
@@ -144,6 +172,12 @@ def price_lookup(requests: DataFrame, prices: DataFrame) -> DataFrame:
     ).orderBy(F.col("price").asc_nulls_last(), "sku")
 
 
+def write_price_answers(answers: DataFrame, path: str) -> None:
+    """The answers as one CSV file set with header, cheapest first and those without a price last."""
+    answers.orderBy(F.col("price").asc_nulls_last(), "sku").write.option("header", True).csv(path)
+
+
+@delivers(write_price_answers)
 def catalog_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop price and status of every SKU that stands on an order line."""
     return price_lookup(Tables(spark, data_dir).order_lines, storefront_prices(spark, data_dir))
@@ -160,6 +194,12 @@ FROM r LEFT JOIN p ON upper(trim(p.sku)) = r.sku
 
 # ------------------------------------------------------------ stockout_forecast
 
+def write_stockout_forecast(df: DataFrame, path: str) -> None:
+    """The forecast list for pricing review, one CSV file set with header, soonest first."""
+    df.orderBy("stockout_date", "id").write.mode("overwrite").option("header", True).csv(path)
+
+
+@delivers(write_stockout_forecast)
 def stockout_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = DAY, horizon: int = 14,
                       window_days: int = 30) -> DataFrame:
     """Active products whose shop stock lasts at most ``horizon`` days at the recent sales pace."""
@@ -178,11 +218,6 @@ def stockout_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = DAY,
         E.money("sale_price").alias("price"))
 
 
-def write_stockout_forecast(df: DataFrame, path: str) -> None:
-    """The forecast list for pricing review, one CSV file set with header, soonest first."""
-    df.orderBy("stockout_date", "id").write.mode("overwrite").option("header", True).csv(path)
-
-
 STOCKOUT_FORECAST_SQL = """
 WITH u AS (SELECT upper(trim(l.sku)) AS sku, sum(l.qty) AS units FROM order_lines l JOIN sales_orders o ON l.order_id = o.id
            WHERE o.order_date BETWEEN DATE '2026-03-31' AND DATE '2026-04-30' AND o.state NOT IN ('CA', 'AN')
@@ -196,6 +231,12 @@ SELECT id, sku, shop_stock, units::BIGINT AS units, days, DATE '2026-04-30' + fl
 
 # ---------------------------------------------------------- transport_incidence
 
+def write_transport_incidence(df: DataFrame, path: str) -> None:
+    """One output folder per warehouse (partitioned by warehouse_id)."""
+    df.write.mode("overwrite").partitionBy("warehouse_id").parquet(path)
+
+
+@delivers(write_transport_incidence)
 def transport_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transport cost over price for items in stock per warehouse, with lifetime units."""
     t = Tables(spark, data_dir)
@@ -210,11 +251,6 @@ def transport_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("lifetime_units", F.lit(0)).cast("bigint").alias("lifetime_units"))
 
 
-def write_transport_incidence(df: DataFrame, path: str) -> None:
-    """One output folder per warehouse (partitioned by warehouse_id)."""
-    df.write.mode("overwrite").partitionBy("warehouse_id").parquet(path)
-
-
 TRANSPORT_INCIDENCE_SQL = """
 WITH s AS (SELECT product_id, warehouse_id, arg_max(final_qty, snapshot_date) AS stock,
              arg_max(warehouse_name, snapshot_date) AS warehouse_name
@@ -415,6 +451,12 @@ INVENTORY_POSITION_SQL = f"WITH {_POSITION_SQL} SELECT id, sku, supplier_id, phy
 
 # ------------------------------------------------------------ replenishment_plan
 
+def write_import_list(plan: DataFrame, path: str) -> None:
+    """The import list: products to order, one folder per supplier."""
+    plan.filter(F.col("order_qty") > 0).write.mode("overwrite").partitionBy("supplier_id").parquet(path)
+
+
+@delivers(write_import_list)
 def replenishment_plan(spark: SparkSession, data_dir: str, as_of: dt.date = DAY, demand_days: int = 30,
                        cover_days: int = 30, safety_days: int = 10, buffer_share: float = 0.15,
                        pareto_share: float = 0.8) -> DataFrame:
@@ -453,11 +495,6 @@ def replenishment_plan(spark: SparkSession, data_dir: str, as_of: dt.date = DAY,
                     order_qty.cast("bigint").alias("order_qty")))
 
 
-def write_import_list(plan: DataFrame, path: str) -> None:
-    """The import list: products to order, one folder per supplier."""
-    plan.filter(F.col("order_qty") > 0).write.mode("overwrite").partitionBy("supplier_id").parquet(path)
-
-
 REPLENISHMENT_PLAN_SQL = f"""
 WITH {_POSITION_SQL},
 d AS (SELECT l.product_id, sum(l.qty) AS sold FROM order_lines l JOIN sales_orders o ON l.order_id = o.id
@@ -515,22 +552,30 @@ SELECT id, sku, is_composite, stock::BIGINT AS stock FROM a WHERE stock IS NULL
 
 # -------------------------------------------------------- supplier invoice check
 
-INVOICE_LINE_COLUMNS = ("supplier_id", "invoice_number", "invoice_date", "sku", "qty", "invoice_price")
+INVOICE_COLUMNS = ("id", "supplier_id", "invoice_number", "invoice_date", "sku", "qty", "unit_price", "currency")
 
 
-def supplier_price_list(purchase_lines: DataFrame) -> DataFrame:
-    """Each supplier's current price list: per product, the price on its latest live purchase-order line.
+def article_key(sku) -> F.Column:
+    """An article code as catalog and suppliers can be compared by it: upper case, without any spaces."""
+    return E.normalize_sku(F.regexp_replace(sku, r"\s", ""))
 
-    One max_by aggregate per (supplier, product): a partial aggregate per map
-    task, then one shuffle on the pair key, so a product bought very often
-    costs no more than one that is bought once.
+
+def lists_in_force(supplier_prices: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The date of the price list in force for each supplier and invoice date: the latest one not withdrawn, up to that day.
+
+    Only dates are compared here, a few lists with the days that have invoices, so neither prices nor invoice lines are multiplied.
     """
-    live = purchase_lines.filter(~F.col("is_deleted") & ~F.col("po_is_deleted") & (F.col("po_state") != "00"))
-    return latest_per_key(live, ["supplier_id", "product_id"], ["po_date", "po_id", "id"],
-                          ["price_fob", "currency", "po_number", "po_date"]).select(
-        "supplier_id", "product_id", F.col("price_fob").alias("list_price"),
-        F.col("currency").alias("list_currency"), F.col("po_number").alias("list_po"),
-        F.col("po_date").alias("list_date"))
+    lists = supplier_prices.filter(~F.col("list_is_deleted")).select("supplier_id", "list_date").distinct()
+    days = invoices.select("supplier_id", "invoice_date").distinct()
+    return (days.join(lists, "supplier_id").filter("list_date <= invoice_date")
+            .groupBy("supplier_id", "invoice_date").agg(F.max("list_date").alias("list_date")))
+
+
+def list_prices(supplier_prices: DataFrame) -> DataFrame:
+    """One price per list and product. Where a list names a product twice, the later row counts."""
+    live = supplier_prices.filter(~F.col("list_is_deleted") & ~F.col("is_deleted"))
+    return latest_per_key(live, ["supplier_id", "list_date", "product_id"], ["id"], ["net_price", "currency"]).select(
+        "supplier_id", "list_date", "product_id", F.col("net_price").alias("list_price"), F.col("currency").alias("list_currency"))
 
 
 def _sold_in_period(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
@@ -562,25 +607,25 @@ def _sold_before_each_date(t: Tables, keys: DataFrame, period_days: int) -> Data
             .groupBy("product_id", "invoice_date").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("sold_qty")))
 
 
-def check_supplier_invoices(spark: SparkSession, data_dir: str, invoice_lines: DataFrame,
-                            period_days: int = 7, start: dt.date | None = None,
-                            end: dt.date | None = None) -> DataFrame:
-    """Check supplier invoice lines against the price list and against what was sold.
+def check_supplier_invoices(t: Tables, invoices: DataFrame, article_codes: DataFrame | None = None, period_days: int = 7,
+                            start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Every supplier invoice line beside the price agreed for that day and the units sold in the check period.
 
-    ``invoice_lines`` has one row per invoiced line: supplier_id,
-    invoice_number, invoice_date, sku, qty and invoice_price. Each line gets
-    the price of its SKU on the supplier's current list (null when the
-    supplier never listed it) and the difference, and the units of the
-    product sold on live orders in the check period: ``start`` to ``end``
-    when given, else the ``period_days`` days up to the invoice date. A SKU
-    unknown to the catalog has no product and sells nothing. Every invoice
-    line is kept, repeated lines included.
+    The article is found by the catalog's SKU, however the supplier typed it, or by the supplier's own code where ``article_codes``
+    (supplier_id, sku, product_id) knows it. The price is that of the list in force on the invoice date; a product that this list
+    lacks has none, even if an older list named it. Prices in different currencies are not compared. The period is ``start`` to
+    ``end`` when given, else the ``period_days`` days up to the invoice date.
     """
-    t = Tables(spark, data_dir)
-    lines = invoice_lines.select(*INVOICE_LINE_COLUMNS).withColumn("sku_key", E.normalize_sku("sku"))
-    catalog = t.products.select(F.col("sku").alias("sku_key"), F.col("id").alias("product_id"))
-    lines = lines.join(catalog, "sku_key", "left")
-    lines = lines.join(supplier_price_list(t.purchase_lines), ["supplier_id", "product_id"], "left")
+    lines = invoices.select(*INVOICE_COLUMNS).withColumn("article", article_key("sku"))
+    catalog = t.products.select(article_key("sku").alias("article"), "id").groupBy("article").agg(F.min("id").alias("product_id"))
+    lines = lines.join(catalog, "article", "left")
+    if article_codes is not None:
+        own = article_codes.select("supplier_id", article_key("sku").alias("article"), F.col("product_id").alias("own_id")) \
+            .groupBy("supplier_id", "article").agg(F.min("own_id").alias("own_id"))
+        lines = lines.join(own, ["supplier_id", "article"], "left").withColumn("product_id", F.coalesce("product_id", "own_id")).drop("own_id")
+    prices = t.supplier_prices
+    lines = (lines.join(lists_in_force(prices, invoices), ["supplier_id", "invoice_date"], "left")
+             .join(list_prices(prices), ["supplier_id", "list_date", "product_id"], "left"))
     if start is not None or end is not None:
         if start is None or end is None:
             raise ValueError("give both start and end, or neither")
@@ -591,11 +636,39 @@ def check_supplier_invoices(spark: SparkSession, data_dir: str, invoice_lines: D
         lines = (lines.join(_sold_before_each_date(t, keys, period_days), ["product_id", "invoice_date"], "left")
                  .withColumn("period_start", F.date_sub("invoice_date", period_days))
                  .withColumn("period_end", F.col("invoice_date")))
-    sold = F.when(F.col("product_id").isNull(), F.lit(0)).otherwise(F.coalesce("sold_qty", F.lit(0)))
+    difference = F.when(F.col("currency") == F.col("list_currency"), F.col("unit_price") - F.col("list_price")).cast("decimal(18,4)")
+    finding = (F.when(F.col("article").isNull(), "no article").when(F.col("product_id").isNull(), "unknown article")
+               .when(F.col("list_price").isNull(), "not on the list").when(difference.isNull(), "other currency")
+               .when(difference > 0, "above the list").when(difference < 0, "below the list").otherwise("as listed"))
     return lines.select(
-        "supplier_id", "invoice_number", "invoice_date", "sku", "product_id",
-        F.col("invoice_price").cast("decimal(18,4)").alias("invoice_price"), "list_price", "list_currency",
-        (F.col("invoice_price").cast("decimal(18,4)") - F.col("list_price")).alias("price_diff"),
-        F.col("qty").cast("bigint").alias("invoice_qty"), sold.cast("bigint").alias("sold_qty"),
-        (F.col("qty").cast("bigint") - sold.cast("bigint")).alias("qty_over_sold"),
-        "period_start", "period_end")
+        "id", "supplier_id", "invoice_number", "invoice_date", "sku", "product_id", "qty", "unit_price", "currency",
+        "list_date", "list_price", "list_currency", difference.alias("price_diff"), (difference * F.col("qty")).cast("decimal(18,4)").alias("total_diff"),
+        finding.alias("finding"), F.coalesce("sold_qty", F.lit(0)).cast("bigint").alias("sold_qty"), "period_start", "period_end")
+
+
+def supplier_invoice_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored supplier invoices against the price lists in force and the week's sales."""
+    t = Tables(spark, data_dir)
+    return check_supplier_invoices(t, t.supplier_invoices)
+
+
+SUPPLIER_INVOICE_CHECK_SQL = """
+WITH inv AS (SELECT *, nullif(nullif(upper(regexp_replace(sku, '\\s', '', 'g')), ''), '0') AS article FROM supplier_invoices),
+p AS (SELECT upper(regexp_replace(sku, '\\s', '', 'g')) AS article, min(id) AS product_id FROM products GROUP BY 1),
+k AS (SELECT inv.*, p.product_id, (SELECT max(list_date) FROM supplier_prices sp WHERE sp.supplier_id = inv.supplier_id
+        AND NOT list_is_deleted AND list_date <= inv.invoice_date) AS list_date FROM inv LEFT JOIN p USING (article)),
+pl AS (SELECT supplier_id, list_date, product_id, arg_max(net_price, id) AS list_price, arg_max(currency, id) AS list_currency
+       FROM supplier_prices WHERE NOT list_is_deleted AND NOT is_deleted GROUP BY ALL),
+s AS (SELECT k.id, sum(l.qty) AS sold FROM k JOIN order_lines l ON l.product_id = k.product_id JOIN sales_orders o ON o.id = l.order_id
+      WHERE NOT l.is_deleted AND NOT o.is_deleted AND o.order_date BETWEEN k.invoice_date - 7 AND k.invoice_date GROUP BY 1),
+d AS (SELECT k.*, pl.list_price, pl.list_currency, CASE WHEN k.currency = pl.list_currency THEN k.unit_price - pl.list_price END AS diff,
+             coalesce(s.sold, 0)::BIGINT AS sold_qty
+      FROM k LEFT JOIN pl ON pl.supplier_id = k.supplier_id AND pl.list_date = k.list_date AND pl.product_id = k.product_id
+      LEFT JOIN s ON s.id = k.id)
+SELECT id, supplier_id, invoice_number, invoice_date, sku, product_id, qty, unit_price, currency, list_date, list_price, list_currency,
+  diff AS price_diff, diff * qty AS total_diff,
+  CASE WHEN article IS NULL THEN 'no article' WHEN product_id IS NULL THEN 'unknown article' WHEN list_price IS NULL THEN 'not on the list'
+       WHEN diff IS NULL THEN 'other currency' WHEN diff > 0 THEN 'above the list' WHEN diff < 0 THEN 'below the list' ELSE 'as listed' END AS finding,
+  sold_qty, invoice_date - 7 AS period_start, invoice_date AS period_end
+FROM d
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import codes
 from ..functions import expressions as E
 from ..functions import sql as S
+from ..session import delivers
 from ..sources.tables import Tables
 
 YEAR_START = dt.date(2026, 1, 1)
@@ -61,6 +62,12 @@ def _all(text: Column, groups: list[list[str]]) -> Column:
     return cond
 
 
+def write_customs_items(df: DataFrame, path: str) -> None:
+    """The item list enriched with customs code and unit flag, one CSV file set with header."""
+    df.orderBy("id").write.mode("overwrite").option("header", True).csv(path)
+
+
+@delivers(write_customs_items)
 def customs_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customs tariff code and additional-unit flag of every live product."""
     p = _live(Tables(spark, data_dir).products).withColumn("rule", customs_rule(customs_text()))
@@ -68,11 +75,6 @@ def customs_codes(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("rule.unit").cast("int").alias("unit_flag"))
 
 
-def write_customs_items(df: DataFrame, path: str) -> None:
-    """The item list enriched with customs code and unit flag, one CSV file set with header."""
-    df.orderBy("id").write.mode("overwrite").option("header", True).csv(path)
-
-
 def _customs_sql() -> str:
     text = ("upper(CASE WHEN length(name) < 15 THEN trim(name || ' ' || replace(replace(replace(coalesce("
             "description_html, ''), '<p>', ''), '</p>', ' '), '<br />', ' ')) ELSE name END)")
@@ -223,6 +225,12 @@ def _net(products: DataFrame, sold: DataFrame, credited: DataFrame) -> DataFrame
             .withColumn("total_kg", F.col("net_qty").cast("double") * F.col("unit_kg")))
 
 
+def write_weee_register(df: DataFrame, path: str) -> None:
+    """The e-waste register of the period, one folder per category."""
+    df.write.mode("overwrite").partitionBy("category").parquet(path)
+
+
+@delivers(write_weee_register)
 def weee_net_sales(spark: SparkSession, data_dir: str, since: dt.date = YEAR_START) -> DataFrame:
     """Net units, value and weight sold since a date per e-waste-classified product."""
     t = Tables(spark, data_dir)
@@ -233,11 +241,6 @@ def weee_net_sales(spark: SparkSession, data_dir: str, since: dt.date = YEAR_STA
                       "unit_kg", "total_kg")
 
 
-def write_weee_register(df: DataFrame, path: str) -> None:
-    """The e-waste register of the period, one folder per category."""
-    df.write.mode("overwrite").partitionBy("category").parquet(path)
-
-
 WEEE_NET_SALES_SQL = f"""
 WITH p AS ({WEEE_CLASSIFY_SQL}),
 s AS (SELECT l.product_id, sum(l.qty) AS q, sum(l.total_price) AS v FROM order_lines l JOIN sales_orders o ON l.order_id = o.id

@@ -16,6 +16,7 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, Str
                                TimestampNTZType)
 
 from ..operators.relational import top_k
+from ..session import delivers
 from ..sources.tables import Tables
 
 # Declared layout of landed helpdesk tickets (nested thread list).
@@ -72,17 +73,18 @@ def flatten_threads(tickets: DataFrame) -> DataFrame:
         F.length("th.content").cast("int").alias("content_chars"))
 
 
-def ticket_thread_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed tickets as one row per thread, for search and timelines."""
-    return flatten_threads(read_tickets(spark, Tables(spark, data_dir).path("tickets")))
-
-
 def write_threads(threads: DataFrame, path: str) -> None:
     """The thread table, partitioned by the ticket's creation month."""
     (threads.withColumn("ticket_month", F.date_format("ticket_created_at", "yyyy-MM"))
      .write.mode("overwrite").partitionBy("ticket_month").parquet(path))
 
 
+@delivers(write_threads)
+def ticket_thread_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed tickets as one row per thread, for search and timelines."""
+    return flatten_threads(read_tickets(spark, Tables(spark, data_dir).path("tickets")))
+
+
 TICKET_THREAD_FLATTEN_SQL = """
 WITH t AS (SELECT id, ticket_number, created_at, department, status, subject,
              CASE WHEN trim(order_number) <> '' THEN trim(order_number) END AS order_number, threads FROM tickets),

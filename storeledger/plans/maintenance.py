@@ -1,11 +1,12 @@
 """Bulk maintenance: delivery days per manufacturer, forcing parcels delivered, resetting parcels.
 
-Each operation is a pure DataFrame transform from the current snapshot to
-the next one, with a ``changed`` flag per row, followed by an ``apply_*``
-step that commits the snapshot as the next version (see
-``operators.versioned``), appends history rows only for changed rows and
-reports the requested keys that match nothing. Because a second run finds
-nothing left to change, it appends no history and leaves the table as is.
+Each operation is a pure DataFrame transform from the current rows to the
+next ones, with a ``changed`` flag per row, followed by an ``apply_*`` step
+that puts them in place, logs history rows only for changed rows and
+reports the requested keys that match nothing. Delivery days are a small
+table kept in versions (``operators.versioned``); parcels are kept in id
+ranges, and only ranges with a change are written (``operators.ranges``).
+A second run finds nothing left to change: it logs and writes nothing.
 Requested parcel numbers arrive as a DataFrame, so a list of any size is a
 join, never a literal IN list.
 """
@@ -14,11 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ranges import IDS_PER_RANGE, RANGE, in_ranges, read_ranges, replace_ranges
 from ..operators.versioned import VersionedTable, changed
-from ..session import new_run_dir
+from ..session import new_run_dir, written
 from ..sources.tables import Tables
 
 DELIVERED = "99"
@@ -90,35 +93,65 @@ def default_force_numbers(shipments: DataFrame, before: dt.date = FORCE_BEFORE)
             .select("number").distinct())
 
 
-def force_delivered_update(shipments: DataFrame, numbers: DataFrame, at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(next snapshot with ``changed``, history rows of changed rows)."""
-    listed = numbers.withColumn("listed", F.lit(True))
-    s = shipments.join(listed, "number", "left")
+def force_delivered_update(shipments: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The next rows of the parcels, with ``changed``."""
+    s = shipments.join(numbers.withColumn("listed", F.lit(True)), "number", "left")
     new_state = F.when(F.col("listed").isNotNull(), F.lit(DELIVERED)).otherwise(F.col("state"))
-    snap = s.withColumn("changed", changed(new_state, F.col("state"))).withColumn("state", new_state).drop("listed")
-    history = snap.filter("changed").select(F.col("id").alias("shipment_id"), F.lit("state").alias("field"),
-                                            F.lit(DELIVERED).alias("value"), F.lit(at).alias("changed_at"))
-    return snap, history
-
-
-def apply_force_delivered(spark: SparkSession, table: VersionedTable, unknown_path: str,
-                          shipments: DataFrame, numbers: DataFrame, at: dt.datetime = FORCE_AT) -> DataFrame:
-    current = table.current()
-    current = shipments if current is None else current
-    snap, history = force_delivered_update(current, numbers, at)
-    table.commit(snap.drop("changed"), history)
-    unknown_numbers(numbers, current).write.mode("overwrite").parquet(unknown_path)
-    return snap
+    return s.withColumn("changed", changed(new_state, F.col("state"))).withColumn("state", new_state).drop("listed")
+
+
+class Parcels:
+    """The parcel table: ``root`` holds the shipments in id ranges, the history of forced states and the unknown numbers of each fix."""
+
+    def __init__(self, spark: SparkSession, root: str, ids_per_range: int = IDS_PER_RANGE):
+        self.spark, self.root, self.ids_per_range = spark, root.rstrip("/"), ids_per_range
+
+    def read(self, shipments: DataFrame) -> DataFrame:
+        """The parcels as last fixed, and as delivered where the table lacks them."""
+        held = read_ranges(self.spark, f"{self.root}/shipments", shipments.select("id", *(c for c in shipments.columns if c != "id")))
+        new = in_ranges(shipments, self.ids_per_range).join(held.select("id"), "id", "left_anti")
+        return held.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+
+    def history(self) -> DataFrame:
+        """One row for each shipment row whose state was forced."""
+        schema = f"shipment_id long, field string, value string, changed_at timestamp_ntz, {RANGE} long"
+        return self.spark.read.schema(schema).parquet(f"{self.root}/history").drop(RANGE)
+
+    def apply(self, shipments: DataFrame, numbers: DataFrame, update, forced_at: dt.datetime | None = None) -> DataFrame:
+        """Fix the listed parcels and return all rows with ``changed``.
+
+        New parcels enter the table, and only ranges with new or changed rows are written. The history goes first: if the job stops
+        before a range is in place, the next run finds the same changes there and logs them once more only if they are not logged yet.
+        """
+        rows = update(self.read(shipments), numbers)
+        touched = rows.filter("changed OR new").select(RANGE).distinct()
+        staged = written(rows.join(touched, RANGE, "left_semi"), "parcel-fixes")
+        fixed = staged.filter("changed").select("id", RANGE)
+        if forced_at is not None:
+            log = fixed.select(F.col("id").alias("shipment_id"), F.lit("state").alias("field"), F.lit(DELIVERED).alias("value"),
+                               F.lit(forced_at).cast("timestamp_ntz").alias("changed_at"), RANGE)
+            self._log(log)
+        unknown = unknown_numbers(numbers, rows)
+        unknown.write.mode("append").parquet(f"{self.root}/unknown_numbers")
+        replace_ranges(staged.drop("changed", "new"), f"{self.root}/shipments")
+        now = read_ranges(self.spark, f"{self.root}/shipments", shipments.select("id", *(c for c in shipments.columns if c != "id")))
+        return now.join(fixed.select("id", F.lit(True).alias("fixed")), "id", "left").withColumn("changed", F.coalesce("fixed", F.lit(False))).drop("fixed", RANGE)
+
+    def _log(self, log: DataFrame) -> None:
+        try:
+            log = log.join(self.history(), ["shipment_id", "changed_at"], "left_anti").select(log.columns)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        log.write.mode("append").partitionBy(RANGE).parquet(f"{self.root}/history")
 
 
 def force_delivered(spark: SparkSession, data_dir: str, numbers=None, at: dt.datetime = FORCE_AT) -> DataFrame:
     """Parcels forced to delivered: the next shipments snapshot with the rows that changed."""
     shipments = Tables(spark, data_dir).shipments
     requested = default_force_numbers(shipments) if numbers is None else _numbers_frame(spark, numbers)
-    run = new_run_dir(spark, "force_delivered")
-    snap = apply_force_delivered(spark, VersionedTable(spark, f"{run}/shipments"),
-                                 f"{run}/unknown_numbers", shipments, requested, at)
-    return snap.select("id", "number", "state", "changed")
+    parcels = Parcels(spark, new_run_dir(spark, "force_delivered"))
+    return parcels.apply(shipments, requested, force_delivered_update, at).select("id", "number", "state", "changed")
 
 
 FORCE_DELIVERED_SQL = """
@@ -147,23 +180,12 @@ def reset_update(shipments: DataFrame, numbers: DataFrame) -> DataFrame:
             .withColumn("transmitted_at", new_at).drop("listed"))
 
 
-def apply_reset(spark: SparkSession, table: VersionedTable, unknown_path: str, shipments: DataFrame,
-                numbers: DataFrame) -> DataFrame:
-    current = table.current()
-    current = shipments if current is None else current
-    snap = reset_update(current, numbers)
-    table.commit(snap.drop("changed"))
-    unknown_numbers(numbers, current).write.mode("overwrite").parquet(unknown_path)
-    return snap
-
-
 def reset_shipments(spark: SparkSession, data_dir: str, numbers=None) -> DataFrame:
     """Parcels reset for retransmission: the next shipments snapshot with the rows that changed."""
     shipments = Tables(spark, data_dir).shipments
     requested = default_reset_numbers(shipments) if numbers is None else _numbers_frame(spark, numbers)
-    run = new_run_dir(spark, "reset_shipments")
-    snap = apply_reset(spark, VersionedTable(spark, f"{run}/shipments"), f"{run}/unknown_numbers", shipments, requested)
-    return snap.select("id", "number", "state", "is_sent", "transmitted_at", "changed")
+    parcels = Parcels(spark, new_run_dir(spark, "reset_shipments"))
+    return parcels.apply(shipments, requested, reset_update).select("id", "number", "state", "is_sent", "transmitted_at", "changed")
 
 
 RESET_SHIPMENTS_SQL = """

@@ -11,6 +11,7 @@ arithmetic.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ..functions import codes
 from ..functions import expressions as E
 from ..functions import sql as S
 from ..operators.relational import top_k, with_scalars
+from ..session import new_run_dir
 from ..sources.tables import Tables
 
 DAY = codes.DEFAULT_DAY
@@ -461,16 +463,6 @@ def long_form(section: str, df: DataFrame, keys: list[str]) -> DataFrame:
             .select(F.lit(section).alias("section"), "label", "metric", "value"))
 
 
-def revenue_digest(spark: SparkSession, data_dir: str, as_of_ts: dt.datetime = DAY_TS) -> DataFrame:
-    """All digest sections in long form: (section, label, metric, value)."""
-    sections = digest_sections(Tables(spark, data_dir), as_of_ts)
-    parts = [long_form(name, df, DIGEST_KEYS[name]) for name, df in sections.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def write_revenue_digest(spark: SparkSession, data_dir: str, out_dir: str,
                          as_of_ts: dt.datetime = DAY_TS) -> list[str]:
     """Write each section of the day as its own Parquet dataset under out_dir/<section>/day=<date>."""
@@ -484,3 +476,11 @@ def write_revenue_digest(spark: SparkSession, data_dir: str, out_dir: str,
         for df in cached:
             df.unpersist()
     return written
+
+
+def revenue_digest(spark: SparkSession, data_dir: str, as_of_ts: dt.datetime = DAY_TS) -> DataFrame:
+    """All digest sections, written as datasets of their own and returned in long form: (section, label, metric, value)."""
+    folder = new_run_dir(spark, "deliveries/revenue_digest")
+    parts = [long_form(name, spark.read.parquet(path), DIGEST_KEYS[name])
+             for name, path in zip(DIGEST_KEYS, write_revenue_digest(spark, data_dir, folder, as_of_ts))]
+    return reduce(DataFrame.unionByName, parts)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def delivers(write: Callable[[DataFrame, str], None]) -> Callable:
+    """Marks a report that is also delivered: its rows are computed once, handed to ``write(rows, path)`` with a new folder
+    under deliveries/<report's name>, and returned.
+    """
+    def marked(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(report)
+        def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+            rows = written(report(spark, *args, **kwargs), f"reports/{report.__name__}")
+            write(rows, new_run_dir(spark, f"deliveries/{report.__name__}"))
+            return rows
+
+        return run
+
+    return marked
+
+
 def materialize(df):
     """Write ``df`` once under the checkpoint folder and return a frame that reads it back.
 

@@ -10,6 +10,7 @@ TABLE_NAMES = (
     "sales_orders", "order_lines", "billing_docs", "billing_lines", "products",
     "stock_daily", "purchase_lines", "shipments", "ad_items", "web_hits",
     "payment_statements", "tickets", "feed_items", "rate_cards",
+    "supplier_prices", "supplier_invoices",
 )
 
 

@@ -6,24 +6,23 @@
   restart resumes with no lost or doubled hits.
 * Ad exports land partitioned by report date with dynamic partition
   overwrite: landing a day again replaces exactly that day.
-* Order imports are applied in import-time batches to a keyed table laid out
-  in id-range buckets. A batch rewrites only the buckets it touches into a
-  new version folder and then records a commit; readers take each bucket's
-  latest committed version. A restart continues from the latest import time read so
-  far, so imports that arrive later in the same batch window are not missed,
-  and a batch that is run again produces the same rows (latest import wins).
+* Order imports are applied in import-time batches to a keyed table kept in
+  id ranges. A batch rewrites only the ranges it touches and then records the
+  latest import time that it read. A restart continues from there, so imports
+  that arrive later in the same batch window are not missed, and a batch that
+  is run again produces the same rows (latest import wins).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir
+from ..operators.ranges import IDS_PER_RANGE, RANGE, in_ranges, read_ranges, replace_ranges
+from ..session import new_run_dir, written
 from ..sources.streams import AD_ITEM_SCHEMA, ORDER_SCHEMA, WEB_HIT_SCHEMA, read_stream
 from ..sources.tables import Tables
 
@@ -134,83 +133,43 @@ SELECT report_date, market, account_name, currency, campaign_id, campaign_name,
 ORDER_COLUMNS = ["id", "number", "channel_id", "order_date", "ordered_at", "imported_at", "state", "billing_state",
                  "payment_state", "shipping_state", "total", "total_refunded", "is_deleted"]
 BATCH_EPOCH = dt.datetime(2025, 1, 1)
-COMMIT_SCHEMA = "batch long, upto string, attempt string, buckets array<long>"
 
 
 class OrderTable:
-    """An order table keyed by id, updated by import batches and read at its last commit.
+    """An order table keyed by id and kept in id ranges, updated by import batches.
 
-    Layout under ``root``: ``data/<attempt>/bucket=<k>/`` holds a version of
-    bucket k (ids k*ids_per_bucket up to the next bucket) and
-    ``_commits/<n>/`` one JSON record per committed batch: the batch
-    number, the latest import time it read, the attempt folder and the
-    buckets it rewrote. Uncommitted attempt folders are never read.
+    ``root`` holds the orders and, beside them, one record for each batch put in place: the latest import time that it read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, ids_per_bucket: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str, ids_per_range: int = IDS_PER_RANGE):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ids_per_bucket = ids_per_bucket
-        self._known: list[dict] | None = None
-
-    def commits(self) -> list[dict]:
-        """The commit log, read once per table object and then kept up to date by its own commits."""
-        if self._known is None:
-            try:
-                log = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).json(
-                    f"{self.root}/_commits")
-                # One small record per committed batch.
-                self._known = sorted((r.asDict() for r in log.collect()), key=lambda c: c["batch"])
-            except AnalysisException:
-                self._known = []
-        return list(self._known)
-
-    def last_import(self) -> dt.datetime | None:
-        """The latest import time that any committed batch has read."""
-        return max((dt.datetime.fromisoformat(c["upto"]) for c in self.commits()), default=None)
-
-    def _bucket_paths(self, commits: list[dict]) -> dict[int, str]:
-        paths: dict[int, str] = {}
-        for c in commits:
-            for b in c["buckets"]:
-                paths[b] = f"{self.root}/data/{c['attempt']}/bucket={b}"
-        return paths
+        self.ids_per_range = ids_per_range
+        self._like = spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
 
     def read(self) -> DataFrame:
-        paths = self._bucket_paths(self.commits())
-        if not paths:
-            return self.spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
-        return self.spark.read.schema(ORDER_SCHEMA).parquet(*paths.values()).select(*ORDER_COLUMNS)
+        return read_ranges(self.spark, f"{self.root}/orders", self._like).drop(RANGE)
+
+    def last_import(self) -> dt.datetime | None:
+        """The latest import time that any batch put in place has read."""
+        try:
+            return self.spark.read.schema("upto timestamp_ntz").parquet(f"{self.root}/imports").agg(F.max("upto")).first()[0]
+        except AnalysisException:
+            return None
 
     def apply(self, rows: DataFrame) -> bool:
-        """Upsert one import batch: latest imported_at per id wins, then commit; False if it has no rows."""
-        rows = rows.select(*ORDER_COLUMNS).withColumn("bucket", F.floor(F.col("id") / self.ids_per_bucket))
-        found = rows.groupBy("bucket").agg(F.max("imported_at").alias("upto")).collect()
+        """Upsert one import batch: the latest imported_at of each id wins; False if the batch has no rows."""
+        rows = in_ranges(rows.select(*ORDER_COLUMNS), self.ids_per_range)
+        found = rows.groupBy(RANGE).agg(F.max("imported_at").alias("upto")).collect()  # one row for each range of ids
         if not found:
             return False
-        touched, upto = sorted(r["bucket"] for r in found), max(r["upto"] for r in found)
-        batch_no = max((c["batch"] for c in self.commits()), default=0) + 1
-        previous = self._bucket_paths(self.commits())
-        old_paths = [previous[b] for b in touched if b in previous]
-        merged = rows.drop("bucket")
-        if old_paths:
-            merged = self.spark.read.schema(ORDER_SCHEMA).parquet(*old_paths).select(*ORDER_COLUMNS).unionByName(merged)
-        latest = (merged.groupBy("id").agg(F.max_by(F.struct(*ORDER_COLUMNS), F.col("imported_at")).alias("r"))
-                  .select("r.*").withColumn("bucket", F.floor(F.col("id") / self.ids_per_bucket))
-                  .repartitionByRange("bucket", "id"))
-        attempt = f"batch-{batch_no}-{uuid.uuid4().hex[:8]}"
-        latest.write.partitionBy("bucket").parquet(f"{self.root}/data/{attempt}")
-        self._commit(batch_no, upto, attempt, touched)
+        held = read_ranges(self.spark, f"{self.root}/orders", self._like).filter(F.col(RANGE).isin([r[RANGE] for r in found]))
+        latest = held.unionByName(rows).groupBy(RANGE, "id").agg(F.max_by(F.struct(*ORDER_COLUMNS), "imported_at").alias("r")).select("r.*", RANGE)
+        replace_ranges(written(latest, "order-imports"), f"{self.root}/orders")
+        upto = self.spark.createDataFrame([(max(r["upto"] for r in found),)], "upto timestamp_ntz")
+        upto.coalesce(1).write.mode("append").parquet(f"{self.root}/imports")
         return True
 
-    def _commit(self, batch_no: int, upto: dt.datetime, attempt: str, buckets: list[int]) -> None:
-        record = [(batch_no, upto.isoformat(), attempt, buckets)]
-        (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_commits/{batch_no:012d}"))
-        if self._known is not None:
-            self._known.append({"batch": batch_no, "upto": upto.isoformat(), "attempt": attempt,
-                                "buckets": buckets})
-
 
 def import_batches(orders: DataFrame, span: dt.timedelta, epoch: dt.datetime = BATCH_EPOCH) -> DataFrame:
     """Orders tagged with their import batch number (fixed windows of ``span`` from ``epoch``)."""

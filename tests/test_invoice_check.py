@@ -1,87 +1,57 @@
-"""The supplier invoice check against a brute-force pandas version over the same tables."""
+"""Supplier invoices against price lists that replace each other. All invoices, codes and prices are made up."""
 
 import datetime as dt
-import os
 from decimal import Decimal
+from types import SimpleNamespace
 
-import pandas as pd
+import pytest
 
-from storeledger.plans.catalog import check_supplier_invoices
+from storeledger.plans.catalog import check_supplier_invoices, storefront_stock_of
 
+JAN, FEB, MAR, APR = (dt.date(2026, month, 1) for month in range(1, 5))
 
-def _read(folder, name):
-    return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
 
+@pytest.fixture(scope="module")
+def tables(spark):
+    frame = spark.createDataFrame
+    prices = [(1, 1, JAN, False, 10, "5.00", "EUR", False), (2, 1, JAN, False, 11, "7.00", "EUR", False),
+              (3, 1, MAR, False, 10, "6.00", "EUR", False), (4, 1, MAR, False, 10, "6.50", "EUR", False), (5, 1, MAR, False, 11, "1.00", "EUR", True),
+              (6, 1, APR, True, 10, "9.00", "EUR", False), (7, 2, JAN, False, 10, "4.00", "USD", False)]
+    return SimpleNamespace(
+        products=frame([(10, "TV0001"), (11, "MT0002")], "id long, sku string"),
+        supplier_prices=frame([(*p[:5], Decimal(p[5]), *p[6:]) for p in prices], "id long, supplier_id long, list_date date, list_is_deleted boolean, "
+                              "product_id long, net_price decimal(18,4), currency string, is_deleted boolean"),
+        sales_orders=frame([(1, dt.date(2026, 4, 14), False), (2, dt.date(2026, 4, 1), False), (3, dt.date(2026, 4, 15), True)], "id long, order_date date, is_deleted boolean"),
+        order_lines=frame([(1, 10, 3, False), (1, 10, 4, False), (2, 10, 50, False), (3, 10, 9, False), (1, 10, 1, True)], "order_id long, product_id long, qty long, is_deleted boolean"))
 
-def _expected(folder, lines, period_days=7, start=None, end=None):
-    products = _read(folder, "products")
-    po = _read(folder, "purchase_lines")
-    po = po[~po.is_deleted & ~po.po_is_deleted & (po.po_state != "00")]
-    orders = _read(folder, "sales_orders")
-    orders = orders[~orders.is_deleted]
-    ol = _read(folder, "order_lines")
-    ol = ol[~ol.is_deleted & ol.product_id.notna()].merge(
-        orders[["id", "order_date"]].rename(columns={"id": "order_id"}), on="order_id")
-    out = []
-    for _, r in lines.iterrows():
-        key = None if r.sku is None else r.sku.strip().upper()
-        hit = products[products.sku == key] if key not in (None, "", "0") else products.iloc[0:0]
-        pid = int(hit.id.iloc[0]) if len(hit) else None
-        listed = po[(po.supplier_id == r.supplier_id) & (po.product_id == pid)] if pid is not None else po.iloc[0:0]
-        price = None
-        if len(listed):
-            price = listed.sort_values(["po_date", "po_id", "id"]).iloc[-1].price_fob
-        lo = start or r.invoice_date - dt.timedelta(days=period_days)
-        hi = end or r.invoice_date
-        sold = 0
-        if pid is not None:
-            s = ol[(ol.product_id == pid) & (ol.order_date >= lo) & (ol.order_date <= hi)]
-            sold = int(s.qty.sum())
-        out.append((r.invoice_number, r.sku, pid, None if price is None else float(price), sold, lo, hi))
-    return sorted(out, key=repr)
 
+def invoices(spark, rows):
+    full = [(i, s, "INV", day, sku, 2, Decimal(price), currency) for i, (s, day, sku, price, currency) in enumerate(rows)]
+    return spark.createDataFrame(full, "id long, supplier_id long, invoice_number string, invoice_date date, sku string, qty long, unit_price decimal(18,4), currency string")
 
-def _lines(folder):
-    po = _read(folder, "purchase_lines")
-    po = po[~po.is_deleted & ~po.po_is_deleted & (po.po_state != "00")]
-    first = po.sort_values("id").iloc[0]
-    other_supplier = int(po[po.supplier_id != first.supplier_id].supplier_id.iloc[0])
-    day = dt.date(2026, 4, 20)
-    # Made-up invoice lines for the test: a well-formed line, the same SKU typed in lower case with
-    # spaces and repeated, an unknown SKU, a null SKU and a SKU its supplier never listed.
-    rows = [
-        (int(first.supplier_id), "INV-1", day, first.sku, 5, Decimal("10.5")),
-        (int(first.supplier_id), "INV-1", day, f"  {first.sku.lower()} ", 5, Decimal("10.5")),
-        (int(first.supplier_id), "INV-1", day, f"  {first.sku.lower()} ", 5, Decimal("10.5")),
-        (int(first.supplier_id), "INV-2", day - dt.timedelta(days=30), "NO-SUCH-SKU", 1, Decimal("1")),
-        (int(first.supplier_id), "INV-2", day - dt.timedelta(days=30), None, 1, Decimal("1")),
-        (other_supplier, "INV-3", day, first.sku, 2, Decimal("3")),
-    ]
-    return pd.DataFrame(rows, columns=["supplier_id", "invoice_number", "invoice_date", "sku", "qty",
-                                       "invoice_price"])
 
+def test_price_lists_in_force(spark, tables):
+    april = dt.date(2026, 4, 15)
+    rows = [(1, FEB, "TV0001", "5.50", "EUR"), (1, MAR, " tv 0001 ", "6.50", "EUR"), (1, april, "TV0001", "6.00", "EUR"), (1, april, "mt0002", "7.00", "EUR"),
+            (1, dt.date(2025, 12, 1), "TV0001", "5.00", "EUR"), (2, april, "TV0001", "4.00", "EUR"), (1, april, "ART-7", "8.00", "EUR"), (1, april, None, "1.00", "EUR"),
+            (3, april, "TV0001", "1.00", "EUR")]
+    found = {r["id"]: r for r in check_supplier_invoices(tables, invoices(spark, rows)).collect()}
+    assert [found[i]["finding"] for i in range(len(rows))] == ["above the list", "as listed", "below the list", "not on the list", "not on the list", "other currency",
+                                                              "unknown article", "no article", "not on the list"]
+    assert (found[0]["price_diff"], found[0]["total_diff"], found[2]["price_diff"]) == (Decimal("0.5"), Decimal("1"), Decimal("-0.5"))
+    assert (found[2]["sold_qty"], found[3]["sold_qty"], found[0]["sold_qty"]) == (7, 0, 0)
+    codes = spark.createDataFrame([(1, "art-7", 11), (2, "ART-7", 10)], "supplier_id long, sku string, product_id long")
+    assert {r["id"]: r["product_id"] for r in check_supplier_invoices(tables, invoices(spark, rows), codes).collect()}[6] == 11
 
-def _got(df):
-    return sorted(((r.invoice_number, r.sku, r.product_id,
-                    None if r.list_price is None else float(r.list_price), r.sold_qty, r.period_start,
-                    r.period_end) for r in df.collect()), key=repr)
 
+def test_fixed_period(spark, tables):
+    rows = [(1, FEB, "TV0001", "5.50", "EUR")] * 2
+    found = check_supplier_invoices(tables, invoices(spark, rows), start=APR, end=dt.date(2026, 4, 30)).collect()
+    assert [r["sold_qty"] for r in found] == [57, 57]
 
-def _frame(spark, lines):
-    schema = "supplier_id bigint, invoice_number string, invoice_date date, sku string, qty bigint, " \
-             "invoice_price decimal(18,4)"
-    return spark.createDataFrame([tuple(r) for r in lines.itertuples(index=False)], schema)
 
-
-def test_invoice_window_per_line(spark, sf_small):
-    lines = _lines(sf_small)
-    got = check_supplier_invoices(spark, sf_small, _frame(spark, lines))
-    assert got.count() == len(lines)
-    assert _got(got) == _expected(sf_small, lines)
-
-
-def test_fixed_period(spark, sf_small):
-    lines = _lines(sf_small)
-    start, end = dt.date(2026, 3, 1), dt.date(2026, 4, 30)
-    got = check_supplier_invoices(spark, sf_small, _frame(spark, lines), start=start, end=end)
-    assert _got(got) == _expected(sf_small, lines, start=start, end=end)
+def test_stock_of_skus_that_products_share(spark):
+    rows = [("A", 1, 0, 9, True, False), ("a", 2, 5, 2, True, False), ("a", 3, 6, 4, False, False), ("B", 4, 0, -3, True, False), ("b", 5, 7, 8, False, False),
+            ("C", 6, 0, 1, False, False), ("D", 7, 0, None, True, False), (" ", 8, 0, 1, True, False), ("A", 9, 9, 99, True, True)]
+    products = spark.createDataFrame(rows, "sku string, id long, shop_variant_id long, shop_stock long, is_active boolean, is_deleted boolean")
+    assert {tuple(r) for r in storefront_stock_of(products).collect()} == {("A", 15, 2), ("B", 5, -3), ("C", 1, None)}

@@ -35,11 +35,11 @@ def test_upsert_resume_and_rerun_match_one_shot(spark):
     orders = _orders(spark, rows)
     want = _rows(orders.groupBy("id").agg(F.max_by(F.struct(*ORDER_COLUMNS), "imported_at").alias("r")).select("r.*"))
 
-    one = OrderTable(spark, tempfile.mkdtemp(prefix="upsert-one-"), ids_per_bucket=2)
+    one = OrderTable(spark, tempfile.mkdtemp(prefix="upsert-one-"), ids_per_range=2)
     upsert_imports(spark, orders, one, dt.timedelta(days=30))
     assert _rows(one.read()) == want
 
-    stopped = OrderTable(spark, tempfile.mkdtemp(prefix="upsert-stop-"), ids_per_bucket=2)
+    stopped = OrderTable(spark, tempfile.mkdtemp(prefix="upsert-stop-"), ids_per_range=2)
     assert upsert_imports(spark, orders, stopped, dt.timedelta(days=30), max_batches=2) == 2
     assert _rows(stopped.read()) != want
     assert upsert_imports(spark, orders, stopped, dt.timedelta(days=30)) > 0
@@ -48,7 +48,7 @@ def test_upsert_resume_and_rerun_match_one_shot(spark):
     assert upsert_imports(spark, orders, stopped, dt.timedelta(days=30)) == 0
     assert _rows(stopped.read()) == want
 
-    short = OrderTable(spark, tempfile.mkdtemp(prefix="upsert-short-"), ids_per_bucket=1000)
+    short = OrderTable(spark, tempfile.mkdtemp(prefix="upsert-short-"), ids_per_range=1000)
     upsert_imports(spark, orders, short, dt.timedelta(days=10))
     assert _rows(short.read()) == want
 
@@ -70,7 +70,7 @@ def test_revenue_stream_restart_does_not_double_count(spark):
 def test_imports_that_split_a_batch_window_are_all_kept(spark):
     rows = [_order(i, i // 3) for i in range(1, 60)] + [_order(5, 12, state="99")]
     orders = _orders(spark, rows)
-    whole, parts = (OrderTable(spark, tempfile.mkdtemp(prefix="upsert-"), ids_per_bucket=10) for _ in range(2))
+    whole, parts = (OrderTable(spark, tempfile.mkdtemp(prefix="upsert-"), ids_per_range=10) for _ in range(2))
     upsert_imports(spark, orders, whole)
     for seen in (rows[:20], rows[:31], rows):
         upsert_imports(spark, _orders(spark, seen), parts)
