@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import written
+
 
 def _cols(cs):
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -97,3 +99,20 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     key = "_scalar_key"
     return (df.withColumn(key, F.lit(1))
             .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key))
+
+
+def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """The rows of each group numbered from 1 in their order, with one group's rows spread over many tasks.
+
+    Rows are sorted into ranges of (group, order) and each counts on from its range's first row of the group; what is added is the
+    group's number of rows in earlier ranges, from a table of one row per range and group. The order must tell all rows apart.
+    """
+    part, place = "_part", "_place"
+    spread = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    spread = written(spread.withColumn(part, F.spark_partition_id()).withColumn(place, F.monotonically_increasing_id()), "numbered")
+    counts = spread.groupBy(group, part).agg(F.count("*").alias("_rows"), F.min(place).alias("_first"))
+    earlier = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col(group).alias("_group"), F.col(part).alias("_range"), "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    same = spread[group].eqNullSafe(offsets["_group"]) & (spread[part] == offsets["_range"])
+    number = F.col("_before") + F.col(place) - F.col("_first") + 1
+    return spread.join(offsets, same).select(*rows.columns, number.alias(name))

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import codes
 from ..functions import expressions as E
 from ..functions import sql as S
-from ..session import delivers
+from ..operators.relational import numbered
+from ..session import delivers, written
 from ..sources.tables import Tables
 
 YEAR_START = dt.date(2026, 1, 1)
@@ -256,23 +257,27 @@ FROM p LEFT JOIN s ON s.product_id = p.id LEFT JOIN c ON c.product_id = p.id WHE
 
 # --------------------------------------------------------------- weee_declaration
 
-def declared_products(products: DataFrame, country: str) -> DataFrame:
-    """Products with a category under the country's scheme; for Germany also inactive and deleted ones."""
+def declared_products(products: DataFrame, country: str, translations: dict[str, str] | None = None, default_brand: str | None = None) -> DataFrame:
+    """Products with a category under the country's scheme; for Germany also inactive and deleted ones.
+
+    Some registers want other product names or a brand on every entry: ``translations`` maps names, ``default_brand`` fills empty brands.
+    """
     if country not in codes.WEEE_SCHEME_OF:
         raise ValueError(f"no e-waste scheme for {country}")
     scheme = codes.WEEE_SCHEME_OF[country]
-    name, brand = F.col("name"), F.col("brand")
-    if scheme == "DE":
-        english = F.create_map(*[F.lit(x) for pair in codes.WEEE_ENGLISH_NAMES.items() for x in pair])
-        name, brand = F.coalesce(english[name], name), F.coalesce(brand, F.lit(codes.WEEE_GERMAN_DEFAULT_BRAND))
-    else:
+    name = F.col("name")
+    if translations:
+        name = F.coalesce(F.create_map(*[F.lit(x) for pair in translations.items() for x in pair])[name], name)
+    if scheme != "DE":
         products = _live(products).filter("is_active")
+    brand = F.coalesce("brand", F.lit(default_brand).cast("string"))
     p = weee_screened(products, name.alias("name"), brand.alias("brand"), (F.col("unit_weight_g") / F.lit(1000.0)).alias("unit_kg"))
     return (p.select("id", "sku", "name", "brand", "unit_kg", national_category(scheme).alias("category"))
             .filter(F.col("category").isNotNull()))
 
 
-def declaration_of(t: Tables, country: str = DECLARATION_COUNTRY, period=DECLARATION_PERIOD) -> DataFrame:
+def declaration_of(t: Tables, country: str = DECLARATION_COUNTRY, period=DECLARATION_PERIOD, translations: dict[str, str] | None = None,
+                   default_brand: str | None = None) -> DataFrame:
     """Per product in the country's scheme: site sales to the country in the period, credited lines, net units and kg.
 
     Sales are the storefront's orders (source_srv 'PS') delivered to the
@@ -281,7 +286,7 @@ def declaration_of(t: Tables, country: str = DECLARATION_COUNTRY, period=DECLARA
     nothing to the declaration.
     """
     to_country = (F.col("source_srv") == "PS") & (E.normalize_country("delivery_country") == country)
-    products = declared_products(t.products, country)
+    products = declared_products(t.products, country, translations, default_brand)
     net = _net(products, _sold(t, period[0], period[1], to_country), _credited(t, period[0], period[1], to_country))
     names = F.create_map(*[x for k, v in codes.WEEE_CATEGORY_NAMES[codes.WEEE_SCHEME_OF[country]].items() for x in (F.lit(k), F.lit(v))])
     return (net.filter(F.col("net_qty") > 0)
@@ -309,11 +314,8 @@ def _declared_sql(scheme: str) -> str:
                         f" OR regexp_matches(x, '(?s)({carriers}).*({features})')")
     rules = ", ".join(f"CASE WHEN {kinds[kind]} THEN CASE WHEN large THEN {large} ELSE {small or 'NULL'} END END"
                       for kind, large, small in codes.WEEE_NATIONAL_SCHEMES[scheme])
-    name, brand, kept = "name", "brand", "is_active AND NOT is_deleted"
-    if scheme == "DE":
-        english = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in codes.WEEE_ENGLISH_NAMES.items())
-        name, brand, kept = f"CASE name {english} ELSE name END", f"coalesce(brand, '{codes.WEEE_GERMAN_DEFAULT_BRAND}')", "true"
-    return (f"SELECT id, sku, {name} AS name, {brand} AS brand, unit_weight_g / 1000.0 AS unit_kg, "
+    kept = "true" if scheme == "DE" else "is_active AND NOT is_deleted"
+    return ("SELECT id, sku, name, brand, unit_weight_g / 1000.0 AS unit_kg, "
             f"(CASE WHEN NOT {has(codes.WEEE_ACCESSORIES)} AND NOT ({has(codes.WEEE_FURNITURE)} AND NOT "
             f"{has(codes.WEEE_POWERED_PARTS)}) THEN coalesce({rules}) END)::INT AS category "
             "FROM (SELECT *, CASE WHEN s = 0 THEN coalesce(unit_weight_g > 10000, false) ELSE s > 0.5 END AS large "
@@ -350,19 +352,25 @@ WEEE_DECLARATION_SQL = declaration_sql(DECLARATION_COUNTRY)
 
 def weee_category_summary(spark: SparkSession, data_dir: str, country: str = DECLARATION_COUNTRY,
                           period=DECLARATION_PERIOD) -> DataFrame:
-    """The declaration per category: numbered product entries grouped by brand, with category totals.
+    """The declaration per category: product entries numbered by brand, then SKU, with totals per brand and category.
 
-    Entries are numbered within the category by brand, then SKU; category
-    totals come from window sums, so no product list is gathered into one row.
+    A category's entries are sorted and numbered by several tasks, however many there are; totals are summed before they are joined.
     """
-    d = declaration_of(Tables(spark, data_dir), country, period).withColumn(
-        "brand", F.coalesce(F.when(F.trim("brand") != "", F.trim("brand")), F.lit("(no brand)")))
-    by_cat = Window.partitionBy("category")
-    numbered = Window.partitionBy("category").orderBy("brand", "sku", "id")
-    by_brand = Window.partitionBy("category", "brand")
-    return d.select(
-        "country", "category", "category_name", F.row_number().over(numbered).cast("int").alias("entry"),
-        "brand", "sku", "name", "net_qty", "total_kg",
-        F.sum("net_qty").over(by_brand).alias("brand_units"), F.sum("total_kg").over(by_brand).alias("brand_kg"),
-        F.count(F.lit(1)).over(by_cat).alias("category_products"),
-        F.sum("net_qty").over(by_cat).alias("category_units"), F.sum("total_kg").over(by_cat).alias("category_kg"))
+    d = written(declaration_of(Tables(spark, data_dir), country, period).withColumn(
+        "brand", F.coalesce(F.when(F.trim("brand") != "", F.trim("brand")), F.lit("(no brand)"))), "declaration")
+    by_brand = d.groupBy("category", "brand").agg(F.sum("net_qty").alias("brand_units"), F.sum("total_kg").alias("brand_kg"))
+    by_category = d.groupBy("category").agg(F.count("*").alias("category_products"), F.sum("net_qty").alias("category_units"),
+                                            F.sum("total_kg").alias("category_kg"))
+    entries = numbered(d, "category", ["brand", "sku", "id"], "entry")
+    return entries.join(by_brand, ["category", "brand"]).join(by_category, "category").select(
+        "country", "category", "category_name", F.col("entry").cast("int").alias("entry"), "brand", "sku", "name", "net_qty", "total_kg",
+        "brand_units", "brand_kg", "category_products", "category_units", "category_kg")
+
+
+WEEE_CATEGORY_SUMMARY_SQL = f"""
+WITH d AS (SELECT * REPLACE (coalesce(nullif(trim(brand), ''), '(no brand)') AS brand) FROM ({WEEE_DECLARATION_SQL}))
+SELECT country, category, category_name, row_number() OVER (PARTITION BY category ORDER BY brand, sku, id)::INT AS entry, brand, sku, name, net_qty, total_kg,
+  sum(net_qty) OVER b::BIGINT AS brand_units, sum(total_kg) OVER b AS brand_kg, count(*) OVER c AS category_products,
+  sum(net_qty) OVER c::BIGINT AS category_units, sum(total_kg) OVER c AS category_kg
+FROM d WINDOW b AS (PARTITION BY category, brand), c AS (PARTITION BY category)
+"""

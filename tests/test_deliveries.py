@@ -7,7 +7,7 @@ import pytest
 from storeledger.plans import billing, catalog, compliance, helpdesk
 
 REPORTS = {
-    billing.invoice_lines: ";", billing.revenue_ledger: None, billing.unbilled_orders: None, billing.vat_check_queue: None, billing.reverse_charge_refunds: None,
+    billing.invoice_lines: ";", billing.revenue_ledger: ";", billing.unbilled_orders: ";", billing.vat_check_queue: ";", billing.reverse_charge_refunds: ";",
     catalog.catalog_price_lookup: ",", catalog.replenishment_plan: None, catalog.stockout_forecast: ",", catalog.transport_incidence: None,
     compliance.customs_codes: ",", compliance.weee_net_sales: None, helpdesk.ticket_thread_flatten: None,
 }

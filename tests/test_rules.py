@@ -66,3 +66,22 @@ def test_customs_rules_first_hit_wins(spark):
     got = [(r[0], r[1]) for r in df.select(customs_rule(customs_text()).alias("r")).select("r.code", "r.unit").collect()]
     assert got == [("66011000", 1), ("94036010", 0), ("68029990", 0), ("94036010", 0), ("94032080", 0),
                    ("44219999", 0)]
+
+
+def test_one_large_group_is_numbered_by_several_tasks(spark):
+    from storeledger.operators.relational import numbered
+
+    rows = [("large", i % 7, i) for i in range(5000)] + [("small", 1, 1), ("small", 0, 2), (None, 3, 3)]
+    df = spark.createDataFrame(rows, "kind string, brand long, id long").repartition(5)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = numbered(df, "kind", ["brand", "id"], "entry")
+        assert out.groupBy("kind").agg({"entry": "max"}).count() == 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    want = {}
+    for kind in ("large", "small", None):
+        for n, row in enumerate(sorted((r for r in rows if r[0] == kind), key=lambda r: r[1:]), 1):
+            want[row] = n
+    assert {tuple(r[:3]): r[3] for r in out.collect()} == want

@@ -63,4 +63,6 @@ def test_declarations_follow_their_national_scheme(spark):
     credited = spark.createDataFrame([], "document_id long, product_id long, qty int, gross double, is_deleted boolean")
     tables = SimpleNamespace(products=products, sales_orders=orders, order_lines=lines, billing_docs=docs, billing_lines=credited)
     found = {c: sorted((r.id, r.category, r.brand) for r in declaration_of(tables, c).collect()) for c in ("Germany", "Italy")}
-    assert found == {"Germany": [(1, 4, "Produceshop"), (3, 3, "X"), (4, 4, "X")], "Italy": [(1, 3, None)]}
+    assert found == {"Germany": [(1, 4, None), (3, 3, "X"), (4, 4, "X")], "Italy": [(1, 3, None)]}
+    named = declaration_of(tables, "Germany", translations={"Rasoio": "Razor"}, default_brand="House brand").collect()
+    assert {r.id: (r.name, r.brand) for r in named} == {1: ("Valigetta trucco con led", "House brand"), 3: ("Lampada da terra", "X"), 4: ("Razor", "X")}
