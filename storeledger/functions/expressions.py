@@ -146,12 +146,6 @@ def any_of(conds) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def contains_any(c, terms) -> Column:
-    """True when the text contains any of the terms (terms as given)."""
-    c = col_(c)
-    return any_of([c.contains(t) for t in terms])
-
-
 def iso_year_week(day) -> Column:
     """ISO year * 100 + ISO week of a date: 2025-12-29 lies in 202601."""
     day = col_(day)

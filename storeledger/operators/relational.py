@@ -72,14 +72,6 @@ def ordered_list(value, order, sep: str) -> Column:
     return F.when(joined == "", F.lit(None)).otherwise(joined)
 
 
-def attach(base: DataFrame, measures: DataFrame, keys: list[str], fill: dict) -> DataFrame:
-    """Left-join pre-aggregated measures onto base; missing measures as ``fill``."""
-    out = base.join(measures, keys, "left")
-    for name, value in fill.items():
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(value)))
-    return out
-
-
 def pareto_flag(df: DataFrame, group: list[str], value: str, tiebreak: list[Column],
                 share: float = 0.8, out: str = "pareto") -> DataFrame:
     """Flag rows while the descending running sum, own row included, is within share of the group total."""

@@ -1,10 +1,10 @@
-"""Exports as other systems deliver them: nested JSON records, pages of records, reports of bare text lists, and tab-separated dumps.
+"""Exports as other systems deliver them: nested JSON records, pages of records, reports of bare text lists, delimited files and dumps.
 
 What an export holds is declared as data: a layout names each target column with the place of its value and its type, so a provider's change is
 a change of the layout. Single values may come as text or as numbers, and amounts, large ids and leading zeros stay exact. A record that
 breaks off, lacks values or holds one that its type can't take gives no row and harms no other: import_export writes it aside with its text.
 
-Files of records and dumps are read line by line, so one large file is shared out over many tasks; a page is read whole.
+Files of records and dumps are read line by line, so one large file is shared out over many tasks; a page or a file with quotes is read whole.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ TICKETS: Layout = {
 #: A daily traffic report: what stands at each place of a record's two lists.
 TRAFFIC_DIMENSIONS = (("date", "date"), ("country", "string"))
 TRAFFIC_METRICS = (("users", "long"), ("sessions", "long"), ("revenue", "decimal(18,4)"))
+#: A payment provider's statement lines. Amounts and dates stay text until the provider's own way of writing them is known.
+STATEMENTS: Layout = {name: (name, "long" if name == "row_no" else "string") for name in (
+    "file_name", "row_no", "source", "txn_code", "row_type", "order_ref", "amount_text", "fee_text", "booked_text", "payer_name", "payer_email", "description")}
 #: The columns of a dump of order lines. They are found by the names in its header.
 ORDER_LINES = (
     ("id", "long"), ("order_id", "long"), ("product_id", "long"), ("sku", "string"), ("description", "string"), ("line_type", "string"), ("qty", "long"),
@@ -52,11 +55,11 @@ def typed(text: Column, kind: str, dates: str | None = None) -> Column:
     return F.try_to_timestamp(text, F.lit(dates)).cast("date") if kind == "date" and dates else text.try_cast(kind)
 
 
-def _checked(values: dict[str, tuple[Column, str]], text: Column, broken: Column, dates: str | None = None) -> list[Column]:
-    """The typed values and, where the record is broken or a value can't be read, its text."""
-    unread = [value.isNotNull() & typed(value, kind, dates).isNull() for value, kind in values.values()]
-    for one in unread:
-        broken = broken | one
+def _checked(values: dict[str, tuple[Column, str]], text: Column, broken: Column, dates: str | None = None, required: bool = False) -> list[Column]:
+    """The typed values and, where the record is broken or a value can't be read, its text. Blank text is a missing number or date, not an unreadable one."""
+    for value, kind in values.values():
+        given = F.lit(True) if required else value.isNotNull() if kind == "string" or kind.startswith("array") else F.trim(value.cast("string")) != ""
+        broken = broken | (F.coalesce(given, F.lit(False)) & typed(value, kind, dates).isNull())
     return [*(typed(value, kind, dates).alias(name) for name, (value, kind) in values.items()), F.when(broken, text).alias(BROKEN)]
 
 
@@ -102,9 +105,9 @@ def read_report(spark: SparkSession, path: str, dimensions=TRAFFIC_DIMENSIONS, m
     values = {}
     for name, declared in lists.items():
         found = F.col(f"record.{name}")
-        broken = broken | found.isNull() | (F.size(found) != len(declared)) | F.exists(found, lambda x: x.isNull())
+        broken = broken | found.isNull() | (F.size(found) != len(declared))
         values |= {column: (F.get(found, i), kind) for i, (column, kind) in enumerate(declared)}
-    return rows.select(*_checked(values, F.col("value"), F.coalesce(broken, F.lit(True)), dates))
+    return rows.select(*_checked(values, F.col("value"), F.coalesce(broken, F.lit(True)), dates, required=True))
 
 
 def _unescaped(text: Column) -> Column:
@@ -140,6 +143,26 @@ def read_dump(spark: SparkSession, path: str, columns=ORDER_LINES, separator: st
     return rows.select(*_checked({name: (value(name), kind) for name, kind in columns}, F.col("value"), F.size("found") != len(names)))
 
 
+def read_delimited(spark: SparkSession, path: str, layout: Layout, separator: str = ",") -> DataFrame:
+    """One row for each line of delimited text files with a header, with the columns of the layout and BROKEN.
+
+    The layout names columns as the header does; case and outer spaces of header names don't matter, nor does their order. All files under
+    path have the same header. Values may stand in quotes, with separators and line breaks inside and quotes doubled, so one file is read by
+    one task. Empty text stays empty, and NULL is a missing value.
+    """
+    options = {"header": True, "sep": separator, "quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "maxCharsPerColumn": -1,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "columnNameOfCorruptRecord": BROKEN}
+    header = [name.strip().lower() for name in spark.read.options(**options).csv(path).columns]
+    if missing := [source for source, _ in layout.values() if source.lower() not in header]:
+        raise ValueError(f"the header lacks {', '.join(missing)}")
+    places = [f"c{i}" for i in range(len(header))]
+    rows = spark.read.schema(", ".join(f"{c} string" for c in [*places, BROKEN])).options(**options).csv(path)
+    # The reader gives null for empty text; only NULL means a missing value here.
+    values = {c: F.nullif(F.coalesce(c, F.lit("")), F.lit(NULL_TEXT)) for c in places}
+    text = F.coalesce(BROKEN, F.concat_ws(separator, *(F.coalesce(c, F.lit("")) for c in places)))
+    return rows.select(*_checked({name: (values[places[header.index(source.lower())]], kind) for name, (source, kind) in layout.items()}, text, F.col(BROKEN).isNotNull()))
+
+
 def import_export(rows: DataFrame, broken_path: str) -> DataFrame:
     """The whole records of an export, read in one pass; the texts of broken ones are added under broken_path."""
     rows = written(rows, "exports")

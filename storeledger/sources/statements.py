@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions import expressions as E
-from ..session import written
 
 # Declared layout of a statement extract; every field arrives as text.
 STATEMENT_SCHEMA = StructType([
@@ -40,41 +41,6 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATEMENT_SCHEMA).parquet(path)
 
 
-NULL_TEXT = "NULL"  # how providers and database dumps write a missing value
-BROKEN_LINE = "broken_line"
-
-
-def read_statement_text(spark: SparkSession, path: str, separator: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Statement lines of delimited text files with a header, and the lines that do not fit the layout.
-
-    Columns go by position, so header names may differ (outer spaces, case).
-    Text comes back character by character, also with separators, quotes and
-    line breaks inside quotes; a quote inside quotes is doubled. Empty text
-    stays empty and ``NULL`` becomes null. Lines with too few or too many
-    fields, or an unreadable line number, are in the second frame as they stand.
-    As values may hold line breaks, one file is read by one task.
-    """
-    fields = [StructField(f.name, f.dataType, True) for f in STATEMENT_SCHEMA]
-    rows = (spark.read.schema(StructType([*fields, StructField(BROKEN_LINE, StringType(), True)]))
-            .options(header=True, sep=separator, quote='"', escape='"', multiLine=True, lineSep="\n",
-                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1,
-                     mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_LINE)
-            .csv(path))
-    rows = written(rows, "statement-text")  # both frames come from one pass over the files
-    # The reader gives null for empty text; only NULL means a missing value here.
-    texts = [F.nullif(F.coalesce(f.name, F.lit("")), F.lit(NULL_TEXT)).alias(f.name)
-             if f.dataType == StringType() else F.col(f.name) for f in STATEMENT_SCHEMA]
-    good = rows.filter(F.col(BROKEN_LINE).isNull()).select(*texts)
-    return good, rows.filter(F.col(BROKEN_LINE).isNotNull()).select("file_name", BROKEN_LINE)
-
-
-def import_statement_text(spark: SparkSession, path: str, broken_path: str, separator: str = ",") -> DataFrame:
-    """Statement lines of text files; lines that do not fit the layout are set aside under ``broken_path``."""
-    good, broken = read_statement_text(spark, path, separator)
-    broken.write.mode("append").parquet(broken_path)
-    return good
-
-
 def _booked_date(source, text) -> F.Column:
     t = F.trim(text)
     expr = None
@@ -128,16 +94,38 @@ def quarantined_statements(lines: DataFrame) -> DataFrame:
 
 
 def write_statements(lines: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Typed rows by source, booking month and file, and the quarantine by file; landing a file again replaces its own rows only."""
+    """Typed rows by source, booking month and file, and the quarantine by file.
+
+    Landing a file again replaces its rows: each landing has a number, and of a file only the rows of its latest landing count, so rows
+    whose month has changed or which are gone from a corrected file don't stay behind.
+    """
+    landing = F.lit(time.time_ns())
     typed = typed_statements(lines).withColumn("booked_month", F.date_format("booked_date", "yyyy-MM"))
     for rows, keys, path in ((typed, ["source", "booked_month", "file_name"], typed_path),
                              (quarantined_statements(lines), ["file_name"], quarantine_path)):
         # One file's rows of a month go to one task, so they land as one file.
-        (rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+        (rows.withColumn(LANDING, landing).repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*keys).parquet(path))
+        lines.select("file_name", landing.alias(LANDING)).distinct().coalesce(1).write.mode("append").parquet(f"{path}/{LANDINGS}")
+
+
+LANDING, LANDINGS = "landing", "_landings"
+
+
+def _latest(rows: DataFrame, path: str) -> DataFrame:
+    """The rows that belong to the latest landing of their file."""
+    landings = rows.sparkSession.read.schema(f"file_name string, {LANDING} long").parquet(f"{path}/{LANDINGS}")
+    return rows.join(landings.groupBy("file_name").agg(F.max(LANDING).alias(LANDING)), ["file_name", LANDING], "left_semi")
 
 
 def read_typed_statements(spark: SparkSession, typed_path: str) -> DataFrame:
     kinds = "file_name string, source string, booked_month string"
     layout = ("row_no long, txn_code string, row_type string, booked_date date, amount decimal(18,2), fee decimal(18,2), "
-              f"order_id long, order_number string, payer_name string, email string, {kinds}")
-    return spark.read.schema(layout).parquet(typed_path).select(*TYPED_COLUMNS)
+              f"order_id long, order_number string, payer_name string, email string, {LANDING} long, {kinds}")
+    return _latest(spark.read.schema(layout).parquet(typed_path), typed_path).select(*TYPED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Lines that could not be read when their file last landed."""
+    layout = f"row_no long, source string, amount_text string, booked_text string, reason string, {LANDING} long, file_name string"
+    return _latest(spark.read.schema(layout).parquet(quarantine_path), quarantine_path).drop(LANDING)

@@ -42,7 +42,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
-
-
-def open_tables(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)

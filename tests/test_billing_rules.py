@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from storeledger.plans.billing import unreissued_reversals, vat_only_refunds
 from storeledger.plans.logistics import blocked_orders
-from storeledger.sources.statements import read_typed_statements, write_statements
+from storeledger.sources.statements import read_quarantine, read_typed_statements, write_statements
 
 
 def _table(spark, folder, name, source, rows):
@@ -51,3 +51,19 @@ def test_statement_files_of_one_month_survive_each_other(spark, sf_small):
     landed = read_typed_statements(spark, f"{root}/typed")
     assert {r["file_name"] for r in landed.collect()} == {"a b.csv", "0012"}
     assert landed.count() == 2 * lines.select("row_no").distinct().count()
+
+
+def test_a_corrected_statement_file_replaces_all_its_rows(spark, sf_small):
+    # Made-up lines: one moves to the next month, one becomes readable, one becomes unreadable, one is gone.
+    line = "file_name string, row_no long, source string, txn_code string, row_type string, order_ref string, amount_text string, fee_text string, " \
+           "booked_text string, payer_name string, payer_email string, description string"
+    def lines(*rows):
+        return spark.createDataFrame([("a.csv", n, "paylater", None, "SALE", None, amount, None, day, None, None, None) for n, amount, day in rows], line)
+
+    root = tempfile.mkdtemp(prefix="corrected-")
+    write_statements(lines((1, "5.00", "2026-03-31"), (2, "?", "2026-03-31"), (3, "7.00", "2026-03-30"), (4, "8.00", "2026-03-30")), f"{root}/typed", f"{root}/aside")
+    write_statements(lines((1, "5.00", "2026-04-01"), (2, "6.00", "2026-04-01"), (3, "x", "2026-03-30")), f"{root}/typed", f"{root}/aside")
+    assert {(r["row_no"], str(r["booked_date"])) for r in read_typed_statements(spark, f"{root}/typed").collect()} == {(1, "2026-04-01"), (2, "2026-04-01")}
+    assert [r["row_no"] for r in read_quarantine(spark, f"{root}/aside").collect()] == [3]
+    write_statements(lines((1, "?", "?")), f"{root}/typed", f"{root}/aside")
+    assert read_typed_statements(spark, f"{root}/typed").count() == 0
