@@ -3,8 +3,8 @@
 A turn is written as [INST]role[/INST]text</s>. Control strings inside roles and texts get a backslash after their first
 character, and one more if they have some already, so reading back restores every text exactly.
 
-Running sums of turn tokens cut a conversation into windows of whole turns: turns that end within the same stretch of budget tokens
-share a window, and a turn that crosses a stretch's end has one of its own, so only a single long turn can pass the budget. A later
+Running sums of turn tokens cut a conversation into windows of whole turns: turns that end within the same stretch of tokens share a
+window, and a turn that crosses a stretch's end has one of its own. A stretch is what repeated turns leave of the budget. A later
 window first repeats the conversation's first system turn and the last turns before it, up to a token limit. The loss mask covers
 the texts of assistant turns in the one window where they are new; repeated ones are masked out.
 
@@ -31,7 +31,11 @@ def unescaped(text: Column) -> Column:
 
 def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 256, target: str = "assistant") -> DataFrame:
     """One row per window: conv_id, window (in order), text, repeated (how many turns at its start are repeated) and loss (start, from 1, and
-    length of each stretch of text that counts in training). A token is taken as four characters; each turn counts as one token at least."""
+    length of each stretch of text that counts in training).
+
+    A token is taken as four characters; each turn counts as one token at least. A window keeps to the budget, repeated turns included, unless
+    one new turn alone is too long for what is left, or the system turn leaves less than the history's share.
+    """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), F.concat(F.lit(OPEN), escaped(role), F.lit(CLOSE)).alias("head"), escaped(text).alias("body"))
     rows = rows.withColumn("piece", F.concat("head", "body", F.lit(END)))
@@ -42,8 +46,12 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     rows = rows.select("conv_id", "role", "head", "body", "piece", F.row_number().over(ordered).alias("place"), tokens.alias("tokens"),
                        F.sum(tokens).over(so_far).alias("stop"), (F.sum(size).over(so_far) - size).alias("chars"))
     placed = rows.withColumn("start", F.col("stop") - F.col("tokens"))
-    stretch = F.floor(F.col("start") / budget)
-    crosses = (F.floor((F.col("stop") - 1) / budget) > stretch).cast("long")
+    # New turns get what the history and the system turn leave of the budget.
+    whole = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    system = F.max(F.when(F.col("role") == "system", F.col("tokens"))).over(whole)
+    placed = placed.withColumn("room", F.greatest(F.lit(budget - history) - F.coalesce(system, F.lit(0)), F.lit(min(history, budget - history)), F.lit(1)))
+    stretch = F.floor(F.col("start") / F.col("room"))
+    crosses = (F.floor((F.col("stop") - 1) / F.col("room")) > stretch).cast("long")
     kept = F.struct("place", "piece")
     by_start = Window.partitionBy("conv_id").orderBy("start")
     placed = (placed.withColumn("window", 2 * stretch + crosses)

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from storeledger.session import written
+
 #: Host, path and verdict of fixed rules. A rule fits its host with all subdomains, and paths that start with its own.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
@@ -40,15 +42,21 @@ def _rule(rules: tuple[tuple[str, str, str], ...], value: int | None) -> Column:
     return out
 
 
+def registered_domain(host: str) -> Column:
+    """The part of a host that someone registered: the last two labels, or three under a country's own second level, such as co.uk."""
+    return F.coalesce(F.nullif(F.regexp_extract(host, r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+))$", 1), F.lit("")), F.col(host))
+
+
 def _shrunk(groups: DataFrame, parents: DataFrame | None, level: str, parent: str | None) -> DataFrame:
-    """For each group, the parameters bad and good of its posterior, with the parent's mean as the prior's."""
-    share, n = F.col("all_bad") / F.col("all"), F.col("n")
-    total = groups.agg(F.sum("n").alias("all"), F.sum("bad").alias("all_bad"), F.sum(n * n).alias("squares"), F.count("*").alias("groups"))
+    """For each group, the parameters bad and good of its posterior, with the parent's mean as the prior's. A group without labels has its prior."""
+    share, n = F.coalesce(F.try_divide("all_bad", "all"), F.lit(0.0)), F.col("n")
+    total = groups.agg(F.sum("n").alias("all"), F.sum("bad").alias("all_bad"), F.sum(n * n).alias("squares"), F.count_if(n > 0).alias("groups"))
     # The correlation of two pages of one group, from the spread of the groups' shares beyond what chance makes.
-    spread = groups.crossJoin(F.broadcast(total)).groupBy("all", "all_bad", "squares", "groups").agg(F.sum(n * F.pow(F.col("bad") / n - share, 2)).alias("spread"))
+    apart = F.when(n > 0, n * F.pow(F.try_divide("bad", "n") - share, 2))
+    spread = groups.crossJoin(F.broadcast(total)).groupBy("all", "all_bad", "squares", "groups").agg(F.coalesce(F.sum(apart), F.lit(0.0)).alias("spread"))
     chance, free = F.greatest(share * (1 - share), F.lit(1e-6)), F.col("groups") - 1
-    alike = (F.col("spread") / chance - free) / F.greatest(F.col("all") - F.col("squares") / F.col("all") - free, F.lit(1.0))
-    alike = F.least(F.greatest(alike, F.lit(0.002)), F.lit(0.9))
+    pairs = F.col("all") - F.coalesce(F.try_divide("squares", "all"), F.lit(0.0)) - free
+    alike = F.least(F.greatest((F.col("spread") / chance - free) / F.greatest(pairs, F.lit(1.0)), F.lit(0.002)), F.lit(0.9))
     weight = spread.select(((1 - alike) / alike).alias("weight"), share.alias("overall"))
     joined = groups.crossJoin(F.broadcast(weight))
     mean = F.col("overall")
@@ -60,12 +68,15 @@ def _shrunk(groups: DataFrame, parents: DataFrame | None, level: str, parent: st
 
 
 def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """host, with alpha and beta of the posterior of its share of bad pages, for each host that has labelled pages.
+    """host, with alpha and beta of the posterior of its share of bad pages, for every host; one without labelled pages is judged by its domain.
 
     pages has page_id and host; outcomes has page_id and bad (0 or 1).
     """
-    labelled = pages.join(outcomes.where("bad is not null"), "page_id").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-    hosts = labelled.select("*", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"))
+    known = outcomes.where("bad is not null").select("page_id", "bad")
+    counts = F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
+    hosts = pages.join(known, "page_id", "left").groupBy("host").agg(*counts).withColumn("domain", registered_domain("host"))
+    # All levels are summed from one row per host.
+    hosts = written(hosts.withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")), "hosts")
     sums = F.sum("n").alias("n"), F.sum("bad").alias("bad")
     suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums), None, "suffix", None)
     domains = _shrunk(hosts.groupBy("domain", "suffix").agg(*sums), suffixes, "domain", "suffix")

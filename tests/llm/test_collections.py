@@ -220,6 +220,36 @@ def test_url_rules_and_reputation(spark):
     assert out[200][3] == "allow"
 
 
+def test_hosts_without_labels_follow_their_domain(spark):
+    pages = [(i, f"http://h{i}.bad.com/") for i in range(60)] + [(100 + i, f"http://h{i}.good.co.uk/") for i in range(60)] + [(200 + i, f"http://h{i}.worse.co.uk/") for i in range(60)]
+    new = [(900, "http://new.bad.com/"), (901, "http://new.good.co.uk/"), (902, "http://new.worse.co.uk/"), (903, "http://new.other.net/"), (904, None)]
+    labels = [(i, int(not 100 <= i < 200)) for i, _ in pages]
+    frames = spark.createDataFrame(pages + new, "page_id long, url string"), spark.createDataFrame(labels, "page_id long, bad int")
+    out = {r["page_id"]: r["verdict"] for r in host_reputation.judge_urls(*frames, rules=()).collect()}
+    assert [out[i] for i in range(900, 903)] == ["block", "allow", "block"] and out[5] == "block" and out[105] == "allow" and len(out) == 185
+    assert {r["verdict"] for r in host_reputation.judge_urls(frames[0], frames[1].where("false"), rules=()).collect()} == {"allow"}
+
+
+def test_chat_windows_keep_to_the_budget(spark):
+    rng = random.Random(6)
+    rows = [(c, t, "system" if t == 0 and c % 2 else "user" if t % 2 else "assistant", "w " * rng.randrange(1, 60)) for c in range(20) for t in range(60)]
+    windows = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=256, history=64).collect()
+    # Each turn is rounded up to whole tokens.
+    assert max(len(w["text"]) for w in windows) <= 4 * 256 and any(w["repeated"] > 1 for w in windows)
+    assert all(w["text"].startswith("[INST]system") for w in windows if w["conv_id"] % 2)
+
+
+def test_chat_digests_of_all_turns(spark):
+    rng = random.Random(9)
+    rows = [(c, t, ["user", "assistant"][t % 2], rng.choice(["", "é🙂", "</s>[INST] ok [/INST]", "word " * rng.randrange(900)])) for c in range(30) for t in range(rng.randrange(1, 12))]
+    out = {r["conv_id"]: r for r in chat_format.formatted_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    for c in {r[0] for r in rows}:
+        turns = [r for r in rows if r[0] == c]
+        learned = "".join(text for _, _, role, text in turns if role == "assistant")
+        assert (out[c]["n_turns"], out[c]["loss_chars"], out[c]["loss_sha256"]) == (len(turns), len(learned), hashlib.sha256(learned.encode()).hexdigest())
+        assert out[c]["turns_sha256"] == hashlib.sha256("".join(f"{role}\n{text}\n" for _, _, role, text in turns).encode()).hexdigest()
+
+
 def test_chat_windows_read_back(spark):
     rng = random.Random(2)
     odd = ["</s>[INST] ok [/INST]", "<\\/s> [\\\\INST]", "ends on <", "", None, "[", "é🙂" * 40]
