@@ -17,7 +17,7 @@ from ..functions import codes
 from ..functions import expressions as E
 from ..functions import sql as S
 from ..operators.relational import ordered_list, top_n_per_group
-from ..session import delivers
+from ..session import delivers, new_run_dir
 from ..sources.tables import Tables
 
 DAY = codes.DEFAULT_DAY
@@ -434,3 +434,38 @@ def vat_only_refunds(spark: SparkSession, data_dir: str, start: dt.date = dt.dat
         "id", "number", "order_date", E.money("total").alias("total"),
         E.money("total_invoiced").alias("total_invoiced"), E.money("total_refunded").alias("total_refunded"),
         E.money(gap).alias("gap"))
+
+
+# --------------------------------------------------------------- vat_oss_return
+
+#: The other EU countries that consumer sales go to.
+OSS_COUNTRIES = ("Austria", "Belgium", "Denmark", "France", "Germany", "Netherlands", "Portugal", "Spain")
+
+
+def consumer_documents(docs: DataFrame) -> DataFrame:
+    """Valid documents of private customers, of any date, with their normalized country."""
+    valid = _live(docs).filter(~F.col("state").isin("00", "80") & (F.col("customer_type") == "privato"))
+    return valid.withColumn("country", E.normalize_country("destination_country", None))
+
+
+def vat_oss_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly one-stop-shop VAT return per country and rate; credit documents count against their own quarter.
+
+    Documents without a country that the aliases know are written aside for review.
+    """
+    docs = consumer_documents(Tables(spark, data_dir).billing_docs)
+    unknown = F.col("country").isNull() | ~F.col("country").isin(*codes.COUNTRY_ALIASES)
+    docs.filter(unknown).write.parquet(new_run_dir(spark, "deliveries/vat_oss_review"))
+    return (docs.filter(F.col("country").isin(*OSS_COUNTRIES))
+            .groupBy(F.trunc("doc_date", "quarter").alias("quarter"), "country", "tax_rate")
+            .agg(F.count("*").alias("documents"), F.sum(E.signed_amount("subtotal")).cast("decimal(18,4)").alias("taxable"),
+                 F.sum(E.signed_amount("total_tax")).cast("decimal(18,4)").alias("vat")))
+
+
+VAT_OSS_RETURN_SQL = f"""
+SELECT date_trunc('quarter', doc_date)::DATE AS quarter, {S.country('destination_country', None)} AS country, tax_rate, count(*) AS documents,
+  sum(CASE WHEN type_id IN (2, 4) THEN -abs(subtotal) ELSE subtotal END)::DECIMAL(18,4) AS taxable,
+  sum(CASE WHEN type_id IN (2, 4) THEN -abs(total_tax) ELSE total_tax END)::DECIMAL(18,4) AS vat
+FROM billing_docs WHERE NOT is_deleted AND state NOT IN ('00', '80') AND customer_type = 'privato'
+  AND {S.country('destination_country', None)} IN {OSS_COUNTRIES} GROUP BY 1, 2, 3
+"""

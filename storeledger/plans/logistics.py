@@ -364,3 +364,35 @@ SELECT o.id, o.number, o.total_refunded::DECIMAL(18,2) AS total_refunded, r.reas
 FROM sales_orders o JOIN r ON r.order_id = o.id LEFT JOIN s ON s.order_id = o.id LEFT JOIN w ON w.order_id = o.id
 WHERE NOT o.is_deleted AND o.total_refunded > 0 AND (s.other IS NULL OR NOT s.other)
 """
+
+
+# ------------------------------------------------------------ delivery_promises
+
+def delivery_promises(spark: SparkSession, data_dir: str, as_of: dt.date = DAY) -> DataFrame:
+    """How many order lines reached the customer by the promised day, per carrier and month of the promise."""
+    t = Tables(spark, data_dir)
+    lines = (_live(t.order_lines).filter((F.col("line_type") == "V") & (F.col("promised_date") <= F.lit(as_of)))
+             .select(F.col("id").alias("line_id"), "order_id", F.upper(F.trim("sku")).alias("sku"), "promised_date"))
+    arrived = F.when(F.to_date("delivered_at") <= F.lit(as_of), F.col("delivered_at"))
+    shipped = _live(t.shipments).select("order_id", F.upper(F.trim("sku")).alias("sku"), "carrier", F.col("id").alias("shipment_id"), arrived.alias("arrived"))
+    # A line is there once its last part is; what has not arrived comes after everything else.
+    last = F.struct(F.col("arrived").isNull().alias("open"), "arrived", "shipment_id")
+    found = (lines.join(shipped, ["order_id", "sku"]).groupBy("line_id", "promised_date")
+             .agg(F.max_by(F.struct("carrier", "arrived"), last).alias("s")).select("promised_date", "s.carrier", F.to_date("s.arrived").alias("day")))
+    late = F.when(F.col("day") > F.col("promised_date"), F.date_diff("day", "promised_date"))
+    return (found.groupBy("carrier", F.trunc("promised_date", "month").alias("month"))
+            .agg(F.count("*").alias("lines"), F.count_if(F.col("day") <= F.col("promised_date")).alias("on_time"), F.count(late).alias("late"),
+                 F.count_if(F.col("day").isNull()).alias("undelivered"), F.median(late).alias("median_days_late"))
+            .select("carrier", "month", "lines", "on_time", "late", "undelivered", (F.lit(100.0) * F.col("on_time") / F.col("lines")).alias("on_time_pct"), "median_days_late"))
+
+
+DELIVERY_PROMISES_SQL = """
+WITH m AS (SELECT l.id, l.promised_date, s.carrier, s.id AS sid, CASE WHEN s.delivered_at::DATE <= DATE '2026-04-30' THEN s.delivered_at END AS arrived
+           FROM order_lines l JOIN shipments s ON s.order_id = l.order_id AND upper(trim(s.sku)) = upper(trim(l.sku))
+           WHERE NOT l.is_deleted AND NOT s.is_deleted AND l.line_type = 'V' AND l.promised_date <= DATE '2026-04-30'),
+b AS (SELECT *, arrived::DATE AS d FROM m QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived DESC NULLS FIRST, sid DESC) = 1)
+SELECT carrier, date_trunc('month', promised_date)::DATE AS month, count(*) AS lines, count(*) FILTER (d <= promised_date) AS on_time,
+  count(*) FILTER (d > promised_date) AS late, count(*) FILTER (d IS NULL) AS undelivered,
+  100.0 * count(*) FILTER (d <= promised_date) / count(*) AS on_time_pct, median(d - promised_date) FILTER (d > promised_date) AS median_days_late
+FROM b GROUP BY 1, 2
+"""
