@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.relational import with_scalars
+from ..session import written
 from ..sources.tables import Tables
 
 SOURCE_CARRIER = "Corriere Sud"
@@ -47,3 +48,69 @@ SELECT id + m AS id, kind, rate_id + m AS rate_id, 'Corriere Sud 2026' AS carrie
   sha256(stamp || '|Corriere Sud 2026|2026-05-01')[1:16] AS stamp
 FROM rate_cards, (SELECT greatest(max(id), max(rate_id)) AS m FROM rate_cards) WHERE carrier = 'Corriere Sud'
 """
+
+
+# ------------------------------------------------------- shipping_cost_coverage
+
+def _sku(column: str = "sku") -> F.Column:
+    return F.upper(F.trim(column))
+
+
+def parcel_weights(t: Tables) -> DataFrame:
+    """Every live parcel of an order with carrier, ship date and weight in grams: what the order has of the parcel's SKUs."""
+    shipped = t.shipments.filter("NOT is_deleted").select("id", "order_id", "number", "carrier", "ship_date", _sku().alias("sku"))
+    parcels = shipped.groupBy("order_id", "number").agg(F.min_by(F.struct("carrier", "ship_date"), "id").alias("first"))
+    ordered = t.order_lines.filter("NOT is_deleted AND line_type = 'V'").groupBy("order_id", _sku().alias("sku")).agg(F.sum("qty").alias("qty"))
+    unit = t.products.groupBy(_sku().alias("sku")).agg(F.min_by(F.struct("unit_weight_g"), "id").alias("unit"))
+    grams = F.coalesce(F.sum(F.col("qty") * F.col("unit.unit_weight_g")), F.lit(0)).cast("long")
+    weights = (shipped.select("order_id", "number", "sku").distinct().join(ordered, ["order_id", "sku"]).join(unit, "sku")
+               .groupBy("order_id", "number").agg(grams.alias("grams")))
+    return parcels.join(weights, ["order_id", "number"], "left").select(
+        "order_id", "number", "first.*", F.coalesce("grams", F.lit(0)).alias("grams"))
+
+
+def cheapest_offers(rate_cards: DataFrame, needs: DataFrame) -> DataFrame:
+    """The lowest price for each distinct (carrier, delivery_country_id, ship_date, grams): on every card that applies, that of the smallest band that is enough."""
+    covered = rate_cards.filter("kind = 'country'").select("rate_id", "carrier", "valid_from", F.col("country_id").alias("delivery_country_id")).distinct()
+    bands = rate_cards.filter("kind = 'price'").select("rate_id", "up_to_kg", "price")
+    key = ["carrier", "delivery_country_id", "ship_date", "grams"]
+    fits = F.col("up_to_kg").isNull() | (F.col("up_to_kg") * 1000 >= F.col("grams"))
+    offers = needs.select(*key).distinct().join(covered, ["carrier", "delivery_country_id"]).filter("valid_from <= ship_date").join(bands, "rate_id").filter(fits)
+    by_card = offers.groupBy(*key, "rate_id").agg(F.min(F.struct(F.col("up_to_kg").isNull().alias("endless"), "up_to_kg", "price")).alias("band"))
+    return by_card.groupBy(*key).agg(F.min("band.price").alias("price"))
+
+
+def shipping_cost_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipped order, the shipping that the customer paid against what the carriers' rate cards charge for its parcels."""
+    t = Tables(spark, data_dir)
+    orders = t.sales_orders.select(F.col("id").alias("order_id"), "delivery_country_id")
+    parcels = written(parcel_weights(t).join(orders, "order_id"), "parcels")
+    offers = cheapest_offers(t.rate_cards, parcels)
+    priced = parcels.join(offers, ["carrier", "delivery_country_id", "ship_date", "grams"], "left")
+    cost = F.when(F.count("price") == F.count("*"), F.sum("price"))
+    paid = t.order_lines.filter("NOT is_deleted AND line_type = 'C'").groupBy("order_id").agg(F.sum("total_price").alias("paid"))
+    out = priced.groupBy("order_id", "delivery_country_id").agg(F.count("*").alias("parcels"), cost.alias("cost")).join(paid, "order_id", "left")
+    paid = F.coalesce("paid", F.lit(0)).cast("decimal(18,4)")
+    return out.select("order_id", "delivery_country_id", "parcels", paid.alias("paid"), F.col("cost").cast("decimal(18,4)").alias("cost"),
+                      (paid - F.col("cost")).cast("decimal(18,4)").alias("margin"))
+
+
+SHIPPING_COST_COVERAGE_SQL = """
+WITH s AS (SELECT *, upper(trim(sku)) AS k FROM shipments WHERE NOT is_deleted),
+q AS (SELECT order_id, upper(trim(sku)) AS k, sum(qty) AS qty FROM order_lines WHERE NOT is_deleted AND line_type = 'V' GROUP BY 1, 2),
+w AS (SELECT upper(trim(sku)) AS k, unit_weight_g AS g FROM products QUALIFY row_number() OVER (PARTITION BY upper(trim(sku)) ORDER BY id) = 1),
+p AS (SELECT order_id, number, arg_min(carrier, id) AS carrier, arg_min(ship_date, id) AS ship_date FROM s GROUP BY 1, 2),
+x AS (SELECT d.order_id, d.number, sum(q.qty * w.g) AS grams FROM (SELECT DISTINCT order_id, number, k FROM s) d
+      JOIN q ON q.order_id = d.order_id AND q.k = d.k JOIN w ON w.k = d.k GROUP BY 1, 2),
+y AS (SELECT p.*, coalesce(x.grams, 0) AS grams, o.delivery_country_id AS country FROM p JOIN sales_orders o ON o.id = p.order_id
+      LEFT JOIN x ON x.order_id = p.order_id AND x.number = p.number),
+b AS (SELECT y.order_id, y.number, r.price FROM y JOIN rate_cards c ON c.kind = 'country' AND c.carrier = y.carrier AND c.country_id = y.country AND c.valid_from <= y.ship_date
+      JOIN rate_cards r ON r.kind = 'price' AND r.rate_id = c.rate_id AND (r.up_to_kg IS NULL OR r.up_to_kg >= y.grams / 1000)
+      QUALIFY rank() OVER (PARTITION BY y.order_id, y.number, c.rate_id ORDER BY r.up_to_kg NULLS LAST) = 1),
+z AS (SELECT y.order_id, y.country, y.number, min(b.price) AS price FROM y LEFT JOIN b USING (order_id, number) GROUP BY ALL),
+f AS (SELECT order_id, sum(total_price) AS paid FROM order_lines WHERE NOT is_deleted AND line_type = 'C' GROUP BY 1)
+SELECT z.order_id, z.country AS delivery_country_id, count(*) AS parcels, coalesce(any_value(f.paid), 0)::DECIMAL(18,4) AS paid,
+  (CASE WHEN count(price) = count(*) THEN sum(price) END)::DECIMAL(18,4) AS cost,
+  (coalesce(any_value(f.paid), 0) - CASE WHEN count(price) = count(*) THEN sum(price) END)::DECIMAL(18,4) AS margin
+FROM z LEFT JOIN f ON f.order_id = z.order_id GROUP BY 1, 2
+"""
