@@ -20,21 +20,28 @@ QUESTIONS = "bucket long, block long, part long, keys binary, more binary"
 ANSWERS = "block long, part long, answer binary"
 #: The part under which a block sends a note to itself.
 NOTE = -1
+#: Blocks of rows without an id count up from here, below every block of ids.
+FIRST_WITHOUT_ID = -(1 << 62)
 
 _ARROW_QUESTIONS = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("more", pa.binary())])
 _ARROW_ANSWERS = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("answer", pa.binary())])
 
 
-def with_blocks(docs: DataFrame, ids_bits: int = 8) -> DataFrame:
-    """The rows with the block of 2^ids_bits neighbouring ids that each belongs to; rows without an id share the lowest block."""
-    return docs.select("*", F.shiftright(F.coalesce("doc_id", F.lit(-(1 << 63))), ids_bits).alias("block"))
-
-
 def bucket_count(docs: DataFrame) -> int:
     """Some buckets for each shuffle partition, so that a bucket's share shrinks as the job is given more partitions."""
     return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_blocks(docs: DataFrame, ids_bits: int = 8) -> DataFrame:
+    """The rows with the block of 2^ids_bits neighbouring ids that each belongs to.
+
+    Rows without an id may be a large share of all, so a hash of their texts spreads them over blocks of their own, which come
+    before all others; equal texts share a block.
+    """
+    spread = F.pmod(F.xxhash64("text"), F.lit(8 * bucket_count(docs))) + F.lit(FIRST_WITHOUT_ID)
+    return docs.select("*", F.coalesce(F.shiftright("doc_id", ids_bits), spread).alias("block"))
+
+
 def in_order(table: pa.Table) -> pa.RecordBatch | None:
     """The rows of a block by doc_id, then text, the same in every step; none for a block without rows."""
     if not table.num_rows:

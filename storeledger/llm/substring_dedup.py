@@ -8,8 +8,9 @@ equal windows always share an aligned anchor. Only windows around anchors that o
 full length and compared.
 
 Defined results: a null, empty or short text has no window and keeps all its words; rows that share a doc_id count as
-documents of their own, in the order of their texts; rows without an id come first; other columns are ignored. Word
-sequences are compared by 96 bits of hash. Memory follows the texts of one block of 256 neighbouring ids.
+documents of their own, in the order of their texts; rows without an id come first, in an order that depends on their
+texts alone; other columns are ignored. Word sequences are compared by 96 bits of hash. Memory follows the texts of one
+block of 256 neighbouring ids.
 """
 
 from __future__ import annotations

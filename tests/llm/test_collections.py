@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from storeledger.llm import chat_format, decontamination, fingerprints, host_reputation, language_model, license_scan, near_duplicates, substring_dedup, subword, toxicity
+from storeledger.llm import blocks, chat_format, decontamination, fingerprints, host_reputation, language_model, license_scan, near_duplicates, substring_dedup, subword, toxicity
 
 DOCS = "doc_id long, text string, n_words string, score string"
 
@@ -62,6 +62,18 @@ def test_repeated_passages(docs):
     assert sum(r["n_removed"] for r in out.values()) > 6000
 
 
+def test_rows_without_an_id_are_spread_and_come_first(spark):
+    """Each made-up text holds one shared passage: a single row without an id keeps it, whichever block that row is in."""
+    passage = " ".join(f"shared{i}" for i in range(25))
+    rows = [(None, f"own{i} {passage} tail{i}") for i in range(60)] + [(-(1 << 63), passage), (7, "before " + passage), (8, None), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert blocks.with_blocks(docs).where("doc_id is null").select("block").distinct().count() > 20
+    out = Counter((r["doc_id"], r["n_words"], r["n_removed"]) for r in substring_dedup.remove_repeated_passages(docs).collect())
+    assert out == Counter({(None, 27, 0): 1, (None, 27, 25): 59, (-(1 << 63), 25, 25): 1, (7, 26, 25): 1, (8, 0, 0): 1, (None, 0, 0): 2})
+    scores = language_model.score_texts(docs.withColumn("learn", F.lit(True)), states=2, steps=1).collect()
+    assert Counter((r["doc_id"], r["n_tokens"], r["n_known"]) for r in scores) == Counter((i, n, n) for i, n in [(i, len(spaced(t)) + 1) for i, t in rows])
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(docs, size):
     out, sets = rows_of(near_duplicates.near_duplicate_groups(docs, shingle=size)), {}
