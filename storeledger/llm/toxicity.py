@@ -22,7 +22,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from storeledger.llm.words import PLAIN_LOWER, Words, find_words, mix, pieces
+from storeledger.llm.words import PLAIN_LOWER, Words, byte_buffers, find_words, mix, pieces
 
 #: Terms that may take each other's place in a sentence without changing how toxic it is; each line ends on a neutral word.
 GROUP_TERMS = (
@@ -38,6 +38,8 @@ GROUP_TERMS = (
 STEMS = (4, 5, 6)
 #: Labelled texts that a fit looks at together.
 PART_ROWS = 1024
+#: Each word has several features, so texts are handled in smaller pieces than elsewhere.
+TEXT_BYTES = 1 << 20
 
 
 def _features(words: Words) -> np.ndarray:
@@ -73,8 +75,10 @@ def _known(features: np.ndarray, owners: np.ndarray, table: np.ndarray) -> np.nd
     return np.stack([pairs // len(table), pairs % len(table)])
 
 
-def _lists(pairs: np.ndarray, rows: int) -> pa.Array:
-    return pa.ListArray.from_arrays(np.searchsorted(pairs[0], np.arange(rows + 1)).astype(np.int32), pa.array(pairs[1].astype(np.int32)))
+def _packed(pairs: np.ndarray, rows: int, kind: np.dtype) -> pa.Array:
+    """The numbers of each text's features, packed as bytes."""
+    bounds = np.searchsorted(pairs[0], np.arange(rows + 1)).astype(np.int32) * np.int32(kind.itemsize)
+    return pa.BinaryArray.from_buffers(pa.binary(), rows, [None, pa.py_buffer(bounds), pa.py_buffer(pairs[1].astype(kind))])
 
 
 def _only_first(pairs: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -84,7 +88,7 @@ def _only_first(pairs: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other texts of a piece each feature stands."""
-    for piece in pieces(batches):
+    for piece in pieces(batches, size=TEXT_BYTES):
         words = find_words(piece.column("text"), PLAIN_LOWER)
         owners, toxic = words.owners(), piece.column("toxic").to_numpy()
         pairs = np.concatenate([np.stack([owners.astype(np.uint64), row]) for row in _features(words)], axis=1)
@@ -103,7 +107,8 @@ def _examples(table: np.ndarray, groups: tuple[tuple[str, ...], ...]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, _, others = _swaps(groups)
-        for piece in pieces(batches):
+        kind = np.min_scalar_type(len(table))
+        for piece in pieces(batches, size=TEXT_BYTES):
             words = find_words(piece.column("text"), PLAIN_LOWER)
             features, owners = _features(words), words.owners()
             own = _known(features, owners, table)
@@ -114,24 +119,28 @@ def _examples(table: np.ndarray, groups: tuple[tuple[str, ...], ...]):
             swapped = _known(features[:, touched], owners[touched], table)
             lost, gained = _only_first(own[:, np.isin(own[0], owners[at])], swapped), _only_first(swapped, own)
             named = np.isin(np.arange(piece.num_rows), owners[at])
-            yield pa.record_batch([piece.column("toxic"), *(_lists(x, piece.num_rows) for x in (own, lost, gained)), named], ["toxic", "own", "lost", "gained", "named"])
+            yield pa.record_batch([piece.column("toxic"), *(_packed(x, piece.num_rows, kind) for x in (own, lost, gained)), named], ["toxic", "own", "lost", "gained", "named"])
 
     return run
 
 
 class _Pairs:
-    """Which features the rows of a part have, kept by row and by feature so that both can be summed over fast."""
+    """Which features the rows of a part have, kept by row and by feature so that both can be summed over fast.
 
-    def __init__(self, lists: pa.Array):
-        row = np.repeat(np.arange(len(lists), dtype=np.uint16), lists.value_lengths().to_numpy())
-        column, self.rows = lists.flatten().to_numpy(), len(lists)
+    By row, they are read where Arrow holds them; only the order by feature takes memory of its own.
+    """
+
+    def __init__(self, packed: pa.Array, kind: np.dtype):
+        data, bounds = byte_buffers(packed.cast(pa.large_binary()))
+        row = np.repeat(np.arange(len(packed), dtype=np.uint16), np.diff(bounds) // kind.itemsize)
+        column, self.rows = data[bounds[0] : bounds[-1]].view(kind), len(packed)
         order = np.argsort(column, kind="stable")
         self.by_row, self.by_column = self._grouped(row, column), self._grouped(column[order], row[order])
 
     @staticmethod
     def _grouped(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
-        return keys[starts], starts, members.astype(np.min_scalar_type(members.max(initial=0)))
+        return keys[starts], starts, members
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """The sum of the weights of each row's features."""
@@ -157,7 +166,8 @@ def _fit(rows: pa.Table, size: int, fairness: float, decay: float = 1e-5, steps:
     if not 0 < label.sum() < len(label):
         return weights
     named = pa.compute.sum(rows["named"]).as_py()
-    parts = [(part["toxic"].to_numpy(), *(_Pairs(part[x]) for x in ("own", "lost", "gained"))) for part in rows.to_batches(max_chunksize=PART_ROWS)]
+    kind = np.min_scalar_type(size)
+    parts = [(part["toxic"].to_numpy(), *(_Pairs(part[x], kind) for x in ("own", "lost", "gained"))) for part in rows.to_batches(max_chunksize=PART_ROWS)]
     del rows
     mean, spread = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
@@ -196,7 +206,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000,
     best = counts.where((seen >= 3) & (distance >= 4)).select("feature").toArrow()["feature"].to_numpy()
     _, own, others = _swaps(groups)
     table = np.unique(np.concatenate([best.astype(np.int64).view(np.uint64), own[0], others[0]]))
-    examples = labelled.mapInArrow(_examples(table, groups), "toxic long, own array<int>, lost array<int>, gained array<int>, named boolean")
+    examples = labelled.mapInArrow(_examples(table, groups), "toxic long, own binary, lost binary, gained binary, named boolean")
     return table, _fit(examples.toArrow(), len(table), fairness)
 
 
@@ -207,7 +217,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, weights = shared.value
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=TEXT_BYTES):
             words = find_words(piece.column("text"), PLAIN_LOWER)
             row, column = _known(_features(words), words.owners(), table)
             score = np.bincount(row, weights[column], piece.num_rows) + weights[-1]

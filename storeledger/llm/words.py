@@ -56,7 +56,7 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _powers_of(base: np.uint64, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2^64, kept for the longest length asked for."""
+    """Powers of an odd base and of its inverse modulo 2^64; those for a usual piece are kept, longer ones are made anew."""
     known = _powers.get(int(base))
     if known is None or len(known[0]) < length:
         size = max(length, PIECE_BYTES + 1)
@@ -65,7 +65,9 @@ def _powers_of(base: np.uint64, length: int) -> tuple[np.ndarray, np.ndarray]:
             steps = np.full(size, factor, np.uint64)
             steps[0] = 1
             both.append(np.multiply.accumulate(steps))
-        known = _powers[int(base)] = (both[0], both[1])
+        known = both[0], both[1]
+        if size == PIECE_BYTES + 1:
+            _powers[int(base)] = known
     return known
 
 
@@ -115,24 +117,28 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, length: int | np.ndarr
     return _span_hashes(values, starts, starts + length, _WORD_STEP)
 
 
-def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a text column and the offsets of its texts; null counts as empty."""
-    column = pc.fill_null(column, "") if column.null_count else column
-    column = column.cast(pa.large_string())
+def byte_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a large text or binary column without nulls, and the offsets of its values."""
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), bounds
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in record batches of about PIECE_BYTES of text."""
+def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a text column and the offsets of its texts; null counts as empty."""
+    column = pc.fill_null(column, "") if column.null_count else column
+    return byte_buffers(column.cast(pa.large_string()))
+
+
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in record batches of about size bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = text_buffers(batch.column(column))
         start = 0
         while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + PIECE_BYTES, "right")) - 1)
+            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
 
