@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.relational import with_scalars
@@ -69,15 +69,42 @@ def parcel_weights(t: Tables) -> DataFrame:
         "order_id", "number", "first.*", F.coalesce("grams", F.lit(0)).alias("grams"))
 
 
-def cheapest_offers(rate_cards: DataFrame, needs: DataFrame) -> DataFrame:
-    """The lowest price for each distinct (carrier, delivery_country_id, ship_date, grams): on every card that applies, that of the smallest band that is enough."""
-    covered = rate_cards.filter("kind = 'country'").select("rate_id", "carrier", "valid_from", F.col("country_id").alias("delivery_country_id")).distinct()
-    bands = rate_cards.filter("kind = 'price'").select("rate_id", "up_to_kg", "price")
-    key = ["carrier", "delivery_country_id", "ship_date", "grams"]
-    fits = F.col("up_to_kg").isNull() | (F.col("up_to_kg") * 1000 >= F.col("grams"))
-    offers = needs.select(*key).distinct().join(covered, ["carrier", "delivery_country_id"]).filter("valid_from <= ship_date").join(bands, "rate_id").filter(fits)
-    by_card = offers.groupBy(*key, "rate_id").agg(F.min(F.struct(F.col("up_to_kg").isNull().alias("endless"), "up_to_kg", "price")).alias("band"))
-    return by_card.groupBy(*key).agg(F.min("band.price").alias("price"))
+def _blocks(start: F.Column, end: F.Column, sizes: int) -> F.Column:
+    """The whole kilograms from ``start`` up to, without, ``end`` as aligned blocks of 1, 2, 4... kilograms: at most two of each size."""
+    blocks = []
+    for size in range(sizes):
+        first, last = F.ceil(start / 2**size), F.floor(end / 2**size) - 1
+        blocks += [F.when((first <= last) & edge, F.struct(F.lit(size).alias("size"), place.alias("place")))
+                   for place, edge in ((first, first % 2 == 1), (last, last % 2 == 0))]
+    return F.array_compact(F.array(*blocks))
+
+
+def with_cheapest_offers(rate_cards: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The parcels with the lowest price that the cards offer for their carrier, delivery_country_id, ship_date and grams; null without an offer.
+
+    On every card that applies, the smallest band that is enough counts. Each band is cut into blocks of kilograms, and a weight lies in one
+    block of each size. So a parcel meets the lowest price that each of its blocks had by that day, and not every card of its carrier.
+    """
+    route = ["carrier", "delivery_country_id"]
+    bands = rate_cards.filter("kind = 'price'").groupBy("rate_id", "up_to_kg").agg(F.min("price").alias("price"))
+    beyond = max(bands.agg(F.max("up_to_kg")).first()[0] or 0, 0) + 1  # stands for all weights that only endless bands take
+    sizes = (beyond + 1).bit_length()
+    lighter = F.lag("up_to_kg").over(Window.partitionBy("rate_id").orderBy(F.col("up_to_kg").asc_nulls_last()))
+    spans = _blocks(F.greatest(lighter + 1, F.lit(0)), F.coalesce("up_to_kg", F.lit(beyond)) + 1, sizes)
+    prices = bands.select("rate_id", "price", spans.alias("blocks")).filter("price IS NOT NULL")
+    covered = (rate_cards.filter("kind = 'country' AND valid_from IS NOT NULL").groupBy("carrier", F.col("country_id").alias("delivery_country_id"), "rate_id")
+               .agg(F.min("valid_from").alias("day")))
+    offers = (covered.join(prices, "rate_id").select(*route, "day", "price", F.inline("blocks"))
+              .groupBy(*route, "size", "place", "day").agg(F.min("price").alias("price")))
+
+    weighed = parcels.withColumn("kg", F.least(F.greatest(F.ceil(F.col("grams") / 1000), F.lit(0)), F.lit(beyond)))
+    key = [*route, "ship_date", "kg"]
+    around = F.array(*[F.struct(F.lit(size).alias("size"), F.floor(F.col("kg") / 2**size).alias("place")) for size in range(sizes)])
+    asked = weighed.select(*key).distinct().select("*", F.col("ship_date").alias("day"), F.inline(around))
+    so_far = F.min("price").over(Window.partitionBy(*route, "size", "place").orderBy("day"))
+    found = (asked.unionByName(offers, allowMissingColumns=True).withColumn("price", so_far)
+             .filter("kg IS NOT NULL").groupBy(*key).agg(F.min("price").alias("price")))
+    return weighed.join(found, key, "left").drop("kg")
 
 
 def shipping_cost_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +112,7 @@ def shipping_cost_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     orders = t.sales_orders.select(F.col("id").alias("order_id"), "delivery_country_id")
     parcels = written(parcel_weights(t).join(orders, "order_id"), "parcels")
-    offers = cheapest_offers(t.rate_cards, parcels)
-    priced = parcels.join(offers, ["carrier", "delivery_country_id", "ship_date", "grams"], "left")
+    priced = with_cheapest_offers(t.rate_cards, parcels)
     cost = F.when(F.count("price") == F.count("*"), F.sum("price"))
     paid = t.order_lines.filter("NOT is_deleted AND line_type = 'C'").groupBy("order_id").agg(F.sum("total_price").alias("paid"))
     out = priced.groupBy("order_id", "delivery_country_id").agg(F.count("*").alias("parcels"), cost.alias("cost")).join(paid, "order_id", "left")
